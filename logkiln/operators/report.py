@@ -2,10 +2,12 @@
 
 ``build_report`` reads a parsed line table once: a single grouping-sets aggregation
 produces the hit tables by address, status, time bucket and agent plus the global
-counters (requests, errors, input bytes, earliest and latest instant). The top lists
-are taken from that (much smaller) result with bounded top-N selections; Spark
-reuses the aggregation's shuffle for every list, so the input is scanned and parsed
-once however many lists the report has.
+counters (requests, errors, input bytes, earliest and latest instant). That result
+is far smaller than the input; it is written once to the shared checkpoint folder
+and every list and counter of the report is taken from the written copy with
+bounded top-N selections. (Left to itself, Catalyst pushes each list's filter on
+the grouping id into the aggregation and prunes it differently per list, which
+would scan and parse the input once per list.)
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.logtime import rfc3339, truncate_local
+from ..session import checkpoint_table
 from .hits import check_bucket, check_top, time_range_columns, top_hits, earliest_key, latest_key
 
 HIT_LIST = T.ArrayType(T.StructType([T.StructField("hits", T.LongType()), T.StructField("key", T.StringType())]))
@@ -104,7 +107,7 @@ def _order_cols(desc: bool, keys: list[Column]) -> list[Column]:
 def build_report(narrow: DataFrame, top: int = 10, desc: bool = True) -> DataFrame:
     """The one-row report of :data:`REPORT_SCHEMA` from :func:`report_inputs` rows."""
     check_top(top)
-    agg = report_aggregate(narrow)
+    agg = checkpoint_table(report_aggregate(narrow), narrow.sparkSession, "report-aggregate")
 
     def top_list(name: str, key: Column, sort_keys: list[str]) -> DataFrame:
         rows = _set_rows(agg, name).select(*sort_keys, "hits", key.alias("_key"))

@@ -10,7 +10,7 @@ from ..functions.logtime import utc_day
 from ..operators import hits as H
 from ..operators.parse import parse_access_log
 from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report, report_inputs
-from ..session import job_dir
+from ..session import checkpoint_table, job_dir
 from ..sources.lines import access_lines, log_files, scan_log_lines
 from ..sources.sinks import write_json
 from .common import LINE_KEY
@@ -80,6 +80,8 @@ def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's counters for every inventoried log file, files without lines included."""
     parsed = parse_access_log(access_lines(spark, tables_dir).select(*LINE_KEY, "value"))
     narrow = parsed.select(*LINE_KEY, "error", "ip", "user_agent", "ts", "tz_offset_min").dropDuplicates(LINE_KEY)
+    # Counters and the busiest address both read these rows: write them once.
+    narrow = checkpoint_table(narrow, spark, "report-per-file-lines")
     valid = F.col("error").isNull()
     counters = narrow.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -122,6 +124,8 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
         .dropDuplicates(LINE_KEY)
         .withColumn("day", utc_day(F.col("ts")))
     )
+    # The counters and both lists read these rows: write them once.
+    reqs = checkpoint_table(reqs, spark, "daily-report-requests")
     tr = H.time_range_columns()
     counters = reqs.groupBy("day").agg(
         F.count(F.lit(1)).alias("totalRequests"),

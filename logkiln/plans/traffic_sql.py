@@ -215,3 +215,40 @@ SELECT f.file_id, f.host, f.path, coalesce(c.lines, 0)::BIGINT AS lines, coalesc
 FROM log_files f LEFT JOIN c USING (file_id) LEFT JOIN so USING (file_id) LEFT JOIN eo USING (file_id)
 LEFT JOIN ti USING (file_id)
 """
+
+
+def _report_sql(desc: bool, trunc: str) -> str:
+    o = "DESC" if desc else "ASC"
+    return _P + f"""
+, ipl AS (SELECT ip AS key, count(*)::BIGINT AS hits FROM valid GROUP BY ip
+          ORDER BY hits {o}, key LIMIT 10),
+cdl AS (SELECT status AS key, count(*)::BIGINT AS hits FROM valid GROUP BY status
+        ORDER BY hits {o}, key LIMIT 10),
+dtl AS (SELECT {trunc} AS b, tz_offset_min AS o, count(*)::BIGINT AS hits FROM valid GROUP BY 1, 2
+        ORDER BY hits {o}, b, o LIMIT 10),
+sc AS (SELECT status AS key, count(*)::BIGINT AS hits FROM valid GROUP BY status),
+ends AS (SELECT min(ts) AS s, max(ts) AS e FROM valid),
+so AS (SELECT min(tz_offset_min) AS o FROM valid, ends WHERE ts = ends.s),
+eo AS (SELECT min(tz_offset_min) AS o FROM valid, ends WHERE ts = ends.e)
+SELECT
+  coalesce((SELECT list(struct_pack(hits := hits, key := key) ORDER BY hits {o}, key) FROM ipl), []) AS ips,
+  coalesce((SELECT list(struct_pack(hits := hits, key := key) ORDER BY hits {o}, key) FROM cdl), []) AS codes,
+  coalesce((SELECT list(struct_pack(hits := hits, key := {_rfc3339("b", "o")}) ORDER BY hits {o}, b, o) FROM dtl), []) AS dates,
+  (SELECT count(*)::BIGINT FROM valid) AS totalRequests,
+  (SELECT count(DISTINCT ip)::BIGINT FROM valid) AS uniqueIps,
+  (SELECT count(DISTINCT user_agent)::BIGINT FROM valid) AS uniqueUserAgents,
+  coalesce((SELECT list(struct_pack(hits := hits, key := key) ORDER BY hits DESC, key) FROM sc), []) AS statusCodes,
+  NULL::MAP(VARCHAR, BOOLEAN) AS userAgents,
+  struct_pack(
+    start := (SELECT CASE WHEN ends.s IS NOT NULL THEN {_rfc3339("ends.s + to_minutes(so.o)", "so.o")} END FROM ends, so),
+    "end" := (SELECT CASE WHEN ends.e IS NOT NULL THEN {_rfc3339("ends.e + to_minutes(eo.o)", "eo.o")} END FROM ends, eo)
+  ) AS timeRange,
+  struct_pack(
+    fileSize := (SELECT coalesce(sum(octet_length(encode(line)) + 1), 0)::BIGINT FROM p2),
+    parseErrors := (SELECT count(error)::BIGINT FROM p2)
+  ) AS processingStats
+"""
+
+
+ANALYZE_REPORT_SQL = _report_sql(True, "local_ts")
+ANALYZE_REPORT_HOURLY_ASC_SQL = _report_sql(False, "date_trunc('hour', local_ts)")

@@ -14,7 +14,8 @@ def _norm(v, digits: int):
     if isinstance(v, Row):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k, digits), _norm(x, digits)) for k, x in v.items()))
+        # DuckDB returns structs as dicts in field order, like Spark's Row.
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, decimal.Decimal):
