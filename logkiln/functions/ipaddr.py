@@ -70,10 +70,52 @@ def _ipv6_canonical(raw: Column) -> Column:
 def canonical_ip(raw: Column) -> Column:
     """Canonical spelling of an IPv4 or IPv6 address, NULL when ``raw`` is not one.
 
-    The IPv6 branch (array functions, which are interpreted) only runs for tokens that
-    contain a colon, so the common IPv4 case stays a single regex inside codegen.
+    A single column expression, for small inputs such as label tables and rollup
+    keys. Per-line work should use :func:`with_canonical_ip`, which splits the IPv6
+    branch into stages that Spark evaluates once each.
     """
     return (
         F.when(raw.rlike(IPV4_PATTERN), raw)
         .when(F.instr(raw, ":") > 0, _ipv6_canonical(raw))
     )
+
+
+def _ipv6_groups_text(raw: Column) -> Column:
+    """``:g1:...:g8:`` with groups in lower case and without leading zeros; NULL if not IPv6."""
+    low = F.lower(raw)
+    has_gap = F.instr(low, "::") > 0
+    left = _groups(F.substring_index(low, "::", 1))
+    right = _groups(F.substring_index(low, "::", -1))
+    missing = F.lit(8) - F.size(left) - F.size(right)
+    padded = F.when(has_gap, F.concat(left, F.array_repeat(F.lit("0"), missing), right)).otherwise(F.split(low, ":"))
+    framed = F.regexp_replace(F.concat(F.lit(":"), F.array_join(padded, ":"), F.lit(":")), r":0+(?=[0-9a-f])", ":")
+    valid = (raw.rlike(_IPV6_FULL) | raw.rlike(_IPV6_COMPRESSED)) & (~has_gap | (missing >= 1))
+    return F.when((F.instr(raw, ":") > 0) & valid, framed)
+
+
+def with_canonical_ip(df, raw: str, out: str):
+    """Add ``out``, the canonical address of column ``raw`` (NULL if invalid), in stages.
+
+    Each stage is its own projection, so its result is a column the next stage reads
+    instead of a repeated subexpression: the normalised groups, then the zero-group
+    flags and the length of the longest zero run, then the compressed text. IPv4 is
+    one regex; only tokens with a colon reach the IPv6 stages.
+    """
+    g, f, r = f"_{out}_g", f"_{out}_f", f"_{out}_r"
+    staged = df.withColumn(g, _ipv6_groups_text(F.col(raw)))
+    flags = F.replace(F.regexp_replace(F.regexp_replace(F.col(g), r":0(?=:)", ":Z"), r":[0-9a-f]+", ":x"),
+                      F.lit(":"), F.lit(""))
+    staged = staged.withColumn(f, flags)
+    run = None
+    for k in range(8, 1, -1):
+        hit = F.instr(F.col(f), "Z" * k) > 0
+        run = F.when(hit, F.lit(k)) if run is None else run.when(hit, F.lit(k))
+    staged = staged.withColumn(r, run.otherwise(F.lit(0)))
+    groups = F.split(F.substring(F.col(g), F.lit(2), F.length(F.col(g)) - 2), ":")
+    n = F.col(r)
+    pos = F.instr(F.col(f), F.repeat(F.lit("Z"), n))
+    before = F.array_join(F.slice(groups, F.lit(1), pos - 1), ":")
+    after = F.array_join(F.slice(groups, pos + n, F.greatest(F.lit(9) - pos - n, F.lit(0))), ":")
+    v6 = F.when(n == 0, F.array_join(groups, ":")).otherwise(F.concat(before, F.lit("::"), after))
+    canon = F.when(F.col(raw).rlike(IPV4_PATTERN), F.col(raw)).when(F.col(g).isNotNull(), v6)
+    return staged.withColumn(out, canon).drop(g, f, r)

@@ -35,7 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ipaddr import canonical_ip
+from ..functions.ipaddr import canonical_ip, with_canonical_ip
 from ..functions.logtime import parse_log_time, raw_log_time, truncate_local
 from ..functions.tokens import bounded_unsigned, rest_from_token, split_tokens, token
 
@@ -94,7 +94,6 @@ def _checks(tok: Column) -> dict[str, Column]:
     date_raw = raw_log_time(token(tok, 3), token(tok, 4))
     return {
         "_ip_raw": ip_raw,
-        "_ip": canonical_ip(ip_raw),
         "_user": token(tok, 2),
         "_time": parse_log_time(date_raw),
         "_method": token(tok, 5),
@@ -139,9 +138,11 @@ def parse_access_log(lines: DataFrame, unquote: bool = False, value: str = "valu
     tok = F.col("_tok")
     line = F.col("line")
     c = {name: expr.alias(name) for name, expr in _checks(tok).items()}
-    checked = staged.select(*keep, "line", *c.values())
-    col = {name: F.col(name) for name in c}
-    error = _error(col)
+    checked = with_canonical_ip(staged.select(*keep, "line", *c.values()), "_ip_raw", "_ip")
+    col = {name: F.col(name) for name in [*c, "_ip"]}
+    # The first failing rule, computed once per line and referenced by every field.
+    checked = checked.withColumn("_error", _error(col))
+    error = F.col("_error")
     ok = error.isNull()
 
     method, protocol, referrer, agent = col["_method"], col["_protocol"], col["_referrer"], col["_agent"]

@@ -20,9 +20,29 @@ from ..sources.lines import access_lines, log_files
 LINE_KEY = ["file_id", "line_no"]
 
 
+def scan_is_narrow(df: DataFrame) -> bool:
+    """True when a scan yields fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line table, ready to parse.
+
+    On a large table (many splits) this is the plain scan: jobs parse first and
+    shuffle only the narrow parsed columns they keep. A small table written as a few
+    large row groups would leave most cores idle in the scan, so its raw lines are
+    deduplicated by key first; that shuffle spreads the parse over all cores, and the
+    jobs' own later deduplication on the same key then needs no further exchange.
+    """
+    lines = access_lines(spark, tables_dir)
+    if scan_is_narrow(lines):
+        return lines.dropDuplicates(LINE_KEY)
+    return lines
+
+
 def parsed_lines(spark: SparkSession, tables_dir: str, unquote: bool = False) -> DataFrame:
-    """Every stored row parsed (copies included): keys, ``ingest_ts``, ``line``, fields, ``error``."""
-    return parse_access_log(access_lines(spark, tables_dir), unquote=unquote)
+    """Stored rows parsed: keys, ``ingest_ts``, ``line``, fields, ``error`` (copies may remain)."""
+    return parse_access_log(source_lines(spark, tables_dir), unquote=unquote)
 
 
 def distinct_parsed(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquote: bool = False) -> DataFrame:
@@ -38,6 +58,16 @@ def requests(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquo
     return valid.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
 
 
+def valid_rows(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquote: bool = False) -> DataFrame:
+    """Valid parsed rows, copies not removed, for answers that copies cannot change.
+
+    Distinct counts, minima and maxima are the same with or without redelivered
+    copies, so on large tables these jobs skip the deduplication shuffle.
+    """
+    parsed = parsed_lines(spark, tables_dir, unquote)
+    return parsed.where(F.col("error").isNull()).select(*columns)
+
+
 def with_host(df: DataFrame, spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Add ``host`` (and ``extra`` inventory columns) from log_files; NULL for unknown files.
 

@@ -13,7 +13,7 @@ from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report,
 from ..session import checkpoint_table, job_dir
 from ..sources.lines import access_lines, log_files, scan_log_lines
 from ..sources.sinks import write_json
-from .common import LINE_KEY
+from .common import LINE_KEY, source_lines
 
 
 DAILY_REPORT_SCHEMA = T.StructType(
@@ -66,19 +66,19 @@ def _write_and_read(spark: SparkSession, report: DataFrame, path: str) -> DataFr
 
 def analyze_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10, descending, exact seconds; writes the JSON report and returns it."""
-    report = analyze_lines(access_lines(spark, tables_dir), top=10, desc=True, dates_by="none")
+    report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=True, dates_by="none")
     return _write_and_read(spark, report, job_dir(spark, "analyze_report", tables_dir))
 
 
 def analyze_report_hourly_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 quietest addresses, codes and local hours; writes the JSON report and returns it."""
-    report = analyze_lines(access_lines(spark, tables_dir), top=10, desc=False, dates_by="hour")
+    report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=False, dates_by="hour")
     return _write_and_read(spark, report, job_dir(spark, "analyze_report_hourly_asc", tables_dir))
 
 
 def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's counters for every inventoried log file, files without lines included."""
-    parsed = parse_access_log(access_lines(spark, tables_dir).select(*LINE_KEY, "value"))
+    parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
     narrow = parsed.select(*LINE_KEY, "error", "ip", "user_agent", "ts", "tz_offset_min").dropDuplicates(LINE_KEY)
     # Counters and the busiest address both read these rows: write them once.
     narrow = checkpoint_table(narrow, spark, "report-per-file-lines")
@@ -117,7 +117,7 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
     Reruns overwrite only the day partitions they produce (dynamic partition overwrite).
     """
     H.check_top(top)
-    parsed = parse_access_log(access_lines(spark, tables_dir).select(*LINE_KEY, "value"))
+    parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
     reqs = (
         parsed.where(F.col("error").isNull())
         .select(*LINE_KEY, "ip", "status", "user_agent", "ts", "tz_offset_min")

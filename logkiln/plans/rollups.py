@@ -9,7 +9,7 @@ from ..operators import rollups as R
 from ..operators.parse import parse_access_log
 from ..session import checkpoint_table, job_dir
 from ..sources.lines import access_lines, log_files, read_table
-from .common import LINE_KEY
+from .common import LINE_KEY, source_lines
 
 MERGED_COLUMNS = ["rollups", "file_size", "total_requests", "parse_errors", "time_start", "time_end",
                   "ips", "codes", "dates", "user_agents"]
@@ -27,7 +27,7 @@ def merge_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fresh_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (host, day) reports computed from the current lines."""
-    parsed = parse_access_log(access_lines(spark, tables_dir).select(*LINE_KEY, "value"))
+    parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
     files = log_files(spark, tables_dir).select("file_id", "host", "opened_at")
     return R.fresh_rollups(parsed, files)
 

@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.logtime import utc_day
-from .common import LINE_KEY, parsed_lines, requests
-
-
-def valid_rows(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """Valid parsed rows with copies kept; for answers that copies cannot change (distinct counts)."""
-    return parsed_lines(spark, tables_dir).where(F.col("error").isNull()).select(*columns)
+from .common import LINE_KEY, parsed_lines, requests, valid_rows
 
 
 def approx_unique_ips(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

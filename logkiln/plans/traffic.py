@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import hits as H
 from ..functions.logtime import utc_day, utc_floor
-from .common import LINE_KEY, parsed_lines, requests
+from .common import distinct_parsed, requests, valid_rows
 
 
 def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,8 +17,7 @@ def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_error_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rejected distinct lines (blank ones included) and all distinct lines."""
-    narrow = parsed_lines(spark, tables_dir).select(*LINE_KEY, "error").dropDuplicates(LINE_KEY)
-    return H.parse_error_count(narrow)
+    return H.parse_error_count(distinct_parsed(spark, tables_dir, ["error"]))
 
 
 def hits_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,16 +44,17 @@ def hits_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hits_by_time(spark, tables_dir, "day")
 
 
+# Distinct counts and extremes do not change with redelivered copies: no deduplication.
 def unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.unique_ips(requests(spark, tables_dir, ["ip"]))
+    return H.unique_ips(valid_rows(spark, tables_dir, ["ip"]))
 
 
 def unique_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.unique_user_agents(requests(spark, tables_dir, ["user_agent"]))
+    return H.unique_user_agents(valid_rows(spark, tables_dir, ["user_agent"]))
 
 
 def unique_user_agents_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.unique_user_agents(requests(spark, tables_dir, ["user_agent"], unquote=True))
+    return H.unique_user_agents(valid_rows(spark, tables_dir, ["user_agent"], unquote=True))
 
 
 def distinct_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def distinct_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.time_range(requests(spark, tables_dir, ["ts", "tz_offset_min"]))
+    return H.time_range(valid_rows(spark, tables_dir, ["ts", "tz_offset_min"]))
 
 
 def top_ips(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -167,7 +167,7 @@ def bytes_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: active addresses and addresses seen for the first time."""
-    reqs = requests(spark, tables_dir, ["ip", "ts"])
+    reqs = valid_rows(spark, tables_dir, ["ip", "ts"])
     ip_days = reqs.select("ip", utc_day(F.col("ts")).alias("day")).distinct()
     active = ip_days.groupBy("day").agg(F.count(F.lit(1)).alias("active_ips"))
     first = ip_days.groupBy("ip").agg(F.min("day").alias("day")).groupBy("day").agg(
