@@ -35,7 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ipaddr import canonical_ip, with_canonical_ip
+from ..functions.ipaddr import with_canonical_ip
 from ..functions.logtime import parse_log_time, raw_log_time, truncate_local
 from ..functions.tokens import bounded_unsigned, rest_from_token, split_tokens, token
 
@@ -186,7 +186,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def normalize_ips(df: DataFrame, col: str = "ip", out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) ``col`` with its canonical address, NULL when invalid."""
-    return df.withColumn(out or col, canonical_ip(F.col(col)))
+    return with_canonical_ip(df, col, out or col)
 
 
 def parse_log_times(df: DataFrame, col: str = "raw") -> DataFrame:

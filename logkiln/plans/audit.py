@@ -28,7 +28,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File ids present in only one of inventory and lines: empty files and unknown files."""
-    per_file = access_lines(spark, tables_dir).select(*LINE_KEY).dropDuplicates(LINE_KEY).groupBy("file_id").agg(
+    per_file = access_lines(spark, tables_dir).select(*LINE_KEY).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
     files = log_files(spark, tables_dir).select("file_id", "host", "path")
@@ -47,7 +47,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, threshold_s: int = 3600)
     parsed = parsed_lines(spark, tables_dir).where(F.col("error").isNull() & F.col("ingest_ts").isNotNull())
     delays = parsed.select(
         *LINE_KEY, "ts", (F.unix_seconds("ingest_ts") - F.unix_seconds("ts")).alias("delay")
-    ).where(F.col("delay") > threshold_s).dropDuplicates(LINE_KEY)
+    ).where(F.col("delay") > threshold_s).distinct()
     per_file_day = delays.groupBy("file_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("late_lines"), F.max("delay").alias("max_delay_s")
     )
@@ -60,7 +60,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, threshold_s: int = 3600)
 def offset_changes_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (host, written UTC offset): first and last instant written with it, and requests."""
     reqs = parsed_lines(spark, tables_dir).where(F.col("error").isNull()).select(
-        *LINE_KEY, "ts", "tz_offset_min").dropDuplicates(LINE_KEY)
+        *LINE_KEY, "ts", "tz_offset_min").distinct()
     per_file = reqs.groupBy("file_id", "tz_offset_min").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits")
     )
@@ -77,8 +77,7 @@ def requests_per_host_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     Valid lines count on the UTC day of their time; rejected lines on the UTC day
     their file was opened (NULL when the file is unknown).
     """
-    narrow = parsed_lines(spark, tables_dir).select(*LINE_KEY, "error", "ts", "ip", "resp_bytes").dropDuplicates(
-        LINE_KEY)
+    narrow = parsed_lines(spark, tables_dir).select(*LINE_KEY, "error", "ts", "ip", "resp_bytes").distinct()
     files = log_files(spark, tables_dir).select("file_id", "host", utc_day(F.col("opened_at")).alias("_opened"))
     hosted = narrow.join(files, "file_id", "left")
     valid = F.col("error").isNull()

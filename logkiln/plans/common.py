@@ -2,9 +2,10 @@
 
 Redelivered copies of a line are identical in every column, so two rows with the
 same ``(file_id, line_no)`` also parse to the same values. Jobs therefore parse
-first (a narrow, per-row step), keep only the columns they need and deduplicate
-those narrow rows; the shuffle then carries a few small columns instead of the raw
-text, which can be kilobytes per line.
+first (a narrow, per-row step), keep only the columns they need, including the line
+key, and drop whole-row duplicates of those narrow rows (a hash aggregation); the
+shuffle then carries a few small columns instead of the raw text, which can be
+kilobytes per line.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = access_lines(spark, tables_dir)
     if scan_is_narrow(lines):
-        return lines.dropDuplicates(LINE_KEY)
+        return lines.repartition(*LINE_KEY).distinct()
     return lines
 
 
@@ -48,14 +49,14 @@ def parsed_lines(spark: SparkSession, tables_dir: str, unquote: bool = False) ->
 def distinct_parsed(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquote: bool = False) -> DataFrame:
     """One row per line key with the chosen parsed columns (``error`` may be among them)."""
     parsed = parsed_lines(spark, tables_dir, unquote)
-    return parsed.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
+    return parsed.select(*LINE_KEY, *columns).distinct()
 
 
 def requests(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquote: bool = False) -> DataFrame:
     """Valid requests, one per line key, with the chosen request columns."""
     parsed = parsed_lines(spark, tables_dir, unquote)
     valid = parsed.where(F.col("error").isNull())
-    return valid.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
+    return valid.select(*LINE_KEY, *columns).distinct()
 
 
 def valid_rows(spark: SparkSession, tables_dir: str, columns: Sequence[str], unquote: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from .synth import format_log_line
 def input_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of log text read (each distinct line plus its newline), and the same in MiB."""
     narrow = access_lines(spark, tables_dir).select(*LINE_KEY, F.octet_length("value").alias("_n"))
-    distinct = narrow.dropDuplicates(LINE_KEY)
+    distinct = narrow.distinct()
     total = distinct.agg(F.coalesce(F.sum(F.col("_n") + 1), F.lit(0)).cast("bigint").alias("bytes"))
     return total.select("bytes", F.round(F.col("bytes").cast("decimal(38,0)") / F.lit(1048576), 2)
                         .cast("double").alias("mib"))

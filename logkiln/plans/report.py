@@ -56,7 +56,7 @@ def analyze_lines(lines: DataFrame, top: int = 10, desc: bool = True, dates_by:
     _check(top, dates_by)
     parsed = parse_access_log(lines.select(*LINE_KEY, "value"), unquote=unquote)
     narrow = report_inputs(parsed, dates_by, keep=LINE_KEY)
-    return build_report(narrow.dropDuplicates(LINE_KEY).drop(*LINE_KEY), top, desc)
+    return build_report(narrow.distinct().drop(*LINE_KEY), top, desc)
 
 
 def _write_and_read(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
@@ -79,7 +79,7 @@ def analyze_report_hourly_asc(spark: SparkSession, tables_dir: str) -> DataFrame
 def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's counters for every inventoried log file, files without lines included."""
     parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
-    narrow = parsed.select(*LINE_KEY, "error", "ip", "user_agent", "ts", "tz_offset_min").dropDuplicates(LINE_KEY)
+    narrow = parsed.select(*LINE_KEY, "error", "ip", "user_agent", "ts", "tz_offset_min").distinct()
     # Counters and the busiest address both read these rows: write them once.
     narrow = checkpoint_table(narrow, spark, "report-per-file-lines")
     valid = F.col("error").isNull()
@@ -121,7 +121,7 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
     reqs = (
         parsed.where(F.col("error").isNull())
         .select(*LINE_KEY, "ip", "status", "user_agent", "ts", "tz_offset_min")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
         .withColumn("day", utc_day(F.col("ts")))
     )
     # The counters and both lists read these rows: write them once.

@@ -100,4 +100,4 @@ def sample_requests(spark: SparkSession, tables_dir: str, fraction: float = 0.01
     unit = F.pmod(F.xxhash64(F.lit(seed), F.col("file_id"), F.col("line_no")), F.lit(1 << 53)) / float(1 << 53)
     parsed = parsed_lines(spark, tables_dir).where(unit < fraction)
     valid = parsed.where(F.col("error").isNull())
-    return valid.select(*LINE_KEY, *REQUEST_COLUMNS).dropDuplicates(LINE_KEY)
+    return valid.select(*LINE_KEY, *REQUEST_COLUMNS).distinct()

@@ -95,13 +95,16 @@ def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_files")
 
 
-def distinct_lines(lines: DataFrame, keys=("file_id", "line_no")) -> DataFrame:
-    """One row per line key. Redelivered copies are identical, so any copy serves.
-
-    This is a shuffle on the key; callers that need only a few parsed columns should
-    parse and project first and deduplicate the narrow rows instead of raw text.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line key. Redelivered copies are identical in every column, so
+    dropping whole-row duplicates keeps exactly one row per key.
+
+    Whole-row ``distinct`` plans as a hash aggregation with no buffers, where
+    ``dropDuplicates`` on the key would keep the first value of every other column
+    and fall back to a sort-based aggregate. It is a shuffle; callers that need only
+    a few parsed columns should parse and project first and deduplicate those.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()
 
 
 def scan_log_lines(spark: SparkSession, paths) -> DataFrame:
