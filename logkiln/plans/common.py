@@ -22,8 +22,11 @@ LINE_KEY = ["file_id", "line_no"]
 
 
 def scan_is_narrow(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when a scan yields fewer splits than the cluster has cores (False if unknown)."""
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without RDD access cannot tell; keep the plain scan
+        return False
 
 
 def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = access_lines(spark, tables_dir)
     if scan_is_narrow(lines):
-        return lines.repartition(*LINE_KEY).distinct()
+        return lines.repartition(*LINE_KEY)
     return lines
 
 
