@@ -5,6 +5,9 @@ IPv4 as written, IPv6 expanded to eight groups, lower case without leading zeros
 with the leftmost longest run of two or more zero groups written as ``::``.
 """
 
+from .parsing_sql import PARSED_VIEW_SQL
+from .traffic_sql import _rfc3339
+
 _GROUP = "[0-9A-Fa-f]{1,4}"
 _V4 = r"((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -70,3 +73,55 @@ SELECT
 MERGE_ROLLUPS_SQL = """
 WITH r AS (SELECT * FROM rollups QUALIFY row_number() OVER (PARTITION BY rollup_id) = 1)
 """ + merge_rows_sql("r")
+
+
+def _upsert_ctes() -> str:
+    hour_key = _rfc3339("date_trunc('hour', local_ts)", "tz_offset_min")
+    return PARSED_VIEW_SQL + f"""
+, lf AS (SELECT file_id, host, (opened_at AT TIME ZONE 'UTC')::DATE AS day FROM log_files),
+pl AS (SELECT p2.*, lf.host, lf.day FROM p2 JOIN lf USING (file_id)),
+fs AS (
+  SELECT host, day, sum(octet_length(encode(line)) + 1)::BIGINT AS file_size,
+    count(*) FILTER (WHERE error IS NULL)::BIGINT AS total_requests, count(error)::BIGINT AS parse_errors,
+    min(ts) AS s, max(ts) AS e
+  FROM pl GROUP BY host, day
+),
+so AS (SELECT pl.host, pl.day, min(pl.tz_offset_min) AS o FROM pl JOIN fs ON pl.host = fs.host AND pl.day = fs.day
+       AND pl.ts = fs.s WHERE pl.error IS NULL GROUP BY 1, 2),
+eo AS (SELECT pl.host, pl.day, min(pl.tz_offset_min) AS o FROM pl JOIN fs ON pl.host = fs.host AND pl.day = fs.day
+       AND pl.ts = fs.e WHERE pl.error IS NULL GROUP BY 1, 2),
+fi AS (SELECT host, day, list(struct_pack(hits := n, key := ip) ORDER BY n DESC, ip) AS ips
+       FROM (SELECT host, day, ip, count(*)::BIGINT AS n FROM pl WHERE error IS NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+fc AS (SELECT host, day, list(struct_pack(hits := n, key := status) ORDER BY n DESC, status) AS codes
+       FROM (SELECT host, day, status, count(*)::BIGINT AS n FROM pl WHERE error IS NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+fd AS (SELECT host, day, list(struct_pack(hits := n, key := k) ORDER BY n DESC, k) AS dates
+       FROM (SELECT host, day, {hour_key} AS k, count(*)::BIGINT AS n FROM pl WHERE error IS NULL GROUP BY 1, 2, 3)
+       GROUP BY 1, 2),
+fa AS (SELECT host, day, list(DISTINCT user_agent ORDER BY user_agent) AS user_agents
+       FROM pl WHERE error IS NULL GROUP BY 1, 2),
+fresh AS (
+  SELECT fs.host, fs.day, fs.file_size, fs.total_requests, fs.parse_errors,
+    CASE WHEN fs.s IS NOT NULL THEN {_rfc3339("fs.s + to_minutes(so.o)", "so.o")} END AS time_start,
+    CASE WHEN fs.e IS NOT NULL THEN {_rfc3339("fs.e + to_minutes(eo.o)", "eo.o")} END AS time_end,
+    coalesce(fi.ips, []) AS ips, coalesce(fc.codes, []) AS codes, coalesce(fd.dates, []) AS dates,
+    coalesce(fa.user_agents, []) AS user_agents
+  FROM fs LEFT JOIN so USING (host, day) LEFT JOIN eo USING (host, day) LEFT JOIN fi USING (host, day)
+  LEFT JOIN fc USING (host, day) LEFT JOIN fd USING (host, day) LEFT JOIN fa USING (host, day)
+),
+stored AS (SELECT * FROM rollups QUALIFY row_number() OVER (PARTITION BY rollup_id) = 1),
+latest AS (SELECT * FROM stored QUALIFY row_number() OVER (PARTITION BY host, day ORDER BY stored_at DESC, rollup_id DESC) = 1),
+u AS (
+  SELECT host, day, file_size, total_requests, parse_errors, time_start, time_end, ips, codes, dates, user_agents,
+    false AS fresh
+  FROM latest l WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.host = l.host AND f.day = l.day)
+  UNION ALL
+  SELECT host, day, file_size, total_requests, parse_errors, time_start, time_end, ips, codes, dates, user_agents,
+    true AS fresh
+  FROM fresh
+)
+"""
+
+
+UPSERT_DAILY_ROLLUPS_SQL = _upsert_ctes() + "SELECT * FROM u"
+
+REPORT_ALL_TIME_SQL = _upsert_ctes() + merge_rows_sql("u")
