@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the client jobs and navigation, used by tests."""
 
 from .parsing_sql import PARSED_VIEW_SQL as _P
+from .rollups_sql import canonical_ip_sql
 
 CLIENT_PROFILES_SQL = _P + """
 SELECT ip, count(*)::BIGINT AS hits, coalesce(sum(resp_bytes), 0)::BIGINT AS bytes,
@@ -35,3 +36,23 @@ SELECT CASE WHEN regexp_extract(rest, '^([^?#]*)', 1) = '' THEN '/' ELSE regexp_
        regexp_extract(uri, '^([^?#]*)', 1) AS to_path, count(*)::BIGINT AS hits
 FROM t GROUP BY 1, 2
 """
+
+
+def _crawler_share_sql() -> str:
+    return _P + f"""
+, lab AS (
+  SELECT coalesce({canonical_ip_sql('ip')}, ip) AS ip, label, labeled_at FROM client_labels
+),
+latest AS (
+  SELECT ip, label FROM lab
+  QUALIFY row_number() OVER (PARTITION BY ip ORDER BY labeled_at DESC, label ASC NULLS LAST) = 1
+),
+d AS (
+  SELECT v.ts::DATE AS day, coalesce(l.label, 'unlabelled') AS label FROM valid v LEFT JOIN latest l USING (ip)
+)
+SELECT day, label, count(*)::BIGINT AS hits, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM d GROUP BY day, label
+"""
+
+
+CRAWLER_SHARE_BY_DAY_SQL = _crawler_share_sql()

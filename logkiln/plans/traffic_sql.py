@@ -252,3 +252,23 @@ SELECT
 
 ANALYZE_REPORT_SQL = _report_sql(True, "local_ts")
 ANALYZE_REPORT_HOURLY_ASC_SQL = _report_sql(False, "date_trunc('hour', local_ts)")
+
+
+DAILY_REPORTS_SQL = _P + f"""
+, v AS (SELECT *, ts::DATE AS day FROM valid),
+c AS (SELECT day, count(*)::BIGINT AS n, count(DISTINCT ip)::BIGINT AS u, count(DISTINCT user_agent)::BIGINT AS a,
+             min(ts) AS s, max(ts) AS e FROM v GROUP BY day),
+so AS (SELECT v.day, min(v.tz_offset_min) AS o FROM v JOIN c ON v.day = c.day AND v.ts = c.s GROUP BY 1),
+eo AS (SELECT v.day, min(v.tz_offset_min) AS o FROM v JOIN c ON v.day = c.day AND v.ts = c.e GROUP BY 1),
+ip_r AS (SELECT day, ip, count(*)::BIGINT AS hits,
+                row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, ip) AS r FROM v GROUP BY day, ip),
+st_r AS (SELECT day, status, count(*)::BIGINT AS hits,
+                row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, status) AS r FROM v GROUP BY day, status),
+il AS (SELECT day, list(struct_pack(hits := hits, key := ip) ORDER BY r) AS ips FROM ip_r WHERE r <= 10 GROUP BY day),
+sl AS (SELECT day, list(struct_pack(hits := hits, key := status) ORDER BY r) AS codes FROM st_r WHERE r <= 10
+       GROUP BY day)
+SELECT c.day, c.n AS totalRequests, c.u AS uniqueIps, c.a AS uniqueUserAgents, il.ips, sl.codes,
+  struct_pack(start := {_rfc3339("c.s + to_minutes(so.o)", "so.o")},
+              "end" := {_rfc3339("c.e + to_minutes(eo.o)", "eo.o")}) AS timeRange
+FROM c JOIN so USING (day) JOIN eo USING (day) JOIN il USING (day) JOIN sl USING (day)
+"""
