@@ -127,6 +127,11 @@ class IncrementalIngest:
         new = distinct_lines(lines.select(*LINE_KEY, "value"))
         done = self.done_keys(exclude=run_id)
         if done is not None:
+            # Copies of a line come from the same file: only earlier keys of this run's
+            # files can match, so history is first cut to those files (a semi-join on a
+            # list of one run's files) before the anti-join on the full key.
+            files = new.select("file_id").distinct()
+            done = done.join(files, "file_id", "left_semi")
             new = new.join(done, LINE_KEY, "left_anti")
         rows = ingest_rows(new, self.files)
         path = f"{self.target}/run={run_id}"
