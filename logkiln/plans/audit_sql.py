@@ -18,7 +18,7 @@ SELECT l.file_id, 'unknown_file', NULL, NULL, l.lines FROM l WHERE l.file_id NOT
 
 LATE_ARRIVALS_SQL = _P + """
 , d AS (
-  SELECT v.file_id, v.line_no, v.ts, epoch(a.ingest_ts::TIMESTAMP) - epoch(v.ts) AS delay
+  SELECT v.file_id, v.line_no, v.ts, epoch(a.ingest_ts) - epoch(v.ts) AS delay
   FROM valid v JOIN (SELECT DISTINCT file_id, line_no, ingest_ts FROM access_lines) a USING (file_id, line_no)
   WHERE a.ingest_ts IS NOT NULL
 )
@@ -34,10 +34,16 @@ FROM valid v LEFT JOIN log_files f USING (file_id) GROUP BY 1, 2
 
 REQUESTS_PER_HOST_DAY_SQL = _P + """
 SELECT f.host,
-  CASE WHEN p.error IS NULL THEN p.ts::DATE ELSE f.opened_at::TIMESTAMP::DATE END AS day,
+  CASE WHEN p.error IS NULL THEN p.ts::DATE ELSE (f.opened_at AT TIME ZONE 'UTC')::DATE END AS day,
   count(*) FILTER (WHERE p.error IS NULL)::BIGINT AS requests,
   count(p.error)::BIGINT AS parse_errors,
   coalesce(sum(p.resp_bytes) FILTER (WHERE p.error IS NULL), 0)::BIGINT AS bytes,
   count(DISTINCT p.ip)::BIGINT AS unique_ips
 FROM p2 p LEFT JOIN log_files f USING (file_id) GROUP BY 1, 2
 """
+
+HOST_HOURLY_TRAFFIC_SQL = _P + """
+SELECT f.host, date_trunc('hour', v.ts) AS hour, count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE v.status >= 500)::BIGINT AS errors
+FROM valid v LEFT JOIN log_files f USING (file_id) GROUP BY 1, 2
+"""
