@@ -9,16 +9,21 @@ Both outputs come from one parse and one write (partitioned by ``kind`` and
 ``log_date``), so the raw lines are read, deduplicated and parsed once. Readers
 select their half with a partition filter, which Spark prunes at planning time.
 
-Incremental ingest (``IncrementalIngest``) processes the input in runs. Each run
-writes only lines whose key is not yet in a committed run, into its own folder
-``<target>/run=<id>/`` (overwritten if the run is repeated), and then records the
-run id in a ledger. A run stopped before recording is simply repeated; a recorded
-run is never redone. The ledger and the data together are the record of which
-lines are done, so no line is lost or written twice.
+A batch ingest writes a new version folder of the target each time; a rerun over
+the same input writes the same content as the new current version.
+
+Incremental ingest (``IncrementalIngest``) processes the input in runs. Each attempt
+at a run writes only lines whose key is not yet in a recorded run, into its own
+folder ``<target>/run=<id>/attempt=<uuid>/``, and then records the run id and that
+folder in a ledger. An attempt stopped before recording is never read and the run
+is simply attempted again; a recorded run is never redone. The ledger and the data
+together are the record of which lines are done, so no line is lost or written
+twice, and no earlier output is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +32,7 @@ from pyspark.sql import types as T
 
 from ..functions.logtime import utc_day
 from ..operators.parse import REQUEST_COLUMNS, parse_access_log
-from ..session import job_dir
+from ..session import hadoop_path, job_dir, new_version
 from ..sources.lines import access_lines, distinct_lines, log_files
 from .common import LINE_KEY
 
@@ -45,8 +50,9 @@ def ingest_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(rows: DataFrame, target: str, mode: str = "overwrite") -> None:
-    (rows.write.mode(mode).partitionBy("kind", "log_date").parquet(target))
+def write_ingest(rows: DataFrame, target: str) -> None:
+    """Write ingest rows into the new folder ``target``, partitioned by kind and day."""
+    rows.write.mode("errorifexists").partitionBy("kind", "log_date").parquet(target)
 
 
 def read_requests(spark: SparkSession, target: str) -> DataFrame:
@@ -62,13 +68,13 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 def ingest_access_logs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load distinct lines into the request table and quarantine; returns the request table.
 
-    Input is read with its declared schema. A rerun over the same input replaces the
-    earlier output.
+    Input is read with its declared schema. Each run writes a new version folder
+    under ``target`` (or the job folder), which becomes the current tables.
     """
-    target = target or job_dir(spark, "ingest", tables_dir)
+    path = new_version(target or job_dir(spark, "ingest", tables_dir))
     rows = ingest_rows(access_lines(spark, tables_dir), log_files(spark, tables_dir))
-    write_ingest(rows, target)
-    return read_requests(spark, target)
+    write_ingest(rows, path)
+    return read_requests(spark, path)
 
 
 class IncrementalIngest:
@@ -83,16 +89,14 @@ class IncrementalIngest:
     def _ledger_rows(self) -> list:
         if not self._exists(self.ledger):
             return []
-        # One small row per committed run: the ledger grows with the schedule, not the data.
-        return self.spark.read.schema("run STRING, has_data BOOLEAN").json(self.ledger).collect()
+        # One small row per recorded run: the ledger grows with the schedule, not the data.
+        return self.spark.read.schema("run STRING, path STRING, has_data BOOLEAN").json(self.ledger).collect()
 
     def committed_runs(self) -> list[str]:
         return sorted({r["run"] for r in self._ledger_rows()})
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hadoop_path(self.spark, path)
 
     def _exists(self, path: str) -> bool:
         hpath, fs = self._fs(path)
@@ -104,12 +108,17 @@ class IncrementalIngest:
         return found is not None and len(found) > 0
 
     def _data(self, runs: Iterable[str]) -> DataFrame | None:
-        with_data = {r["run"] for r in self._ledger_rows() if r["has_data"]}
-        runs = [r for r in runs if r in with_data]
-        if not runs:
+        wanted = set(runs)
+        paths = sorted({r["path"] for r in self._ledger_rows() if r["has_data"] and r["run"] in wanted})
+        if not paths:
             return None
-        df = self.spark.read.option("basePath", self.target).parquet(*[f"{self.target}/run={r}" for r in runs])
-        return df
+        # Each recorded attempt folder is a table partitioned by kind and day.
+        frames = [self.spark.read.option("basePath", p).parquet(p).withColumn("log_date", F.col("log_date").cast("date"))
+                  for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def done_keys(self, exclude: str | None = None) -> DataFrame | None:
         runs = [r for r in self.committed_runs() if r != exclude]
@@ -134,12 +143,12 @@ class IncrementalIngest:
             done = done.join(files, "file_id", "left_semi")
             new = new.join(done, LINE_KEY, "left_anti")
         rows = ingest_rows(new, self.files)
-        path = f"{self.target}/run={run_id}"
-        rows.write.mode("overwrite").partitionBy("kind", "log_date").parquet(path)
+        path = f"{self.target}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
+        write_ingest(rows, path)
         has_data = self._has_data(path)
         if stop_before_commit:
             return has_data
-        record = self.spark.createDataFrame([(run_id, has_data)], "run STRING, has_data BOOLEAN")
+        record = self.spark.createDataFrame([(run_id, path, has_data)], "run STRING, path STRING, has_data BOOLEAN")
         record.coalesce(1).write.mode("append").json(self.ledger)
         return has_data
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import job_dir
+from ..session import job_dir, new_version
 from ..sources.lines import access_lines
 from ..sources.sinks import write_text
 from ..sources.size import lines_size
@@ -28,13 +28,17 @@ def export_lines(reqs: DataFrame) -> DataFrame:
 
 
 def export_log_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Valid requests of the unquoted parse rendered as log lines and written as text."""
+    """Valid requests of the unquoted parse rendered as log lines and written as text.
+
+    Each run writes a new version folder under ``path`` (or the job folder) holding
+    ``text`` (the log) and ``keyed`` (the lines with their keys, which is returned).
+    """
     cols = ["ip", "user", "local_ts", "tz_offset_min", "method", "uri", "protocol", "status", "resp_bytes",
             "referrer", "user_agent"]
     out = export_lines(requests(spark, tables_dir, cols, unquote=True))
-    target = path or job_dir(spark, "export_log_lines", tables_dir)
+    target = new_version(path or job_dir(spark, "export_log_lines", tables_dir))
     # The text files carry the lines; the keyed copy beside them serves the returned table.
-    out.write.mode("overwrite").parquet(f"{target}/keyed")
+    out.write.mode("errorifexists").parquet(f"{target}/keyed")
     keyed = spark.read.parquet(f"{target}/keyed")
     write_text(keyed, f"{target}/text")
     return keyed

@@ -10,7 +10,7 @@ from ..functions.logtime import utc_day
 from ..operators import hits as H
 from ..operators.parse import parse_access_log
 from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report, report_inputs
-from ..session import checkpoint_table, job_dir
+from ..session import checkpoint_table, current_version, job_dir, new_version
 from ..sources.lines import access_lines, log_files, scan_log_lines
 from ..sources.sinks import write_json
 from .common import LINE_KEY, source_lines
@@ -65,15 +65,15 @@ def _write_and_read(spark: SparkSession, report: DataFrame, path: str) -> DataFr
 
 
 def analyze_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10, descending, exact seconds; writes the JSON report and returns it."""
+    """Top 10, descending, exact seconds; writes the JSON report as a new current version and returns it."""
     report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=True, dates_by="none")
-    return _write_and_read(spark, report, job_dir(spark, "analyze_report", tables_dir))
+    return _write_and_read(spark, report, new_version(job_dir(spark, "analyze_report", tables_dir)))
 
 
 def analyze_report_hourly_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 quietest addresses, codes and local hours; writes the JSON report and returns it."""
+    """Top 10 quietest addresses, codes and local hours; writes the JSON report as a new version."""
     report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=False, dates_by="hour")
-    return _write_and_read(spark, report, job_dir(spark, "analyze_report_hourly_asc", tables_dir))
+    return _write_and_read(spark, report, new_version(job_dir(spark, "analyze_report_hourly_asc", tables_dir)))
 
 
 def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,9 @@ def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """One report per UTC day, written as JSON into a folder partitioned by day.
 
-    Reruns overwrite only the day partitions they produce (dynamic partition overwrite).
+    Each run writes a new version of the folder: this run's days, plus the days of
+    the current version that this run does not cover, so a rerun replaces exactly
+    the days it produces and keeps the others.
     """
     H.check_top(top)
     parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
@@ -146,6 +148,11 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
 
     out = counters.join(day_list("ip", "ips"), "day").join(day_list("status", "codes"), "day")
     out = out.select("day", "totalRequests", "uniqueIps", "uniqueUserAgents", "ips", "codes", "timeRange")
-    path = job_dir(spark, "daily_reports", tables_dir)
-    write_json(out, path, partition_by=["day"], dynamic=True)
+    base = job_dir(spark, "daily_reports", tables_dir)
+    previous = current_version(spark, base)
+    if previous is not None:
+        kept = spark.read.schema(DAILY_REPORT_SCHEMA).json(previous).select(*out.columns)
+        out = out.unionByName(kept.join(out.select("day"), "day", "left_anti"))
+    path = new_version(base)
+    write_json(out, path, partition_by=["day"])
     return spark.read.schema(DAILY_REPORT_SCHEMA).json(path).select(*out.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rollups as R
 from ..operators.parse import parse_access_log
-from ..session import checkpoint_table, job_dir
+from ..session import checkpoint_table, job_dir, new_version
 from ..sources.lines import access_lines, log_files, read_table
 from .common import LINE_KEY, source_lines
 
@@ -40,12 +40,13 @@ def upserted_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert fresh per-day reports into the rollup table, keyed by host and day.
 
-    The table is written (partitioned by day) into the job folder and read back;
-    a rerun over the same input writes the same table.
+    The table is written (partitioned by day) as a new version in the job folder and
+    read back; a rerun over the same input writes the same table as the new current
+    version.
     """
-    path = job_dir(spark, "rollup_table", tables_dir)
+    path = new_version(job_dir(spark, "rollup_table", tables_dir))
     table = upserted_rollups(spark, tables_dir)
-    table.write.mode("overwrite").partitionBy("day").parquet(path)
+    table.write.mode("errorifexists").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*R.ROLLUP_COLUMNS, "fresh")
 
 

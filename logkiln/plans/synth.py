@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.logtime import clf_time, instant_to_local
-from ..session import job_dir
+from ..session import job_dir, new_version
 from ..sources.lines import read_table
 from ..sources.sinks import write_text
 
@@ -113,10 +113,14 @@ def generate_requests(spark: SparkSession, tables_dir: str, profile: str = "stor
 
 def generate_access_log(spark: SparkSession, tables_dir: str, profile: str = "storefront", n: int = 1_000_000,
                         seed: int = 42, end: dt.datetime = DEFAULT_END, path: str | None = None) -> DataFrame:
-    """Write a reproducible synthetic access log (offset +0000) as text and return its lines."""
+    """Write a reproducible synthetic access log (offset +0000) as text and return its lines.
+
+    ``path`` must be a new folder; without it the log goes to a new version folder
+    in the job folder.
+    """
     reqs = generate_requests(spark, tables_dir, profile, n, seed, end)
     local = reqs.withColumns({"local_ts": instant_to_local(F.col("ts"), F.lit(0)), "tz_offset_min": F.lit(0)})
     lines = local.select(format_log_line().alias("line"))
-    out = path or job_dir(spark, "generate_access_log", tables_dir)
+    out = path or new_version(job_dir(spark, "generate_access_log", tables_dir))
     write_text(lines, out)
     return spark.read.text(out).withColumnRenamed("value", "line")

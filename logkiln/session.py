@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
@@ -68,8 +69,46 @@ def job_dir(spark: SparkSession, job: str, source: str, fresh: bool = False) ->
 def checkpoint_table(df, spark: SparkSession, name: str):
     """Cut lineage by writing ``df`` as Parquet to the shared folder and reading it back.
 
-    Unlike ``localCheckpoint`` the data survives the loss of an executor.
+    Unlike ``localCheckpoint`` the data survives the loss of an executor. Each call
+    writes a new folder; nothing is overwritten.
     """
     path = f"{shared_dir(spark)}/logkiln/stage/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``(Path, FileSystem)`` of ``path`` through the session's Hadoop configuration."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def new_version(base: str) -> str:
+    """A new version folder under ``base``; names sort in the order they were made.
+
+    Outputs that a rerun replaces are written as versions: a run writes its own new
+    folder and the newest complete one is current. Nothing of an earlier run is
+    deleted or overwritten, and readers of an older version are never disturbed.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, base: str, prefix: str = "v-") -> str | None:
+    """The newest complete (committed, with ``_SUCCESS``) version folder under ``base``."""
+    hpath, fs = hadoop_path(spark, base)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    done = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(name)
+    return f"{base.rstrip('/')}/{max(done)}" if done else None

@@ -7,29 +7,27 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
-    """Write ``df`` as JSON Lines into folder ``path``, replacing earlier output.
+def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as JSON Lines into the new folder ``path``.
 
     Null fields are written out (``ignoreNullFields=False``) so every key of a report
-    is present. With ``partition_by`` and ``dynamic=True`` only the partitions present
-    in ``df`` are replaced; other partitions of earlier runs stay.
+    is present. The folder must not exist yet: jobs that replace a report write a
+    new version folder (see :func:`logkiln.session.new_version`).
     """
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.json(path)
 
 
 def write_report_json(report: DataFrame, path: str) -> None:
-    """Save a report as JSON in folder ``path`` (one JSON object per line), replacing it."""
+    """Save a report as JSON in the new folder ``path`` (one JSON object per line)."""
     write_json(report, path)
 
 
 def write_text(lines: DataFrame, path: str, col: str = "line", compression: str | None = None) -> None:
-    """Write one text column as newline-terminated lines into folder ``path``, replacing it."""
-    writer = lines.select(col).write.mode("overwrite")
+    """Write one text column as newline-terminated lines into the new folder ``path``."""
+    writer = lines.select(col).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

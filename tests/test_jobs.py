@@ -77,7 +77,7 @@ def test_stream_restarts_with_copies_in_later_batches(spark, sf_small, tmp_path)
     streams.run_hits_by_hour(spark, src, out, ck, max_files_per_trigger=2)
     # Restart on the same checkpoint: nothing new, nothing counted twice.
     streams.run_hits_by_hour(spark, src, out, ck, max_files_per_trigger=2)
-    assert same(spark.read.parquet(out), traffic.hits_by_hour(spark, sf_small))
+    assert same(streams.latest_result(spark, out), traffic.hits_by_hour(spark, sf_small))
     dd_out, dd_ck = str(tmp_path / "dd"), str(tmp_path / "dd_ck")
     streams.run_stream_dedupe(spark, src, dd_out, dd_ck, max_files_per_trigger=1)
     streams.run_stream_dedupe(spark, src, dd_out, dd_ck, max_files_per_trigger=1)
@@ -214,7 +214,7 @@ def test_generated_log_parses_and_export_round_trips(spark, sf_small, tmp_path):
     keep = ~F.col("user_agent").contains('" ')
     assert same(back.where(keep).select(*cols), source.where(keep).select(*cols))
     # Some agents end in a carriage return, so the text is read back split on newlines only.
-    assert scan_log_lines(spark, str(tmp_path / "export" / "text")).count() == exported.count()
+    assert scan_log_lines(spark, str(tmp_path / "export" / "v-*" / "text")).count() == exported.count()
 
 
 def test_classifier_held_out_accuracy(spark, sf_small):
