@@ -84,7 +84,7 @@ class IncrementalIngest:
         self.spark = spark
         self.target = target.rstrip("/")
         self.files = files
-        self.ledger = f"{self.target}/_ledger"
+        self.ledger = f"{self.target}/_recorded_runs"
 
     def _ledger_rows(self) -> list:
         if not self._exists(self.ledger):
