@@ -88,7 +88,7 @@ typed AS (
          THEN coalesce(nullif(ltrim(rb, '0'), ''), '0')::BIGINT END AS bytes_v
   FROM timed
 ),
-judged AS (
+first_failure AS (
   SELECT *,
     CASE
       WHEN ip_raw IS NULL THEN 'ip_empty'
@@ -129,7 +129,7 @@ parsed AS (
       CASE WHEN regexp_matches(rest_open, '"( |$)') THEN regexp_extract(rest_open, '^(.*?)"( |$)', 1) ELSE rest_open END
     END AS agent_full,
     error
-  FROM judged
+  FROM first_failure
 )
 """
 
