@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm.repeats import remove_repeats
+from logkiln.llm.simhash import near_duplicates
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +24,12 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         "spans",
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and the smallest document its near copies lead to."""
+    return near_duplicates(documents(spark, tables_dir), words=4, distance=4).select(
+        F.col("doc").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
