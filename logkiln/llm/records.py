@@ -16,7 +16,7 @@ PACKED = "bucket int, packed binary"
 PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("packed", pa.binary())])
 
 
-def bucket_count(spark: SparkSession, per_partition: int = 4) -> int:
+def bucket_count(spark: SparkSession, per_partition: int = 2) -> int:
     """Buckets to deal records into: a few for each shuffle partition, so that they stay small."""
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
