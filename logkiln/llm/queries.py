@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.llm.bytepairs import decode_ids, encode_texts
 from logkiln.llm.repeats import remove_repeats
 from logkiln.llm.simhash import near_duplicates
 
@@ -13,6 +16,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def ranks_path() -> str:
+    """The rank file of the many-language vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated 100-byte strings takes from each document."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
@@ -33,3 +41,13 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    return decode_ids(encode_texts(documents(spark, tables_dir), ranks_path()), ranks_path()).select(
+        F.col("doc").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
