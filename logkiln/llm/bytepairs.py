@@ -36,13 +36,12 @@ def spread(squeezed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
-def ragged(values: np.ndarray, sizes: np.ndarray, picked: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` with these sizes, in the order picked."""
-    starts = np.cumsum(sizes) - sizes
-    size = sizes[picked]
+def ragged(values: np.ndarray, edges: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` between these edges, in the order picked."""
+    size = edges[picked + 1] - edges[picked]
     ends = np.cumsum(size)
     total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(starts[picked] - (ends - size), size)]
+    return values[np.arange(total) + np.repeat(edges[picked] - (ends - size), size)]
 
 
 def portions(batches):
@@ -63,7 +62,10 @@ def split_texts(batches, pattern: str):
     task = TaskContext.get().partitionId()
     for number, (docs, texts) in enumerate(portions(batches)):
         words, codes, edges = coded_words(texts, pattern)
-        common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+        times = np.bincount(codes, minlength=len(words))
+        often, once = np.flatnonzero(times > 1), np.flatnonzero(times <= 1)
+        # frequent words get small numbers, and alphabetical order compresses the others
+        common = np.concatenate([often[np.argsort(-times[often])], np.array(sorted(once.tolist(), key=words.__getitem__), np.int64)])
         place = np.empty(len(words), np.int64)
         place[common] = np.arange(len(words))
         raw = [words[k].encode() for k in common.tolist()]
@@ -86,14 +88,14 @@ def deal_words(batches, buckets: int):
             order = np.argsort(bucket, kind="stable")
             used, at = np.unique(bucket[order], return_index=True)
             for k, places in zip(used.tolist(), np.split(order, at[1:]), strict=True) if len(order) else ():
-                blob = b"".join([words[x] for x in places.tolist()])
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([portion]), *(pa.array([x], pa.binary()) for x in (squeeze(places), squeeze(lengths[places]), blob))], ["bucket", "portion", "places", "lengths", "words"])
+                blob = zstandard.compress(b"".join([words[x] for x in places.tolist()]), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([portion]), *(pa.array([x], pa.binary()) for x in (squeeze(np.diff(places, prepend=0)), squeeze(lengths[places]), blob))], ["bucket", "portion", "places", "lengths", "words"])
 
 
 def encode_words(table: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
     """Encode each distinct word of one bucket once and send its ids to all portions that have it."""
     encode = encoder(ranks, WHOLE).encode_ordinary
-    asked = [cut(raw, spread(lengths).astype(np.int64)) for raw, lengths in zip(table["words"].to_pylist(), table["lengths"].to_pylist(), strict=True)]
+    asked = [cut(zstandard.decompress(raw), spread(lengths).astype(np.int64)) for raw, lengths in zip(table["words"].to_pylist(), table["lengths"].to_pylist(), strict=True)]
     ids = {word: encode(word.decode()) for word in set().union(*asked)}
     sizes, tokens = [], []
     for words in asked:
@@ -105,15 +107,17 @@ def encode_words(table: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
 
 def join_ids(encoded: pa.Table, texts: pa.Table) -> pa.Table:
     """The token ids of each text of one portion, from the ids of its distinct words."""
-    places = np.concatenate([np.empty(0, np.uint32), *map(spread, encoded["places"].to_pylist())])
-    sizes = np.concatenate([np.empty(0, np.int64), *map(spread, encoded["sizes"].to_pylist())]).astype(np.int64)
-    tokens = np.concatenate([np.empty(0, np.uint32), *map(spread, encoded["tokens"].to_pylist())])
-    where = np.empty(len(places), np.int64)
+    places = np.concatenate([np.empty(0, np.int64), *(np.cumsum(spread(x), dtype=np.int64) for x in encoded["places"].to_pylist())])
+    edges = np.cumsum(np.concatenate([np.zeros(1, np.uint32), *map(spread, encoded["sizes"].to_pylist())]), dtype=np.int64)
+    tokens = np.concatenate([np.empty(0, np.uint32), *map(spread, encoded["tokens"].to_pylist())]).astype(np.int32)
+    where = np.empty(len(places), np.int32)
     where[places] = np.arange(len(places))
-    picked = where[spread(texts["codes"][0].as_py())]
-    ids = ragged(tokens.astype(np.int32), sizes, picked)
-    edges = np.append(0, np.cumsum(sizes[picked]))[np.append(0, np.cumsum(texts["sizes"][0].values.to_numpy()))]
-    return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))})
+    words = where[spread(texts["codes"][0].as_py())]
+    begin = np.append(0, np.cumsum(texts["sizes"][0].values.to_numpy()))
+    ids = [ragged(tokens, edges, words[a:b]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
+    ends = np.cumsum([0, *map(len, ids)])
+    flat = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
+    return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -145,17 +149,13 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids_column: str = "ids") ->
     token = [b""] * (max(ranks.values()) + 1)
     for own, rank in ranks.items():
         token[rank] = own
-    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(token), np.uint8), np.array([*map(len, token)])))
+    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(token), np.uint8), np.cumsum([0, *map(len, token)])))
 
     def decode(batches):
-        raw, sizes = table.value
+        raw, edges = table.value
         for batch in batches:
-            ids = batch[ids_column]
-            flat = ids.flatten().to_numpy()
-            lengths = np.fromiter((x or 0 for x in ids.value_lengths().to_pylist()), np.int64, len(ids))
-            edges = np.append(0, np.cumsum(sizes[flat]))[np.append(0, np.cumsum(lengths))]
-            data = ragged(raw, sizes, flat)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([data[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], [*batch.schema.names, "decoded"])
+            decoded = [ragged(raw, edges, ids.values.to_numpy()).tobytes() if ids.is_valid else b"" for ids in batch[ids_column]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     fields = [f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema]
     return encoded.mapInArrow(decode, ", ".join([*fields, "decoded binary"]))
