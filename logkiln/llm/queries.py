@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm.bytepairs import decode_ids, encode_texts
+from logkiln.llm.counts import count_tokens
+from logkiln.llm.packing import pack_texts
 from logkiln.llm.repeats import remove_repeats
 from logkiln.llm.simhash import near_duplicates
 
@@ -51,3 +53,13 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids, with the edges of their segments."""
+    return pack_texts(documents(spark, tables_dir), ranks_path(), length=2048)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes, words and longest-match tokens of each document."""
+    return count_tokens(documents(spark, tables_dir), ranks_path()).withColumnRenamed("doc", "doc_id")
