@@ -27,7 +27,7 @@ WHOLE = r"[\s\S]+"
 
 def squeeze(numbers: np.ndarray) -> bytes:
     """Numbers by byte planes, compressed; small numbers leave their upper planes empty."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    planes = numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
@@ -66,7 +66,7 @@ def split_texts(batches, pattern: str):
         often, once = np.flatnonzero(times > 1), np.flatnonzero(times <= 1)
         # frequent words get small numbers, and alphabetical order compresses the others
         common = np.concatenate([often[np.argsort(-times[often])], np.array(sorted(once.tolist(), key=words.__getitem__), np.int64)])
-        place = np.empty(len(words), np.int64)
+        place = np.empty(len(words), np.int32)
         place[common] = np.arange(len(words))
         raw = [words[k].encode() for k in common.tolist()]
         row = {"portion": task << 32 | number, "docs": docs.to_pylist(), "sizes": np.diff(edges), "codes": squeeze(place[codes]), "lengths": squeeze(np.fromiter(map(len, raw), np.int64, len(raw))), "words": zstandard.compress(b"".join(raw), 1)}
@@ -114,10 +114,11 @@ def join_ids(encoded: pa.Table, texts: pa.Table) -> pa.Table:
     where[places] = np.arange(len(places))
     words = where[spread(texts["codes"][0].as_py())]
     begin = np.append(0, np.cumsum(texts["sizes"][0].values.to_numpy()))
-    ids = [ragged(tokens, edges, words[a:b]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
-    return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+    ends = np.append(0, np.cumsum(edges[words + 1] - edges[words]))[begin]
+    flat = np.empty(ends[-1], np.int32)
+    for k in range(len(begin) - 1):
+        flat[ends[k] : ends[k + 1]] = ragged(tokens, edges, words[begin[k] : begin[k + 1]])
+    return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
