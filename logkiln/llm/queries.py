@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.bytepairs import decode_ids, encode_texts
 from logkiln.llm.counts import count_tokens
+from logkiln.llm.neighbours import nearest_vectors
 from logkiln.llm.packing import pack_texts
 from logkiln.llm.repeats import remove_repeats
+from logkiln.llm.sentences import remove_repeated_passages
 from logkiln.llm.simhash import near_duplicates
 
 
@@ -63,3 +65,14 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes, words and longest-match tokens of each document."""
     return count_tokens(documents(spark, tables_dir), ranks_path()).withColumnRenamed("doc", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    table = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_vectors(table, table.where("vec_id % 100 = 0"), k=10)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the sentences of passages that occur earlier."""
+    return remove_repeated_passages(documents(spark, tables_dir)).withColumnRenamed("doc", "doc_id")
