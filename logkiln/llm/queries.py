@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.bytepairs import decode_ids, encode_texts
 from logkiln.llm.counts import count_tokens
+from logkiln.llm.decontaminate import find_benchmark_items
 from logkiln.llm.neighbours import nearest_vectors
 from logkiln.llm.packing import pack_texts
+from logkiln.llm.personal import KINDS, find_personal_data, of_kinds, written
 from logkiln.llm.repeats import remove_repeats
 from logkiln.llm.sentences import remove_repeated_passages
 from logkiln.llm.simhash import near_duplicates
@@ -76,3 +78,20 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the sentences of passages that occur earlier."""
     return remove_repeated_passages(documents(spark, tables_dir)).withColumnRenamed("doc", "doc_id")
+
+
+#: Kinds whose matches count whatever stands around them.
+BASE_KINDS = ["email", "ip", "card", "phone"]
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and the places of all spans."""
+    found = find_personal_data(documents(spark, tables_dir).select("doc_id", "text"))
+    counts = [F.size(of_kinds(F.col("spans"), [kind])).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("spans"), BASE_KINDS), 256).alias("base_sha256"), written(F.col("spans"), [kind.name for kind in KINDS]).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with their own values or others."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return find_benchmark_items(documents(spark, tables_dir), benchmark).withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
