@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm.bytepairs import decode_ids, encode_texts
@@ -16,6 +16,7 @@ from logkiln.llm.personal import KINDS, find_personal_data, of_kinds, written
 from logkiln.llm.repeats import remove_repeats
 from logkiln.llm.sentences import remove_repeated_passages
 from logkiln.llm.simhash import near_duplicates
+from logkiln.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +96,23 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with their own values or others."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return find_benchmark_items(documents(spark, tables_dir), benchmark).withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+#: A text with this score or more counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out() -> Column:
+    """The quarter of all documents whose labels are for testing only."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return train_toxicity(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of the held-out ones."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
