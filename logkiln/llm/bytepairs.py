@@ -55,6 +55,7 @@ def portions(batches):
                 begin, size = k, 0
             size += len(text or "")
         yield docs[begin:], texts[begin:]
+        pa.default_memory_pool().release_unused()
 
 
 def split_texts(batches, pattern: str):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import mix, utf8
+from logkiln.llm.records import mix, portions, utf8
 from logkiln.llm.repeats import grams
 
 #: Units of measure, money and time, which change with the numbers before them.
@@ -105,7 +105,7 @@ def template_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
     """The windows of ``texts(id, text)``, or those that the filter ``wanted`` lets through."""
 
     def windows(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = utf8(batch["text"])
             ids = batch["id"].to_pylist()
             template = Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])

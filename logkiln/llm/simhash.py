@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.components import smallest_reachable
-from logkiln.llm.records import PACKED, bucket_count, dealt, mix, unpack, utf8
+from logkiln.llm.records import PACKED, bucket_count, dealt, mix, portions, unpack, utf8
 from logkiln.session import shared_dir
 
 SHINGLES_AT_ONCE = 1 << 18
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, words: int = 4, id_column: str = "doc_id", tex
     """``(doc, fingerprint)`` of every row, the fingerprint as a signed 64-bit number."""
 
     def of(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = utf8(batch["text"])
             made = [fingerprint(data[a:b].tobytes(), words) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(np.array(made, np.uint64).view(np.int64))], ["doc", "fingerprint"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import utf8
+from logkiln.llm.records import portions, utf8
 
 MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\"
 BEGINNINGS = range(4, 10)  # characters of a word that a pattern voter looks at
@@ -90,7 +90,7 @@ def find_voters(labelled: DataFrame, most: int, least_texts: int) -> tuple[list[
     """
 
     def count_patterns(batches):
-        for batch in batches:
+        for batch in portions(batches, most=1 << 22):  # a text has several times as many patterns as words
             data, offsets = utf8(batch["text"])
             toxic = batch["toxic"].to_pylist()
             seen = Counter(), Counter()
@@ -134,7 +134,7 @@ def fit_label_model(texts: DataFrame, voters: dict[bytes, int], start: LabelMode
     n = len(voters)
 
     def vote(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = utf8(batch["text"])
             text, voter = votes([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], voters)
             edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
@@ -204,7 +204,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vot
     found = {pattern: k for k, pattern in enumerate(telling)}
 
     def vote(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = utf8(batch["text"])
             text, voter = votes([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], found)
             edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
@@ -235,10 +235,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few hundred voters
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.scores([(text or "").encode() for text in texts]).astype(np.float64))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        out = [np.empty(0)]
+        for part in portions([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            data, offsets = utf8(part["text"])
+            out.append(shared.value.scores([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]))
+        return pa.array(np.concatenate(out).astype(np.float64))
 
     return docs.withColumn(score_column, score(F.col(f"`{text_column}`").cast("string")))
