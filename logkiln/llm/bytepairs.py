@@ -17,11 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import bucket_count
+from logkiln.llm.records import bucket_count, portions
 from logkiln.llm.words import SPLIT_PATTERN, coded_words, encoder, read_ranks
 from logkiln.session import shared_dir
 
-CHARS_AT_ONCE = 1 << 25
+BYTES_AT_ONCE = 1 << 25
 WHOLE = r"[\s\S]+"
 
 
@@ -44,25 +44,11 @@ def ragged(values: np.ndarray, edges: np.ndarray, picked: np.ndarray) -> np.ndar
     return values[np.arange(total) + np.repeat(edges[picked] - (ends - size), size)]
 
 
-def portions(batches):
-    """Some millions of characters at a time, whole texts each: their ids and the texts."""
-    for batch in batches:
-        docs, texts = batch["doc"], batch["text"].to_pylist()
-        begin = size = 0
-        for k, text in enumerate(texts):
-            if size and size + len(text or "") > CHARS_AT_ONCE:
-                yield docs[begin:k], texts[begin:k]
-                begin, size = k, 0
-            size += len(text or "")
-        yield docs[begin:], texts[begin:]
-        pa.default_memory_pool().release_unused()
-
-
 def split_texts(batches, pattern: str):
     """A row for each portion: its documents, the number of words of each, and all words by their place in the list."""
     task = TaskContext.get().partitionId()
-    for number, (docs, texts) in enumerate(portions(batches)):
-        words, codes, edges = coded_words(texts, pattern)
+    for number, batch in enumerate(portions(batches, most=BYTES_AT_ONCE)):
+        words, codes, edges = coded_words((text.as_py() for text in batch["text"]), pattern)
         times = np.bincount(codes, minlength=len(words))
         often, once = np.flatnonzero(times > 1), np.flatnonzero(times <= 1)
         # frequent words get small numbers, and alphabetical order compresses the others
@@ -70,7 +56,8 @@ def split_texts(batches, pattern: str):
         place = np.empty(len(words), np.int32)
         place[common] = np.arange(len(words))
         raw = [words[k].encode() for k in common.tolist()]
-        row = {"portion": task << 32 | number, "docs": docs.to_pylist(), "sizes": np.diff(edges), "codes": squeeze(place[codes]), "lengths": squeeze(np.fromiter(map(len, raw), np.int64, len(raw))), "words": zstandard.compress(b"".join(raw), 1)}
+        np.take(place, codes, out=codes)
+        row = {"portion": task << 32 | number, "docs": batch["doc"].to_pylist(), "sizes": np.diff(edges), "codes": squeeze(codes), "lengths": squeeze(np.fromiter(map(len, raw), np.int64, len(raw))), "words": zstandard.compress(b"".join(raw), 1)}
         yield pa.RecordBatch.from_arrays([pa.array([row[x]], t) for x, t in (("portion", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary()))], list(row))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import count
 
@@ -20,7 +21,7 @@ def splitter(pattern: str):
     return regex.compile(pattern).findall
 
 
-def coded_words(texts: list[str | None], pattern: str = SPLIT_PATTERN) -> tuple[list[str], np.ndarray, np.ndarray]:
+def coded_words(texts: Iterable[str | None], pattern: str = SPLIT_PATTERN) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words of some texts, the code of each word in order, and the n + 1 places where texts begin."""
     find = splitter(pattern)
     code = defaultdict(count().__next__)

@@ -19,7 +19,7 @@ def ranks_path():
 def test_equals_encoding_whole_texts_and_back(spark, ranks_path, monkeypatch, at_once):
     """Random characters of many scripts, marks and spaces, made up for the test."""
     rng = random.Random(2)
-    monkeypatch.setattr(bytepairs, "CHARS_AT_ONCE", at_once)
+    monkeypatch.setattr(bytepairs, "BYTES_AT_ONCE", at_once)
     pieces = ["it's", " don't", "  ", "\n\n ", "\t", " 12345", "½", "ñandú", "Straße", "漢字", "🎉", "\0", "\x1c", "　", " ", "-->", " <|endoftext|>", "ʼs", "İ"]
     texts = ["".join(rng.choice([*pieces, chr(rng.randrange(32, 0x2FFF))]) for _ in range(rng.randrange(60))) for _ in range(100)]
     texts += [None, "", "a" * 30_000, " " * 5000 + "x", texts[0], texts[0]]
