@@ -28,9 +28,11 @@ def _month_map() -> Column:
 
 
 def raw_log_time(tok3: Column, tok4: Column) -> Column:
-    """Tokens 3 and 4 joined by one space with '[' and ']' trimmed from both ends."""
-    joined = F.concat_ws(" ", tok3, tok4)
-    return F.when(tok3.isNotNull() & tok4.isNotNull(), F.btrim(joined, F.lit("[]")))
+    """Tokens 3 and 4 joined by one space with '[' and ']' trimmed from both ends.
+
+    A line may end after token 3; only without that one there is no time at all.
+    """
+    return F.when(tok3.isNotNull(), F.btrim(F.concat_ws(" ", tok3, tok4), F.lit("[]")))
 
 
 # 1-based position and length of each field in a well-shaped raw time.

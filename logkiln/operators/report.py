@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.logtime import rfc3339, truncate_local
-from ..session import checkpoint_table
+from ..session import checkpointed
 from .hits import check_bucket, check_top, time_range_columns, top_hits, earliest_key, latest_key
 
 HIT_LIST = T.ArrayType(T.StructType([T.StructField("hits", T.LongType()), T.StructField("key", T.StringType())]))
@@ -107,7 +107,7 @@ def _order_cols(desc: bool, keys: list[Column]) -> list[Column]:
 def build_report(narrow: DataFrame, top: int = 10, desc: bool = True) -> DataFrame:
     """The one-row report of :data:`REPORT_SCHEMA` from :func:`report_inputs` rows."""
     check_top(top)
-    agg = checkpoint_table(report_aggregate(narrow), narrow.sparkSession, "report-aggregate")
+    agg = checkpointed(report_aggregate(narrow))
 
     def top_list(name: str, key: Column, sort_keys: list[str]) -> DataFrame:
         rows = _set_rows(agg, name).select(*sort_keys, "hits", key.alias("_key"))

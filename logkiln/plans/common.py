@@ -21,27 +21,9 @@ from ..sources.lines import access_lines, log_files
 LINE_KEY = ["file_id", "line_no"]
 
 
-def scan_is_narrow(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the cluster has cores (False if unknown)."""
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without RDD access cannot tell; keep the plain scan
-        return False
-
-
 def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line table, ready to parse.
-
-    On a large table (many splits) this is the plain scan: jobs parse first and
-    shuffle only the narrow parsed columns they keep. A small table written as a few
-    large row groups would leave most cores idle in the scan, so its raw lines are
-    deduplicated by key first; that shuffle spreads the parse over all cores, and the
-    jobs' own later deduplication on the same key then needs no further exchange.
-    """
-    lines = access_lines(spark, tables_dir)
-    if scan_is_narrow(lines):
-        return lines.repartition(*LINE_KEY)
-    return lines
+    """The line table, ready to parse: jobs parse first and shuffle only the narrow columns they keep."""
+    return access_lines(spark, tables_dir)
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str, unquote: bool = False) -> DataFrame:

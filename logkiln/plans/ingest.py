@@ -40,6 +40,11 @@ REQUEST_TABLE_COLUMNS = ["file_id", "line_no", "host", "log_date", *REQUEST_COLU
 QUARANTINE_COLUMNS = ["file_id", "line_no", "line", "error"]
 
 
+INGEST_SCHEMA = """file_id BIGINT, line_no BIGINT, host STRING, ip STRING, user STRING, ts TIMESTAMP,
+    local_ts TIMESTAMP_NTZ, tz_offset_min INT, method STRING, uri STRING, protocol STRING, status INT,
+    resp_bytes BIGINT, referrer STRING, user_agent STRING, line STRING, error STRING, kind STRING, log_date DATE"""
+
+
 def ingest_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct lines parsed, with ``host``, ``log_date`` and ``kind`` (request or rejected)."""
     parsed = parse_access_log(distinct_lines(lines.select(*LINE_KEY, "value")))
@@ -51,17 +56,26 @@ def ingest_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def write_ingest(rows: DataFrame, target: str) -> None:
-    """Write ingest rows into the new folder ``target``, partitioned by kind and day."""
-    rows.write.mode("errorifexists").partitionBy("kind", "log_date").parquet(target)
+    """Write ingest rows into the new folder ``target``, partitioned by kind and day.
+
+    Rows of one day meet first, and Spark splits large days and joins small ones, so the
+    number of files follows the size of the data and not the number of tasks.
+    """
+    rows.hint("rebalance", F.col("kind"), F.col("log_date")).write.mode("errorifexists").partitionBy("kind", "log_date").parquet(target)
+
+
+def read_ingest(spark: SparkSession, base: str, *paths: str) -> DataFrame:
+    """Ingest rows of some folders below ``base``, with the declared schema even if none holds a row."""
+    return spark.read.schema(INGEST_SCHEMA).option("basePath", base).parquet(*paths)
 
 
 def read_requests(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.option("basePath", target).parquet(target)
+    df = read_ingest(spark, target, target)
     return df.where(F.col("kind") == "request").select(*REQUEST_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.option("basePath", target).parquet(target)
+    df = read_ingest(spark, target, target)
     return df.where(F.col("kind") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
@@ -112,13 +126,7 @@ class IncrementalIngest:
         paths = sorted({r["path"] for r in self._ledger_rows() if r["has_data"] and r["run"] in wanted})
         if not paths:
             return None
-        # Each recorded attempt folder is a table partitioned by kind and day.
-        frames = [self.spark.read.option("basePath", p).parquet(p).withColumn("log_date", F.col("log_date").cast("date"))
-                  for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return read_ingest(self.spark, self.target, *paths)
 
     def done_keys(self, exclude: str | None = None) -> DataFrame | None:
         runs = [r for r in self.committed_runs() if r != exclude]
@@ -195,14 +203,14 @@ def lines_of_run(lines: DataFrame, run_id: str) -> DataFrame:
 
 
 def ingest_incremental(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Ingest the line table day by day of arrival, skipping runs already recorded.
+    """Ingest the lines that no recorded run has taken yet, whenever they arrived.
 
-    Rerunning resumes: recorded runs are skipped, an unrecorded run is redone, and
-    lines delivered again in a later run are not ingested twice.
+    What is done is decided by line key alone, so lines that arrive late for a day, or
+    from an archive, are taken by the next run. A run stopped before it was recorded
+    left nothing behind that counts, and the next run takes its lines too.
     """
     target = target or job_dir(spark, "ingest_incremental", tables_dir)
     lines = access_lines(spark, tables_dir)
     job = IncrementalIngest(spark, target, log_files(spark, tables_dir))
-    for run_id in arrival_runs(lines):
-        job.run(run_id, lines_of_run(lines, run_id))
+    job.run(f"{len(job.committed_runs()) + 1:08d}-{uuid.uuid4().hex[:8]}", lines)
     return job.requests()

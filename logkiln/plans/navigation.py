@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_table
+from ..session import checkpointed
 from .common import requests
 
 SITE = "shop.example.test"
@@ -21,7 +21,7 @@ def transitions(reqs: DataFrame, site: str = SITE) -> DataFrame:
     ``?`` or the end. Paths are cut before ``?`` or ``#`` and compared as written.
     """
     host = re.escape(site)
-    pattern = rf"^https?://(?i:{host})([/?].*)?\z"
+    pattern = rf"(?s)^https?://(?i:{host})([/?].*)?\z"
     rest = F.regexp_extract(F.col("referrer"), pattern, 1)
     from_path = F.regexp_extract(rest, r"^([^?#]*)", 1)
     internal = reqs.where(F.col("referrer").rlike(pattern))
@@ -49,20 +49,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, check_e
     """
     spark = edges.sparkSession
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = checkpoint_table(nodes, spark, "pagerank-nodes")
+    nodes = checkpointed(nodes)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = checkpoint_table(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")),
-        spark, "pagerank-links",
-    )
+    links = checkpointed(
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     n_nodes = nodes.agg(F.count(F.lit(1)).cast("double").alias("_n"))
     ranks = nodes.crossJoin(n_nodes).select("node", (F.lit(1.0) / F.col("_n")).alias("rank"))
-    nodes_info = checkpoint_table(
+    nodes_info = checkpointed(
         nodes.join(has_out, "node", "left").crossJoin(n_nodes)
-        .select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), "_n"),
-        spark, "pagerank-info",
-    )
+        .select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), "_n"))
     previous = ranks
     for i in range(1, max_iter + 1):
         contrib = links.join(ranks, links["src"] == ranks["node"]).groupBy("dst").agg(
@@ -75,18 +71,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, check_e
                              + damping * (F.coalesce("_c", F.lit(0.0)) + F.col("_d") / F.col("_n"))).alias("rank"))
         )
         if i % check_every == 0 or i == max_iter:
-            ranks = checkpoint_table(ranks, spark, "pagerank-ranks")
+            ranks = checkpointed(ranks)
             change = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d")).first()["d"]
             previous = ranks
             if change is None or change < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"ranks still changed by {change:g} after {max_iter} rounds")
 
 
 def page_rank(spark: SparkSession, tables_dir: str, site: str = SITE) -> DataFrame:
     """PageRank of site pages over internal navigation, with the hits arriving at each page."""
-    edges = checkpoint_table(uri_transitions(spark, tables_dir, site), spark, "navigation-edges")
+    edges = checkpointed(uri_transitions(spark, tables_dir, site))
     graph = edges.select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
                          F.col("hits").cast("double").alias("weight"))
     ranks = pagerank(graph)

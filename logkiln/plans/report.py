@@ -10,7 +10,7 @@ from ..functions.logtime import utc_day
 from ..operators import hits as H
 from ..operators.parse import parse_access_log
 from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report, report_inputs
-from ..session import checkpoint_table, current_version, job_dir, new_version
+from ..session import checkpointed, current_version, job_dir, new_version
 from ..sources.lines import access_lines, log_files, scan_log_lines
 from ..sources.sinks import write_json
 from .common import LINE_KEY, source_lines
@@ -81,7 +81,7 @@ def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
     narrow = parsed.select(*LINE_KEY, "error", "ip", "user_agent", "ts", "tz_offset_min").distinct()
     # Counters and the busiest address both read these rows: write them once.
-    narrow = checkpoint_table(narrow, spark, "report-per-file-lines")
+    narrow = checkpointed(narrow)
     valid = F.col("error").isNull()
     counters = narrow.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -112,11 +112,11 @@ def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    """One report per UTC day, written as JSON into a folder partitioned by day.
+    """One report per UTC day with a valid request, written as JSON into a folder partitioned by day.
 
     Each run writes a new version of the folder: this run's days, plus the days of
     the current version that this run does not cover, so a rerun replaces exactly
-    the days it produces and keeps the others.
+    the days it produces and keeps the others. Only this run's days are returned.
     """
     H.check_top(top)
     parsed = parse_access_log(source_lines(spark, tables_dir).select(*LINE_KEY, "value"))
@@ -127,7 +127,7 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
         .withColumn("day", utc_day(F.col("ts")))
     )
     # The counters and both lists read these rows: write them once.
-    reqs = checkpoint_table(reqs, spark, "daily-report-requests")
+    reqs = checkpointed(reqs)
     tr = H.time_range_columns()
     counters = reqs.groupBy("day").agg(
         F.count(F.lit(1)).alias("totalRequests"),
@@ -148,11 +148,13 @@ def daily_reports(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFr
 
     out = counters.join(day_list("ip", "ips"), "day").join(day_list("status", "codes"), "day")
     out = out.select("day", "totalRequests", "uniqueIps", "uniqueUserAgents", "ips", "codes", "timeRange")
+    covered = reqs.select("day").distinct()
     base = job_dir(spark, "daily_reports", tables_dir)
     previous = current_version(spark, base)
     if previous is not None:
         kept = spark.read.schema(DAILY_REPORT_SCHEMA).json(previous).select(*out.columns)
-        out = out.unionByName(kept.join(out.select("day"), "day", "left_anti"))
+        out = out.unionByName(kept.join(covered, "day", "left_anti"))
     path = new_version(base)
     write_json(out, path, partition_by=["day"])
-    return spark.read.schema(DAILY_REPORT_SCHEMA).json(path).select(*out.columns)
+    written = spark.read.schema(DAILY_REPORT_SCHEMA).json(path).select(*out.columns)
+    return written.join(covered, "day", "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rollups as R
 from ..operators.parse import parse_access_log
-from ..session import checkpoint_table, job_dir, new_version
+from ..session import checkpointed, job_dir, new_version
 from ..sources.lines import access_lines, log_files, read_table
 from .common import LINE_KEY, source_lines
 
@@ -47,10 +47,10 @@ def upsert_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_version(job_dir(spark, "rollup_table", tables_dir))
     table = upserted_rollups(spark, tables_dir)
     table.write.mode("errorifexists").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*R.ROLLUP_COLUMNS, "fresh")
+    return spark.read.schema(table.schema).parquet(path).select(*R.ROLLUP_COLUMNS, "fresh")
 
 
 def report_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One report over all history: the upserted rollup table merged into one row."""
-    table = checkpoint_table(upserted_rollups(spark, tables_dir), spark, "upserted-rollups")
+    table = checkpointed(upserted_rollups(spark, tables_dir))
     return R.merge_rollup_rows(table).select(*MERGED_COLUMNS)

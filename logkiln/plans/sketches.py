@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,48 +37,19 @@ def approx_bytes_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def misra_gries(k: int):
-    """A per-partition Misra-Gries summariser of a ``key`` column with at most ``k`` counters.
-
-    Each counter undercounts its key by at most (rows of the partition) / (k + 1),
-    and any key more frequent than that has a counter. Batches are counted with
-    pandas; the counters are pruned after each batch, so memory stays bounded. The
-    summariser is a closure, so Spark ships it to Python workers by value.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"key": counters.index.astype(str), "count": counters.values.astype("int64")})
-
-    return summarise
-
+def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
+    """Keys that hold at least ``share`` of all rows, with their counts.
 
-def heavy_hitters(df: DataFrame, col: str, share: float, k: int = 4096) -> DataFrame:
-    """Keys holding at least ``share`` of rows, with estimated counts, in bounded memory.
-
-    Per-partition Misra-Gries summaries are summed (summaries merge by addition),
-    so a key's estimate undercounts by at most N / (k + 1). Keys are reported when
-    the estimate reaches ``share * N - N / (k + 1)``, which keeps every key at the
-    share and, for k of a few thousand, none far below it.
+    Rows are counted by key before the shuffle, and the aggregation spills, so memory
+    stays bounded however many keys there are.
     """
-    keyed = df.select(F.col(col).cast("string").alias("key"))
-    summaries = keyed.mapInPandas(misra_gries(k), "key string, count bigint")
-    merged = summaries.groupBy("key").agg(F.sum("count").cast("bigint").alias("est"))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("est_hits"))
     total = df.agg(F.count(F.lit(1)).alias("n"))
-    slack = F.col("n") / (k + 1)
-    return merged.crossJoin(total).where(F.col("est") >= F.col("n") * share - slack).select(
-        F.col("key").alias(col), F.col("est").alias("est_hits")
-    )
+    return counts.crossJoin(total).where(F.col("est_hits") >= F.col("n") * share).select(col, "est_hits")
 
 
 def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Addresses making at least ``share`` of valid requests, with estimated request counts."""
+    """Addresses making at least ``share`` of valid requests, with their request counts."""
     return heavy_hitters(requests(spark, tables_dir, ["ip"]), "ip", share)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpointed intermediates go when nothing refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,8 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors share, for checkpoints and job outputs.
 
     It is the session's ``spark.checkpoint.dir`` when the cluster names one. Only
-    when it is unset (a local session, as in tests) does logkiln choose its own,
-    under a fresh temporary folder, and register it as the checkpoint folder.
+    when it is unset in a local session, as in tests, does logkiln choose its own,
+    under a fresh temporary folder, and register it as the checkpoint folder. On a
+    cluster a temporary folder would be a different one on each machine, so there the
+    setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -45,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     chosen = tempfile.mkdtemp(prefix="logkiln-")
     spark.conf.set("spark.checkpoint.dir", chosen)
     sc.setCheckpointDir(chosen)
@@ -59,22 +66,23 @@ def job_dir(spark: SparkSession, job: str, source: str, fresh: bool = False) ->
     collide. ``fresh=True`` adds a unique suffix for one-off runs such as a stream
     drained from scratch.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # a location with a scheme, such as s3a://, does not depend on the working directory
+    place = source if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source) else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     path = f"{shared_dir(spark)}/logkiln/{job}/{digest}"
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
 
 
-def checkpoint_table(df, spark: SparkSession, name: str):
-    """Cut lineage by writing ``df`` as Parquet to the shared folder and reading it back.
+def checkpointed(df):
+    """Compute ``df`` once and keep it in the shared folder, for jobs that read it several times.
 
-    Unlike ``localCheckpoint`` the data survives the loss of an executor. Each call
-    writes a new folder; nothing is overwritten.
+    The data survives the loss of an executor, and Spark removes it once nothing refers
+    to it any more.
     """
-    path = f"{shared_dir(spark)}/logkiln/stage/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -100,15 +108,20 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, base: str, prefix: str = "v-") -> str | None:
-    """The newest complete (committed, with ``_SUCCESS``) version folder under ``base``."""
+def complete_versions(spark: SparkSession, base: str, prefix: str = "v-") -> list[str]:
+    """All complete (committed, with ``_SUCCESS``) version folders under ``base``, oldest first."""
     hpath, fs = hadoop_path(spark, base)
     if not fs.exists(hpath):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     done = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             done.append(name)
-    return f"{base.rstrip('/')}/{max(done)}" if done else None
+    return [f"{base.rstrip('/')}/{name}" for name in sorted(done)]
+
+
+def current_version(spark: SparkSession, base: str, prefix: str = "v-") -> str | None:
+    """The newest complete version folder under ``base``."""
+    return max(complete_versions(spark, base, prefix), default=None)
