@@ -8,8 +8,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan that ran, as adaptive execution left it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def test_top_lists_plan_as_bounded_selection(spark, sf_small):
@@ -27,11 +28,11 @@ def test_counting_jobs_have_no_python_and_no_sort_aggregate(spark, sf_small):
 
 
 def test_report_reads_the_line_table_once(spark, sf_small):
+    from logkiln.operators.parse import parse_access_log
+    from logkiln.operators.report import report_aggregate, report_inputs
     from logkiln.sources.lines import access_lines
 
-    # Building the report runs the one counting pass over the lines and writes its
-    # aggregate; the report frame itself must then read only that aggregate.
-    rep = report.analyze_lines(access_lines(spark, sf_small))
-    plan = executed_plan(rep)
-    assert "access_lines" not in plan
-    assert plan.count("FileScan") >= 1
+    # One counting pass over the lines, whose result is kept; the report reads only that.
+    lines = access_lines(spark, sf_small)
+    assert executed_plan(report_aggregate(report_inputs(parse_access_log(lines), "none"))).count("FileScan") == 1
+    assert "FileScan" not in executed_plan(report.analyze_lines(lines))
