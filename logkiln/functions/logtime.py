@@ -30,9 +30,9 @@ def _month_map() -> Column:
 def raw_log_time(tok3: Column, tok4: Column) -> Column:
     """Tokens 3 and 4 joined by one space with '[' and ']' trimmed from both ends.
 
-    A line may end after token 3; only without that one there is no time at all.
+    A line may end after token 3, and token 4 then counts as empty.
     """
-    return F.when(tok3.isNotNull(), F.btrim(F.concat_ws(" ", tok3, tok4), F.lit("[]")))
+    return F.when(tok3.isNotNull(), F.btrim(F.concat(tok3, F.lit(" "), F.coalesce(tok4, F.lit(""))), F.lit("[]")))
 
 
 # 1-based position and length of each field in a well-shaped raw time.

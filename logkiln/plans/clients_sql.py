@@ -56,3 +56,17 @@ FROM d GROUP BY day, label
 
 
 CRAWLER_SHARE_BY_DAY_SQL = _crawler_share_sql()
+
+CLIENT_LABEL_CONFLICTS_SQL = f"""
+WITH b AS (
+  SELECT ip, source, label, NULL AS reason, labeled_at FROM client_labels
+  UNION ALL SELECT ip, source, label, reason, labeled_at FROM feed_labels
+), c AS (SELECT {canonical_ip_sql('ip')} AS ip, source, label, reason, labeled_at FROM b),
+l AS (
+  SELECT * FROM c WHERE ip IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ip, source
+    ORDER BY labeled_at DESC NULLS LAST, label NULLS LAST, reason NULLS LAST) = 1
+)
+SELECT ip, source, label, reason, labeled_at FROM l WHERE label IS NOT NULL
+QUALIFY min(label) OVER (PARTITION BY ip) <> max(label) OVER (PARTITION BY ip)
+"""

@@ -19,7 +19,7 @@ tok AS (
 fields AS (
   SELECT file_id, line_no, value, t,
          t[1] AS ip_raw, t[3] AS usr,
-         CASE WHEN len(t) >= 5 THEN trim(t[4] || ' ' || t[5], '[]') END AS draw,
+         CASE WHEN len(t) >= 4 THEN trim(t[4] || ' ' || coalesce(t[5], ''), '[]') END AS draw,
          t[6] AS m, t[7] AS u, t[8] AS p, t[9] AS st, t[10] AS rb, t[11] AS ref, t[12] AS ag
   FROM tok
 ),

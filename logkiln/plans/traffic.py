@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import hits as H
 from ..functions.logtime import utc_day, utc_floor
-from .common import distinct_parsed, requests, valid_rows
+from .common import distinct_parsed, requests, valid_rows, with_host
 
 
 def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +176,17 @@ def new_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active.join(first, "day", "left").select(
         "day", "active_ips", F.coalesce("new_ips", F.lit(0)).cast("bigint").alias("new_ips")
     )
+
+
+def uri_error_hotspots(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per host and UTC day, the ``n`` paths with the most server errors, query strings removed."""
+    reqs = requests(spark, tables_dir, ["ts", "uri", "status"])
+    path = F.regexp_extract("uri", r"^([^?#]*)", 1)
+    # one row per file, day and path before the inventory is joined
+    per_file = reqs.groupBy("file_id", utc_day(F.col("ts")).alias("day"), path.alias("path")).agg(
+        F.count(F.when(F.col("status").between(500, 599), 1)).alias("errors"), F.count(F.lit(1)).alias("hits"))
+    per_host = with_host(per_file, spark, tables_dir).groupBy("host", "day", "path").agg(
+        F.sum("errors").alias("errors"), F.sum("hits").alias("hits"))
+    worst = Window.partitionBy("host", "day").orderBy(F.col("errors").desc(), F.col("path").asc())
+    ranked = per_host.where("errors > 0").withColumn("rank", F.row_number().over(worst)).where(F.col("rank") <= n)
+    return ranked.select("host", "day", "rank", "path", "errors", "hits", (F.col("errors") / F.col("hits")).alias("error_share"))

@@ -272,3 +272,15 @@ SELECT c.day, c.n AS totalRequests, c.u AS uniqueIps, c.a AS uniqueUserAgents, i
               "end" := {_rfc3339("c.e + to_minutes(eo.o)", "eo.o")}) AS timeRange
 FROM c JOIN so USING (day) JOIN eo USING (day) JOIN il USING (day) JOIN sl USING (day)
 """
+
+URI_ERROR_HOTSPOTS_SQL = _P + """
+, p AS (
+  SELECT f.host, v.ts::DATE AS day, regexp_extract(v.uri, '^([^?#]*)', 1) AS path,
+    count(*) FILTER (WHERE v.status BETWEEN 500 AND 599) AS errors, count(*) AS hits
+  FROM valid v LEFT JOIN log_files f USING (file_id) GROUP BY 1, 2, 3
+)
+SELECT host, day, row_number() OVER w AS rank, path, errors, hits, errors / hits AS error_share
+FROM p WHERE errors > 0
+WINDOW w AS (PARTITION BY host, day ORDER BY errors DESC, path)
+QUALIFY row_number() OVER w <= 10
+"""

@@ -12,7 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["access_lines", "log_files", "rollups", "traffic_profiles", "client_labels"]
+TABLES = ["access_lines", "log_files", "rollups", "traffic_profiles", "client_labels", "feed_labels"]
 
 
 def data_dir(name: str) -> str:
