@@ -11,7 +11,7 @@ from ..operators import hits as H
 from ..operators.parse import parse_access_log
 from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report, report_inputs
 from ..session import checkpointed, current_version, job_dir, new_version
-from ..sources.lines import access_lines, log_files, scan_log_lines
+from ..sources.lines import log_files, scan_log_lines
 from ..sources.sinks import write_json
 from .common import LINE_KEY, source_lines
 

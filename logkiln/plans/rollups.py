@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import rollups as R
 from ..operators.parse import parse_access_log
 from ..session import checkpointed, job_dir, new_version
-from ..sources.lines import access_lines, log_files, read_table
+from ..sources.lines import log_files, read_table
 from .common import LINE_KEY, source_lines
 
 MERGED_COLUMNS = ["rollups", "file_size", "total_requests", "parse_errors", "time_start", "time_end",

@@ -92,11 +92,6 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = hadoop_path(spark, path)
-    return fs.exists(hpath)
-
-
 def new_version(base: str) -> str:
     """A new version folder under ``base``; names sort in the order they were made.
 
