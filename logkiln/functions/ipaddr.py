@@ -17,105 +17,39 @@ embeds the other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
-_GROUP = r"[0-9A-Fa-f]{1,4}"
-# Eight full groups, or a '::' with at most seven groups around it.
-_IPV6_FULL = rf"^(?:{_GROUP}:){{7}}{_GROUP}\z"
-_IPV6_COMPRESSED = rf"^(?:(?:{_GROUP}:){{0,6}}{_GROUP})?::(?:(?:{_GROUP}:){{0,6}}{_GROUP})?\z"
-
-
-def _groups(part: Column) -> Column:
-    """Hex groups of one side of '::' (empty side gives an empty array)."""
-    return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":"))
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"{_HEX}{{1,4}}"
+# Eight groups, or at most seven around one '::'.
+IPV6_PATTERN = (
+    rf"^(?:(?:{_GROUP}:){{7}}{_GROUP}"
+    rf"|(?!(?::*{_HEX}+(?!{_HEX})){{8}})(?:{_GROUP}(?::{_GROUP})*)?::(?:{_GROUP}(?::{_GROUP})*)?)\z"
+)
 
 
 def _ipv6_canonical(raw: Column) -> Column:
+    """Canonical spelling of a valid IPv6 address, worked out on its text framed by colons."""
     low = F.lower(raw)
-    has_gap = F.instr(low, "::") > 0
-    left = _groups(F.substring_index(low, "::", 1))
-    right = _groups(F.substring_index(low, "::", -1))
-    missing = F.lit(8) - F.size(left) - F.size(right)
-    padded = F.when(
-        has_gap, F.concat(left, F.array_repeat(F.lit("0"), missing), right)
-    ).otherwise(F.split(low, ":"))
-    # Drop leading zeros of each group ('0000' becomes '0'); a regex over the joined
-    # text rather than a lambda, so the expression stays inside whole-stage codegen.
-    framed = F.regexp_replace(
-        F.concat(F.lit(":"), F.array_join(padded, ":"), F.lit(":")), r":0+(?=[0-9a-f])", ":"
-    )
-    # Replace the leftmost of the longest runs of zero groups, longest first.
-    compressed = None
-    for run in range(8, 1, -1):
-        zeros = "(?::0){%d}:" % run
-        replaced = F.regexp_replace(framed, r"^(.*?)" + zeros, "$1::")
-        if compressed is None:
-            compressed = F.when(framed.rlike(zeros), replaced)
-        else:
-            compressed = compressed.when(framed.rlike(zeros), replaced)
-    text = compressed.otherwise(framed)
-    # Remove the framing colons unless they are part of '::'.
-    text = F.regexp_replace(text, r"^:(?!:)", "")
-    text = F.regexp_replace(text, r"(?<!:):\z", "")
-    valid = (raw.rlike(_IPV6_FULL) | raw.rlike(_IPV6_COMPRESSED)) & (
-        ~has_gap | (missing >= 1)
-    )
-    return F.when(valid, text)
+    absent = F.lit(8) - F.regexp_count(low, F.lit("[0-9a-f]+"))
+    # only '::' gives a run of colons here; it stands for the absent groups
+    full = F.regexp_replace(F.concat(F.lit(":"), low, F.lit(":")), F.lit(":{2,4}"),
+                            F.concat(F.lit(":"), F.repeat(F.lit("0:"), absent)))
+    full = F.regexp_replace(full, ":0+(?=[0-9a-f])", ":")
+    # the first run of zero groups that no longer run follows
+    short = F.regexp_replace(full, r"^(.*?)(:0(?::0(?=:))++)(?!.*\2:0:)", "$1:")
+    return F.regexp_replace(short, r"^:(?!:)|(?<!:):\z", "")
 
 
 def canonical_ip(raw: Column) -> Column:
-    """Canonical spelling of an IPv4 or IPv6 address, NULL when ``raw`` is not one.
-
-    A single column expression, for small inputs such as label tables and rollup
-    keys. Per-line work should use :func:`with_canonical_ip`, which splits the IPv6
-    branch into stages that Spark evaluates once each.
-    """
-    return (
-        F.when(raw.rlike(IPV4_PATTERN), raw)
-        .when(F.instr(raw, ":") > 0, _ipv6_canonical(raw))
-    )
-
-
-def _ipv6_groups_text(raw: Column) -> Column:
-    """``:g1:...:g8:`` with groups in lower case and without leading zeros; NULL if not IPv6."""
-    low = F.lower(raw)
-    has_gap = F.instr(low, "::") > 0
-    left = _groups(F.substring_index(low, "::", 1))
-    right = _groups(F.substring_index(low, "::", -1))
-    missing = F.lit(8) - F.size(left) - F.size(right)
-    padded = F.when(has_gap, F.concat(left, F.array_repeat(F.lit("0"), missing), right)).otherwise(F.split(low, ":"))
-    framed = F.regexp_replace(F.concat(F.lit(":"), F.array_join(padded, ":"), F.lit(":")), r":0+(?=[0-9a-f])", ":")
-    valid = (raw.rlike(_IPV6_FULL) | raw.rlike(_IPV6_COMPRESSED)) & (~has_gap | (missing >= 1))
-    return F.when((F.instr(raw, ":") > 0) & valid, framed)
-
+    """Canonical spelling of an IPv4 or IPv6 address, NULL when ``raw`` is not one."""
+    return F.when(raw.rlike(IPV4_PATTERN), raw).when(raw.rlike(IPV6_PATTERN), _ipv6_canonical(raw))
 
-def with_canonical_ip(df, raw: str, out: str):
-    """Add ``out``, the canonical address of column ``raw`` (NULL if invalid), in stages.
 
-    Each stage is its own projection, so its result is a column the next stage reads
-    instead of a repeated subexpression: the normalised groups, then the zero-group
-    flags and the length of the longest zero run, then the compressed text. IPv4 is
-    one regex; only tokens with a colon reach the IPv6 stages.
-    """
-    g, f, r = f"_{out}_g", f"_{out}_f", f"_{out}_r"
-    staged = df.withColumn(g, _ipv6_groups_text(F.col(raw)))
-    flags = F.replace(F.regexp_replace(F.regexp_replace(F.col(g), r":0(?=:)", ":Z"), r":[0-9a-f]+", ":x"),
-                      F.lit(":"), F.lit(""))
-    staged = staged.withColumn(f, flags)
-    run = None
-    for k in range(8, 1, -1):
-        hit = F.instr(F.col(f), "Z" * k) > 0
-        run = F.when(hit, F.lit(k)) if run is None else run.when(hit, F.lit(k))
-    staged = staged.withColumn(r, run.otherwise(F.lit(0)))
-    groups = F.split(F.substring(F.col(g), F.lit(2), F.length(F.col(g)) - 2), ":")
-    n = F.col(r)
-    pos = F.instr(F.col(f), F.repeat(F.lit("Z"), n))
-    before = F.array_join(F.slice(groups, F.lit(1), pos - 1), ":")
-    after = F.array_join(F.slice(groups, pos + n, F.greatest(F.lit(9) - pos - n, F.lit(0))), ":")
-    v6 = F.when(n == 0, F.array_join(groups, ":")).otherwise(F.concat(before, F.lit("::"), after))
-    canon = F.when(F.col(raw).rlike(IPV4_PATTERN), F.col(raw)).when(F.col(g).isNotNull(), v6)
-    return staged.withColumn(out, canon).drop(g, f, r)
+def with_canonical_ip(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``, the canonical address of column ``raw`` (NULL if invalid)."""
+    return df.withColumn(out, canonical_ip(F.col(raw)))

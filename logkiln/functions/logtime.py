@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 CLF_MONTHS = [m.capitalize() for m in MONTHS]
 
-_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
-
-def _month_map() -> Column:
-    return F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+# The shape of a log time with each field in its range; a day may still be too late for its month.
+_TIME_PATTERN = (
+    r"^[0-3][0-9]/(?i:" + "|".join(MONTHS) + r")/(?!0000)[0-9]{4}"
+    r":(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-](?:[01][0-9]|2[0-3])[0-5][0-9]\z"
+)
 
 
 def raw_log_time(tok3: Column, tok4: Column) -> Column:
@@ -35,76 +36,35 @@ def raw_log_time(tok3: Column, tok4: Column) -> Column:
     return F.when(tok3.isNotNull(), F.btrim(F.concat(tok3, F.lit(" "), F.coalesce(tok4, F.lit(""))), F.lit("[]")))
 
 
-# 1-based position and length of each field in a well-shaped raw time.
-_FIELDS = {"day": (1, 2), "month": (4, 3), "year": (8, 4), "hour": (13, 2), "minute": (16, 2),
-           "second": (19, 2), "sign": (22, 1), "off_h": (23, 2), "off_m": (25, 2)}
-
-
-def _part(raw: Column, name: str) -> Column:
-    pos, length = _FIELDS[name]
-    return F.substring(raw, pos, length)
-
-
-def _int_part(raw: Column, name: str) -> Column:
-    return _part(raw, name).try_cast("int")
+def clock_seconds(clock: Column) -> Column:
+    """Unix seconds at which a clock in UTC shows ``yyyy-MM-ddTHH:mm:ss``; NULL for no real time."""
+    return F.unix_seconds(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
+def log_time_fields(raw: Column) -> dict[str, Column]:
+    """``ts``, ``local_ts`` and ``tz_offset_min`` of a raw log time; all NULL if it is invalid."""
+    place = F.instr(F.lit(" ".join(MONTHS)), F.lower(F.substring(raw, 4, 3)))
+    # the names start four characters apart, and so do the numbers
+    month = F.substring(F.lit("  ".join(f"{m:02d}" for m in range(1, 13))), place, F.lit(2))
+    clock = F.when(
+        raw.rlike(_TIME_PATTERN),
+        F.concat(F.substring(raw, 8, 4), F.lit("-"), month, F.lit("-"), F.substring(raw, 1, 2),
+                 F.lit("T"), F.substring(raw, 13, 8)),
     )
-
-
-def _days_from_civil(y: Column, m: Column, d: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date, by integer arithmetic."""
-    yy = y - F.when(m <= 2, 1).otherwise(0)
-    era = F.floor(yy / 400)
-    yoe = yy - era * 400
-    mp = (m + 9) % 12
-    doy = F.floor((153 * mp + 2) / 5) + d - 1
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146097 + doe - 719468
+    # the casts give NULL for a day that its month does not have
+    local_ts = clock.try_cast("timestamp_ntz")
+    hhmm = F.substring(raw, 22, 5).try_cast("int")
+    offset = hhmm - (hhmm / 100).cast("int") * 40
+    return {
+        "ts": F.timestamp_seconds(clock_seconds(clock) - offset * 60),
+        "local_ts": local_ts,
+        "tz_offset_min": F.when(local_ts.isNotNull(), offset),
+    }
 
 
 def parse_log_time(raw: Column) -> Column:
     """A struct ``(ts, local_ts, tz_offset_min)`` for a raw log time; NULL fields if invalid."""
-    shaped = raw.rlike(_TIME_PATTERN)
-    day = _int_part(raw, "day")
-    month = F.try_element_at(_month_map(), F.lower(_part(raw, "month")))
-    year = _int_part(raw, "year")
-    hour = _int_part(raw, "hour")
-    minute = _int_part(raw, "minute")
-    second = _int_part(raw, "second")
-    sign = F.when(_part(raw, "sign") == "-", -1).otherwise(1)
-    off_h = _int_part(raw, "off_h")
-    off_m = _int_part(raw, "off_m")
-    valid = (
-        shaped
-        & month.isNotNull()
-        & (year >= 1)
-        & (day >= 1)
-        & (day <= _days_in_month(year, month))
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-        & (off_h <= 23)
-        & (off_m <= 59)
-    )
-    valid = F.coalesce(valid, F.lit(False))
-    offset = sign * (off_h * 60 + off_m)
-    local_seconds = (
-        _days_from_civil(year, month, day).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
-    )
-    ts = F.timestamp_seconds(local_seconds - offset.cast("bigint") * 60)
-    local_ts = F.make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.struct(
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, local_ts).alias("local_ts"),
-        F.when(valid, offset).cast("int").alias("tz_offset_min"),
-    )
+    return F.struct(*[field.alias(name) for name, field in log_time_fields(raw).items()])
 
 
 def truncate_local(local_ts: Column, by: str) -> Column:

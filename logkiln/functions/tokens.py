@@ -37,9 +37,5 @@ def bounded_unsigned(tok: Column, max_value: int) -> Column:
     Leading zeros are allowed; signs, spaces, tabs and a trailing carriage return are
     not. The check runs before any cast, so no input can raise under ANSI mode.
     """
-    digits = len(str(max_value))
-    trimmed = F.regexp_replace(tok, r"^0+(?=[0-9])", "")
-    as_long = F.when(
-        tok.rlike(r"^[0-9]+\z") & (F.length(trimmed) <= digits), trimmed.cast("bigint")
-    )
-    return F.when(as_long <= F.lit(max_value), as_long)
+    number = F.when(tok.rlike(rf"^0*[0-9]{{1,{len(str(max_value))}}}\z"), tok.try_cast("bigint"))
+    return F.when(number <= F.lit(max_value), number)

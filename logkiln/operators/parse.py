@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ipaddr import with_canonical_ip
-from ..functions.logtime import parse_log_time, raw_log_time, truncate_local
+from ..functions.logtime import log_time_fields, raw_log_time, truncate_local
 from ..functions.tokens import bounded_unsigned, rest_from_token, split_tokens, token
 
 # Error codes, in the order the checks run.
@@ -73,9 +73,10 @@ def _strip_trailing_quote(c: Column) -> Column:
 
 def _full_agent(value: Column) -> Column:
     """Whole quoted agent: from token 11, after its opening quote, up to the first
-    quote that closes a token (followed by a space or the end), else to the end."""
+    quote that closes a token (followed by a space, the end or a last carriage return),
+    else to the end."""
     rest = _strip_leading_quote(rest_from_token(value, 11))
-    closed = r'(?s)^(.*?)"(?: |\z)'
+    closed = r'(?s)^(.*?)"(?: |\r?\z)'
     return F.when(rest.rlike(closed), F.regexp_extract(rest, closed, 1)).otherwise(rest)
 
 
@@ -91,11 +92,13 @@ def _tokens_stage(lines: DataFrame, value: str) -> DataFrame:
 def _checks(tok: Column) -> dict[str, Column]:
     """Typed candidates for every field; NULL where a field is missing or invalid."""
     ip_raw = token(tok, 0)
-    date_raw = raw_log_time(token(tok, 3), token(tok, 4))
+    time = log_time_fields(F.col("_time_raw"))
     return {
         "_ip_raw": ip_raw,
         "_user": token(tok, 2),
-        "_time": parse_log_time(date_raw),
+        "_ts": time["ts"],
+        "_local_ts": time["local_ts"],
+        "_offset": time["tz_offset_min"],
         "_method": token(tok, 5),
         "_uri": token(tok, 6),
         "_protocol": token(tok, 7),
@@ -111,7 +114,7 @@ def _error(c) -> Column:
         (c["_ip_raw"].isNull(), "ip_empty"),
         (c["_ip"].isNull(), "ip_invalid"),
         (c["_user"].isNull(), "user_empty"),
-        (c["_time"]["ts"].isNull(), "date_invalid"),
+        (c["_ts"].isNull(), "date_invalid"),
         (c["_method"].isNull(), "method_empty"),
         (c["_uri"].isNull(), "uri_empty"),
         (c["_protocol"].isNull(), "protocol_empty"),
@@ -136,6 +139,7 @@ def parse_access_log(lines: DataFrame, unquote: bool = False, value: str = "valu
     staged = _tokens_stage(lines, value)
     keep = [c for c in staged.columns if c not in ("line", "_tok")]
     tok = F.col("_tok")
+    staged = staged.withColumn("_time_raw", raw_log_time(token(tok, 3), token(tok, 4)))
     line = F.col("line")
     c = {name: expr.alias(name) for name, expr in _checks(tok).items()}
     checked = with_canonical_ip(staged.select(*keep, "line", *c.values()), "_ip_raw", "_ip")
@@ -155,9 +159,9 @@ def parse_access_log(lines: DataFrame, unquote: bool = False, value: str = "valu
     fields = [
         col["_ip"].alias("ip"),
         col["_user"].alias("user"),
-        col["_time"]["ts"].alias("ts"),
-        col["_time"]["local_ts"].alias("local_ts"),
-        col["_time"]["tz_offset_min"].alias("tz_offset_min"),
+        col["_ts"].alias("ts"),
+        col["_local_ts"].alias("local_ts"),
+        col["_offset"].alias("tz_offset_min"),
         method.alias("method"),
         col["_uri"].alias("uri"),
         protocol.alias("protocol"),
@@ -191,10 +195,7 @@ def normalize_ips(df: DataFrame, col: str = "ip", out: str | None = None) -> Dat
 
 def parse_log_times(df: DataFrame, col: str = "raw") -> DataFrame:
     """Add ``ts``, ``local_ts`` and ``tz_offset_min`` parsed from the raw log-time column."""
-    parsed = parse_log_time(F.col(col))
-    return df.withColumns(
-        {"ts": parsed["ts"], "local_ts": parsed["local_ts"], "tz_offset_min": parsed["tz_offset_min"]}
-    )
+    return df.withColumns(log_time_fields(F.col(col)))
 
 
 def bucket_time(requests: DataFrame, by: str = "none") -> DataFrame:

@@ -126,7 +126,7 @@ parsed AS (
     CASE WHEN error IS NULL THEN
       CASE WHEN ends_with(p, '"') THEN substr(p, 1, length(p) - 1) ELSE p END END AS protocol_bare,
     CASE WHEN error IS NULL THEN
-      CASE WHEN regexp_matches(rest_open, '"( |$)') THEN regexp_extract(rest_open, '^(.*?)"( |$)', 1) ELSE rest_open END
+      CASE WHEN regexp_matches(rest_open, '"( |\r?$)') THEN regexp_extract(rest_open, '^(.*?)"( |\r?$)', 1) ELSE rest_open END
     END AS agent_full,
     error
   FROM first_failure

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from logkiln.plans import report, traffic
+import re
+
+from logkiln.plans import parsing, report, traffic
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -36,3 +38,16 @@ def test_report_reads_the_line_table_once(spark, sf_small):
     lines = access_lines(spark, sf_small)
     assert executed_plan(report_aggregate(report_inputs(parse_access_log(lines), "none"))).count("FileScan") == 1
     assert "FileScan" not in executed_plan(report.analyze_lines(lines))
+
+
+def test_parse_compiles_to_machine_code(spark, sf_small):
+    # the JVM only interprets methods over 8,000 bytes
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (parsing.parse_access_log, parsing.parse_access_log_unquoted, traffic.top_ips):
+            mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+            code = job(spark, sf_small)._jdf.queryExecution().explainString(mode)
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+            assert sizes and max(sizes) < 8000, (job.__name__, sizes)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
