@@ -32,24 +32,39 @@ IPV6_PATTERN = (
 )
 
 
-def _ipv6_canonical(raw: Column) -> Column:
-    """Canonical spelling of a valid IPv6 address, worked out on its text framed by colons."""
+def _ipv6_groups(raw: Column) -> Column:
+    """``:g1:...:g8:`` of a valid IPv6 address, in lower case and without leading zeros."""
     low = F.lower(raw)
     absent = F.lit(8) - F.regexp_count(low, F.lit("[0-9a-f]+"))
     # only '::' gives a run of colons here; it stands for the absent groups
     full = F.regexp_replace(F.concat(F.lit(":"), low, F.lit(":")), F.lit(":{2,4}"),
                             F.concat(F.lit(":"), F.repeat(F.lit("0:"), absent)))
-    full = F.regexp_replace(full, ":0+(?=[0-9a-f])", ":")
+    return F.regexp_replace(full, ":0+(?=[0-9a-f])", ":")
+
+
+def _ipv6_compressed(groups: Column) -> Column:
+    """The canonical spelling of eight framed groups."""
     # the first run of zero groups that no longer run follows
-    short = F.regexp_replace(full, r"^(.*?)(:0(?::0(?=:))++)(?!.*\2:0:)", "$1:")
+    short = F.regexp_replace(groups, r"^(.*?)(:0(?::0(?=:))++)(?!.*\2:0:)", "$1:")
     return F.regexp_replace(short, r"^:(?!:)|(?<!:):\z", "")
 
 
 def canonical_ip(raw: Column) -> Column:
     """Canonical spelling of an IPv4 or IPv6 address, NULL when ``raw`` is not one."""
-    return F.when(raw.rlike(IPV4_PATTERN), raw).when(raw.rlike(IPV6_PATTERN), _ipv6_canonical(raw))
+    return F.when(raw.rlike(IPV4_PATTERN), raw).when(raw.rlike(IPV6_PATTERN), _ipv6_compressed(_ipv6_groups(raw)))
 
 
 def with_canonical_ip(df: DataFrame, raw: str, out: str) -> DataFrame:
     """Add ``out``, the canonical address of column ``raw`` (NULL if invalid)."""
     return df.withColumn(out, canonical_ip(F.col(raw)))
+
+
+def network(ip: Column) -> Column:
+    """A canonical address without what tells apart the clients of a network.
+
+    The last part of an IPv4 address and all but the first 48 bits of an IPv6 address
+    become zero.
+    """
+    first = F.regexp_extract(_ipv6_groups(ip), r"^((?::[0-9a-f]+){3}):", 1)
+    v6 = _ipv6_compressed(F.concat(first, F.lit(":0:0:0:0:0:")))
+    return F.when(F.contains(ip, F.lit(":")), v6).otherwise(F.regexp_replace(ip, r"[0-9]+\z", "0"))

@@ -39,3 +39,8 @@ def bounded_unsigned(tok: Column, max_value: int) -> Column:
     """
     number = F.when(tok.rlike(rf"^0*[0-9]{{1,{len(str(max_value))}}}\z"), tok.try_cast("bigint"))
     return F.when(number <= F.lit(max_value), number)
+
+
+def url_path(url: Column | str) -> Column:
+    """A URL or URI up to its first ``?`` or ``#``, otherwise as written."""
+    return F.regexp_extract(url, r"^([^?#]*)", 1)

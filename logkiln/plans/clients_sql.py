@@ -70,3 +70,20 @@ l AS (
 SELECT ip, source, label, reason, labeled_at FROM l WHERE label IS NOT NULL
 QUALIFY min(label) OVER (PARTITION BY ip) <> max(label) OVER (PARTITION BY ip)
 """
+
+BROKEN_LINKS_SQL = _P + """
+, l AS (
+  SELECT regexp_extract(referrer_bare, '^([^?#]*)', 1) AS page, regexp_extract(uri, '^([^?#]*)', 1) AS path, status, ts FROM valid
+)
+SELECT page, path, count(*) AS hits, min(ts), max(ts),
+  (SELECT max(ts) FROM l AS o WHERE o.path = l.path AND o.status BETWEEN 200 AND 399) AS last_ok
+FROM l WHERE status IN (404, 410) AND page NOT IN ('', '-') GROUP BY page, path
+"""
+
+CLIENT_RETENTION_BY_WEEK_SQL = _P + """
+, w AS (SELECT DISTINCT ip, date_trunc('week', ts)::DATE AS week FROM valid),
+c AS (SELECT ip, min(week) AS cohort_week FROM w GROUP BY ip),
+n AS (SELECT cohort_week, count(*) AS cohort_ips FROM c GROUP BY 1)
+SELECT cohort_week, week, cohort_ips, count(*) AS active_ips, count(*) / cohort_ips AS share
+FROM w JOIN c USING (ip) JOIN n USING (cohort_week) GROUP BY 1, 2, 3
+"""

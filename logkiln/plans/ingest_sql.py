@@ -12,12 +12,31 @@ DISTINCT_LINES_SQL = """
 SELECT DISTINCT file_id, line_no, value, ingest_ts FROM access_lines
 """
 
-EXPORT_LOG_LINES_SQL = _P + """
-SELECT file_id, line_no,
+# The line of a request whose columns are spelled as the unquoted parse gives them.
+_LINE = """
   ip || ' - ' || "user" || ' [' || strftime(local_ts, '%d/%b/%Y:%H:%M:%S') || ' '
   || CASE WHEN tz_offset_min < 0 THEN '-' ELSE '+' END
   || lpad((abs(tz_offset_min) // 60)::VARCHAR, 2, '0') || lpad((abs(tz_offset_min) % 60)::VARCHAR, 2, '0')
   || '] "' || method_bare || ' ' || uri || ' ' || protocol_bare || '" ' || status::VARCHAR || ' '
-  || resp_bytes::VARCHAR || ' "' || referrer_bare || '" "' || agent_full || '"' AS line
-FROM valid
+  || resp_bytes::VARCHAR || ' "' || referrer_bare || '" "' || agent_full || '"'
+"""
+
+EXPORT_LOG_LINES_SQL = _P + f"SELECT file_id, line_no, {_LINE} AS line FROM valid"
+
+ANONYMIZE_ACCESS_LOGS_SQL = _P + f"""
+, g AS (
+  SELECT *, string_split(split_part(ip, '::', 1), ':') AS l, string_split(split_part(ip, '::', 2), ':') AS r FROM valid
+), h AS (
+  SELECT *, (CASE WHEN ip NOT LIKE '%::%' THEN l ELSE list_concat(list_filter(l, lambda x: x <> ''),
+    list_transform(range(8 - len(list_filter(l, lambda x: x <> '')) - len(list_filter(r, lambda x: x <> ''))), lambda x: '0'),
+    list_filter(r, lambda x: x <> '')) END)[1:3] AS first FROM g
+), m AS (
+  SELECT * REPLACE (
+    CASE WHEN ip NOT LIKE '%:%' THEN regexp_replace(ip, '[0-9]+$', '0')
+      ELSE regexp_replace(array_to_string(first, ':'), '(^|:)0(:0)*$', '') || '::' END AS ip,
+    '-' AS "user", coalesce(nullif(regexp_extract(uri, '^([^?#]*)', 1), ''), '/') AS uri,
+    regexp_extract(referrer_bare, '^([^?#]*)', 1) AS referrer_bare)
+  FROM h
+)
+SELECT file_id, line_no, {_LINE} AS line FROM m
 """

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ipaddr import network
+from ..functions.tokens import url_path
 from ..session import job_dir, new_version
 from ..sources.lines import access_lines
 from ..sources.sinks import write_text
-from ..sources.size import lines_size
 from .common import LINE_KEY, requests
 from .synth import format_log_line
 
@@ -27,21 +28,35 @@ def export_lines(reqs: DataFrame) -> DataFrame:
     return reqs.select(*LINE_KEY, format_log_line().alias("line"))
 
 
-def export_log_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Valid requests of the unquoted parse rendered as log lines and written as text.
+EXPORTED = ["ip", "user", "local_ts", "tz_offset_min", "method", "uri", "protocol", "status", "resp_bytes", "referrer", "user_agent"]
+
 
-    Each run writes a new version folder under ``path`` (or the job folder) holding
-    ``text`` (the log) and ``keyed`` (the lines with their keys, which is returned).
+def _write_lines(reqs: DataFrame, place: str) -> DataFrame:
+    """Write requests as log text in a new version folder under ``place``; returns the lines with their keys.
+
+    The folder holds ``text`` (the log) and ``keyed`` (the lines with their keys).
     """
-    cols = ["ip", "user", "local_ts", "tz_offset_min", "method", "uri", "protocol", "status", "resp_bytes",
-            "referrer", "user_agent"]
-    out = export_lines(requests(spark, tables_dir, cols, unquote=True))
-    target = new_version(path or job_dir(spark, "export_log_lines", tables_dir))
-    # The text files carry the lines; the keyed copy beside them serves the returned table.
-    out.write.mode("errorifexists").parquet(f"{target}/keyed")
-    keyed = spark.read.parquet(f"{target}/keyed")
+    target = new_version(place)
+    export_lines(reqs).write.mode("errorifexists").parquet(f"{target}/keyed")
+    keyed = reqs.sparkSession.read.parquet(f"{target}/keyed")
     write_text(keyed, f"{target}/text")
     return keyed
 
 
-__all__ = ["input_size", "export_log_lines", "export_lines", "lines_size"]
+def export_log_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Valid requests of the unquoted parse as log lines, written as text under ``path`` or the job folder."""
+    reqs = requests(spark, tables_dir, EXPORTED, unquote=True)
+    return _write_lines(reqs, path or job_dir(spark, "export_log_lines", tables_dir))
+
+
+def anonymize_access_logs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Like :func:`export_log_lines`, for logs that leave the house.
+
+    Addresses are cut to their network, user names and query strings go, and so do
+    rejected lines, which may hold personal data anywhere.
+    """
+    reqs = requests(spark, tables_dir, EXPORTED, unquote=True)
+    uri = url_path("uri")
+    masked = reqs.withColumns({"ip": network(F.col("ip")), "user": F.lit("-"), "referrer": url_path("referrer"),
+                               "uri": F.when(uri == "", "/").otherwise(uri)})
+    return _write_lines(masked, path or job_dir(spark, "anonymize_access_logs", tables_dir))

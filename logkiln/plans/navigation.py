@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.tokens import url_path
 from ..session import checkpointed
 from .common import requests
 
@@ -23,11 +24,11 @@ def transitions(reqs: DataFrame, site: str = SITE) -> DataFrame:
     host = re.escape(site)
     pattern = rf"(?s)^https?://(?i:{host})([/?].*)?\z"
     rest = F.regexp_extract(F.col("referrer"), pattern, 1)
-    from_path = F.regexp_extract(rest, r"^([^?#]*)", 1)
+    from_path = url_path(rest)
     internal = reqs.where(F.col("referrer").rlike(pattern))
     pairs = internal.select(
         F.when(from_path == "", F.lit("/")).otherwise(from_path).alias("from_path"),
-        F.regexp_extract(F.col("uri"), r"^([^?#]*)", 1).alias("to_path"),
+        url_path("uri").alias("to_path"),
     )
     return pairs.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("hits"))
 
@@ -90,3 +91,19 @@ def page_rank(spark: SparkSession, tables_dir: str, site: str = SITE) -> DataFra
     return ranks.join(in_hits, "node", "left").select(
         F.col("node").alias("path"), "rank", F.coalesce("in_hits", F.lit(0)).cast("bigint").alias("in_hits")
     )
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that link to a missing path: how often it was missed, when, and when it last worked.
+
+    Paths and pages are cut before ``?`` or ``#``. A request without a referrer names no
+    link but does show whether a path works.
+    """
+    reqs = requests(spark, tables_dir, ["referrer", "uri", "status", "ts"], unquote=True)
+    missing = F.when(F.col("status").isin(404, 410), F.col("ts"))
+    links = checkpointed(reqs.groupBy(url_path("referrer").alias("page"), url_path("uri").alias("path")).agg(
+        F.count(missing).alias("hits"), F.min(missing).alias("first_seen"), F.max(missing).alias("last_seen"),
+        F.max(F.when(F.col("status").between(200, 399), F.col("ts"))).alias("ok")))
+    broken = links.where((F.col("hits") > 0) & ~F.col("page").isin("", "-")).drop("ok")
+    return broken.join(links.groupBy("path").agg(F.max("ok").alias("last_ok")), "path").select(
+        "page", "path", "hits", "first_seen", "last_seen", "last_ok")

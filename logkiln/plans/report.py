@@ -59,21 +59,40 @@ def analyze_lines(lines: DataFrame, top: int = 10, desc: bool = True, dates_by:
     return build_report(narrow.distinct().drop(*LINE_KEY), top, desc)
 
 
-def _write_and_read(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    write_json(report, path)
-    return spark.read.schema(REPORT_SCHEMA).json(path)
+def save_report(report: DataFrame, place: str) -> None:
+    """Save a one-row report as JSON under ``place``, where it takes the place of any earlier one.
+
+    Null fields are written too. Earlier reports stay on disk as older versions.
+    """
+    write_json(report, new_version(place))
+
+
+def saved_report(spark: SparkSession, place: str) -> DataFrame:
+    """The report that was last saved under ``place``."""
+    current = current_version(spark, place)
+    if current is None:
+        raise FileNotFoundError(f"no report is saved under {place}")
+    return spark.read.schema(REPORT_SCHEMA).json(current)
+
+
+def write_report_json(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Save the report of :func:`analyze_report` over the one saved before and read it back."""
+    place = place or job_dir(spark, "report", tables_dir)
+    save_report(analyze_lines(source_lines(spark, tables_dir)), place)
+    return saved_report(spark, place)
 
 
 def analyze_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10, descending, exact seconds; writes the JSON report as a new current version and returns it."""
-    report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=True, dates_by="none")
-    return _write_and_read(spark, report, new_version(job_dir(spark, "analyze_report", tables_dir)))
+    return write_report_json(spark, tables_dir, job_dir(spark, "analyze_report", tables_dir))
 
 
 def analyze_report_hourly_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 quietest addresses, codes and local hours; writes the JSON report as a new version."""
     report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=False, dates_by="hour")
-    return _write_and_read(spark, report, new_version(job_dir(spark, "analyze_report_hourly_asc", tables_dir)))
+    place = job_dir(spark, "analyze_report_hourly_asc", tables_dir)
+    save_report(report, place)
+    return saved_report(spark, place)
 
 
 def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import rollups as R
 from ..operators.parse import parse_access_log
@@ -53,3 +54,23 @@ def report_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One report over all history: the upserted rollup table merged into one row."""
     table = checkpointed(upserted_rollups(spark, tables_dir))
     return R.merge_rollup_rows(table).select(*MERGED_COLUMNS)
+
+
+def rollup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of a host, first to last, that do not have exactly one stored report with complete lists.
+
+    A report is unsound if the hits of its addresses, codes or hours do not add up to its
+    total of requests.
+    """
+    unsound = F.lit(False)
+    for column in ("ips", "codes", "dates"):
+        hits = F.transform(F.coalesce(F.col(f"{column}.hits"), F.array()), lambda h: F.coalesce(h, F.lit(0).cast("bigint")))
+        unsound |= F.aggregate(hits, F.lit(0).cast("bigint"), lambda total, h: total + h) != F.col("total_requests")
+    stored = stored_rollups(spark, tables_dir).select("rollup_id", "host", "day", unsound.alias("unsound")).distinct()
+    per_day = stored.groupBy("host", "day").agg(
+        F.count_distinct("rollup_id").alias("reports"), F.count(F.when(F.col("unsound"), 1)).alias("unsound"))
+    days = per_day.groupBy("host").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    zero = F.lit(0).cast("bigint")
+    every = days.join(per_day, ["host", "day"], "left").select(
+        "host", "day", F.coalesce("reports", zero).alias("reports"), F.coalesce("unsound", zero).alias("unsound"))
+    return every.where("reports <> 1 or unsound <> 0")

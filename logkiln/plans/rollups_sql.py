@@ -125,3 +125,17 @@ u AS (
 UPSERT_DAILY_ROLLUPS_SQL = _upsert_ctes() + "SELECT * FROM u"
 
 REPORT_ALL_TIME_SQL = _upsert_ctes() + merge_rows_sql("u")
+
+ROLLUP_AUDIT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (rollup_id) host, day,
+    coalesce(list_sum(list_transform(ips, lambda x: x.hits)), 0) <> total_requests
+    OR coalesce(list_sum(list_transform(codes, lambda x: x.hits)), 0) <> total_requests
+    OR coalesce(list_sum(list_transform(dates, lambda x: x.hits)), 0) <> total_requests AS unsound
+  FROM rollups
+), d AS (
+  SELECT host, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM r GROUP BY host
+)
+SELECT d.host, d.day, count(r.host) AS reports, count(*) FILTER (WHERE r.unsound) AS unsound
+FROM d LEFT JOIN r ON r.host = d.host AND r.day = d.day GROUP BY 1, 2 HAVING reports <> 1 OR unsound <> 0
+"""

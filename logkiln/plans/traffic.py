@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import hits as H
 from ..functions.logtime import utc_day, utc_floor
-from .common import distinct_parsed, requests, valid_rows, with_host
+from ..functions.tokens import split_tokens, url_path
+from .common import LINE_KEY, distinct_parsed, parsed_lines, requests, valid_rows, with_host
 
 
 def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,12 +182,30 @@ def new_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uri_error_hotspots(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per host and UTC day, the ``n`` paths with the most server errors, query strings removed."""
     reqs = requests(spark, tables_dir, ["ts", "uri", "status"])
-    path = F.regexp_extract("uri", r"^([^?#]*)", 1)
     # one row per file, day and path before the inventory is joined
-    per_file = reqs.groupBy("file_id", utc_day(F.col("ts")).alias("day"), path.alias("path")).agg(
+    per_file = reqs.groupBy("file_id", utc_day(F.col("ts")).alias("day"), url_path("uri").alias("path")).agg(
         F.count(F.when(F.col("status").between(500, 599), 1)).alias("errors"), F.count(F.lit(1)).alias("hits"))
     per_host = with_host(per_file, spark, tables_dir).groupBy("host", "day", "path").agg(
         F.sum("errors").alias("errors"), F.sum("hits").alias("hits"))
     worst = Window.partitionBy("host", "day").orderBy(F.col("errors").desc(), F.col("path").asc())
     ranked = per_host.where("errors > 0").withColumn("rank", F.row_number().over(worst)).where(F.col("rank") <= n)
     return ranked.select("host", "day", "rank", "path", "errors", "hits", (F.col("errors") / F.col("hits")).alias("error_share"))
+
+
+def response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per path: timed requests and the median, 90th and 99th percentile of their seconds.
+
+    Some hosts end a line with ``rt=`` and the seconds that the response took, after the
+    agent. Each quantile is a logged time: the smallest that enough requests do not exceed.
+    """
+    tokens = split_tokens(F.regexp_replace("line", r"\r\z", ""))
+    last = F.when(F.size(tokens) > 12, F.element_at(tokens, -1))
+    seconds = F.regexp_extract(last, r"^rt=([0-9]+(?:\.[0-9]+)?)\z", 1).try_cast("double")
+    marked = parsed_lines(spark, tables_dir).where(F.col("error").isNull() & F.contains("line", F.lit("rt=")))
+    timed = marked.select(*LINE_KEY, url_path("uri").alias("path"), seconds.alias("s")).where("s is not null").distinct()
+    # counts of equal times first, so that a busy path is a list of its times and not of its requests
+    per_time = timed.groupBy("path", "s").agg(F.count(F.lit(1)).alias("n"))
+    path = Window.partitionBy("path")
+    ranked = per_time.select("path", "s", F.sum("n").over(path.orderBy("s")).alias("up_to"), F.sum("n").over(path).alias("requests"))
+    return ranked.groupBy("path", "requests").agg(
+        *[F.min(F.when(F.col("up_to") * 100 >= F.col("requests") * q, F.col("s"))).alias(f"p{q}") for q in (50, 90, 99)])

@@ -284,3 +284,15 @@ FROM p WHERE errors > 0
 WINDOW w AS (PARTITION BY host, day ORDER BY errors DESC, path)
 QUALIFY row_number() OVER w <= 10
 """
+
+RESPONSE_TIME_QUANTILES_SQL = _P + r"""
+, t AS (
+  SELECT regexp_extract(uri, '^([^?#]*)', 1) AS path, list_filter(string_split(regexp_replace(line, '\r$', ''), ' '), lambda x: x <> '') AS tok
+  FROM valid
+), s AS (
+  SELECT path, substr(tok[-1], 4)::DOUBLE AS s FROM t WHERE len(tok) > 12 AND regexp_full_match(tok[-1], 'rt=[0-9]+(\.[0-9]+)?')
+), r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY s) AS i, count(*) OVER (PARTITION BY path) AS n FROM s)
+SELECT path, max(n) AS requests, min(s) FILTER (WHERE i * 100 >= n * 50), min(s) FILTER (WHERE i * 100 >= n * 90),
+  min(s) FILTER (WHERE i * 100 >= n * 99)
+FROM r GROUP BY path
+"""

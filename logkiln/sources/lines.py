@@ -116,8 +116,3 @@ def scan_log_lines(spark: SparkSession, paths) -> DataFrame:
     if isinstance(paths, str):
         paths = [paths]
     return spark.read.option("lineSep", "\n").text(list(paths))
-
-
-def scan_log_lines_with_source(spark: SparkSession, paths) -> DataFrame:
-    """Like :func:`scan_log_lines`, adding ``source`` (the file's path) to each line."""
-    return scan_log_lines(spark, paths).withColumn("source", F.col("_metadata.file_path"))

@@ -20,11 +20,6 @@ def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
     writer.json(path)
 
 
-def write_report_json(report: DataFrame, path: str) -> None:
-    """Save a report as JSON in the new folder ``path`` (one JSON object per line)."""
-    write_json(report, path)
-
-
 def write_text(lines: DataFrame, path: str, col: str = "line", compression: str | None = None) -> None:
     """Write one text column as newline-terminated lines into the new folder ``path``."""
     writer = lines.select(col).write.mode("errorifexists")

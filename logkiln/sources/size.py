@@ -25,11 +25,3 @@ def input_size(spark: SparkSession, paths) -> DataFrame:
         paths = [paths]
     files = spark.read.format("binaryFile").load(list(paths)).select("length")
     return _with_mib(files.agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes")))
-
-
-def lines_size(lines: DataFrame, value: str = "value") -> DataFrame:
-    """One row ``(bytes, mib)``: UTF-8 bytes of every line plus one newline each."""
-    total = lines.agg(
-        F.coalesce(F.sum(F.octet_length(value) + 1), F.lit(0)).cast("bigint").alias("bytes")
-    )
-    return _with_mib(total)

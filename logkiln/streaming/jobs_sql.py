@@ -26,3 +26,11 @@ STREAM_ERROR_ALERTS_SQL = _P + """
 )
 SELECT minute, hits, s5xx, s5xx::DOUBLE / hits AS share FROM m WHERE s5xx > 0.05 * hits AND hits >= 20
 """
+
+STREAM_FAILURE_BURSTS_SQL = _P + """
+, b AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN INTERVAL 599 SECOND PRECEDING AND CURRENT ROW) AS burst
+  FROM valid WHERE status BETWEEN 400 AND 499
+)
+SELECT ip, count(*), max(burst), min(ts) FILTER (WHERE burst >= 5) FROM b GROUP BY ip
+"""

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from logkiln.operators.parse import parse_access_log
-from logkiln.functions.ipaddr import canonical_ip
+from logkiln.functions.ipaddr import canonical_ip, network
 from logkiln.functions.logtime import parse_log_time
 
 GOOD = ('192.168.1.100 - - [25/Dec/2023:10:30:45 +0000] "GET /api/users HTTP/1.1" 200 1234 '
@@ -162,6 +162,14 @@ def test_ipv6_matches_python_ipaddress(spark):
     assert not wrong, wrong[:5]
 
 
+def test_network_of_an_address(spark):
+    cases = [("10.1.2.34", "10.1.2.0"), ("2001:db8:7:1::9", "2001:db8:7::"), ("2001:db8::1", "2001:db8::"), ("::1", "::"),
+             ("::3:4:5:6:7:8", "0:0:3::"), ("1::4:5:6:7:8", "1::")]
+    df = spark.createDataFrame(cases, "ip STRING, want STRING")
+    for row in df.withColumn("got", network(F.col("ip"))).collect():
+        assert row.got == str(ipaddress.ip_address(row.want)), row
+
+
 def test_parse_log_time_rules(spark):
     df = spark.createDataFrame(
         [("25/Dec/2023:10:30:45 +0000",), ("25/dec/2023:10:30:45 +0000",), ("invalid-date",), (None,),

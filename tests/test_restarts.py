@@ -96,6 +96,27 @@ def test_replayed_batches_change_nothing(spark, tables, tmp_path):
         replay_last_batch(f"{tmp_path}/ck2")
 
 
+def test_bursts_over_several_batches_are_reported_once(spark, tables, tmp_path):
+    # eight failures of one address, four in each of two batches, at seconds 0, 0, 10, 10, 20, 30, 40 and 50
+    lines = spark.read.parquet(f"{tables([line(250 * k, status=404) for k in range(8)])}/access_lines.parquet")
+    for k in (1, 2):
+        lines.where(F.col("file_id") == k).coalesce(1).write.parquet(f"{tmp_path}/landing/p{k}")
+    for attempt in range(2):
+        streams.run_failure_bursts(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/ck", max_files_per_trigger=1)
+        found = streams.latest_result(spark, f"{tmp_path}/out/current").collect()
+        assert [(r.failures, r.peak_failures, r.flagged_at.second) for r in found] == [(8, 8, 20)]
+        assert streams.burst_alerts(spark, f"{tmp_path}/out").count() == 1
+        replay_last_batch(f"{tmp_path}/ck")
+
+
+def test_a_saved_report_replaces_the_one_before(spark, tables, tmp_path):
+    place = str(tmp_path / "report")
+    for values in ([line(i) for i in range(3)], [line(9).replace("agent", "caf\u00e9")], ["x"]):
+        saved = report.write_report_json(spark, tables(values), place)
+        found = report.saved_report(spark, place).collect()
+        assert found == saved.collect() and found[0].totalRequests == (0 if values == ["x"] else len(values))
+
+
 def test_clusters_need_a_shared_folder():
     class Context:
         master = "spark://host:7077"
