@@ -2,7 +2,8 @@
 
 Rows come from ``spark.range(n)``; every field of row ``id`` is drawn from its own
 64-bit hash of ``(seed, id, field)``, so the result depends only on the seed and
-the parameters, never on partitioning, and generation needs no shuffle.
+the parameters, never on partitioning. A draw finds its choice in a join with the
+profile, which Spark broadcasts while it is small.
 
 A profile is a set of rows ``(profile, field, choice, weight)`` (the
 ``traffic_profiles`` table). Within a field a choice is drawn with probability
@@ -14,20 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.logtime import clf_time, instant_to_local
 from ..session import job_dir, new_version
-from ..sources.lines import read_table
+from ..sources.lines import read_table, scan_log_lines
 from ..sources.sinks import write_text
 
 FIELDS = ["ip", "method", "uri", "protocol", "status", "bytes", "referrer", "user_agent"]
 
-# A profile is configuration; it is collected to build the draw expressions, and
-# refused beyond this many choices.
-MAX_PROFILE_CHOICES = 10000
-
 DEFAULT_END = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 DAY_SECONDS = 86400
 
@@ -38,54 +35,55 @@ def _draw(seed: int, field: str, modulus: Column | int) -> Column:
     return F.pmod(h, modulus if isinstance(modulus, Column) else F.lit(modulus))
 
 
-def load_profile(profiles: DataFrame, profile: str) -> dict[str, list[tuple[str, int]]]:
-    """The positive-weight choices of ``profile`` per field, in a fixed order."""
-    rows = profiles.where((F.col("profile") == profile) & (F.col("weight") > 0)).select("field", "choice", "weight")
-    n = rows.count()
-    if n > MAX_PROFILE_CHOICES:
-        raise ValueError(f"profile {profile!r} has {n} choices; at most {MAX_PROFILE_CHOICES} are supported")
-    out: dict[str, list[tuple[str, int]]] = {}
-    for r in sorted(rows.collect(), key=lambda r: (r["field"], r["choice"])):
-        out.setdefault(r["field"], []).append((r["choice"], int(r["weight"])))
-    missing = [f for f in FIELDS if f not in out]
-    if missing:
-        raise ValueError(f"profile {profile!r} has no positive weight for {missing}")
-    return out
+def _slot(draw: Column, slots: Column | int, total: Column | int) -> Column:
+    """Which of ``slots`` equal parts of ``[0, total)`` a draw falls into."""
+    return F.floor(draw * slots / total)
 
 
-def _weighted(seed: int, field: str, choices: list[tuple[str, int]]) -> Column:
-    total = sum(w for _, w in choices)
-    r = _draw(seed, field, total)
-    expr = None
-    upper = 0
-    for choice, weight in choices:
-        upper += weight
-        expr = F.when(r < upper, F.lit(choice)) if expr is None else expr.when(r < upper, F.lit(choice))
-    return expr
+def weighted_choices(profiles: DataFrame, profile: str) -> DataFrame:
+    """The choices of ``profile`` with the draws, ``first`` up to but not ``end``, that choose them.
+
+    A field's draws are cut into as many slots as it has choices, and a choice has a row for
+    each slot that it reaches into. A draw thus finds its choice by an equality join on the
+    slot, among two rows on average, however many choices there are.
+    """
+    rows = profiles.where((F.col("profile") == profile) & (F.col("weight") > 0))
+    field = Window.partitionBy("field")
+    weight = F.col("weight").cast("bigint")
+    end = F.sum(weight).over(field.orderBy("choice"))
+    ranged = rows.select("field", "choice", (end - weight).alias("first"), end.alias("end"),
+                         F.sum(weight).over(field).alias("total"), F.count(F.lit(1)).over(field).alias("slots"))
+    return ranged.withColumn("slot", F.explode(F.sequence(
+        _slot(F.col("first"), F.col("slots"), F.col("total")), _slot(F.col("end") - 1, F.col("slots"), F.col("total")))))
 
 
-def generate_from_profile(spark: SparkSession, profile: dict[str, list[tuple[str, int]]], n: int, seed: int,
+def generate_from_profile(spark: SparkSession, choices: DataFrame, n: int, seed: int,
                           end: dt.datetime = DEFAULT_END) -> DataFrame:
-    """``n`` typed requests ``(id, ip, user, ts, method, uri, protocol, status, resp_bytes, referrer, user_agent)``."""
+    """``n`` typed requests ``(id, ip, user, ts, method, uri, protocol, status, resp_bytes, referrer, user_agent)``.
+
+    ``choices`` comes from :func:`weighted_choices`.
+    """
     if n < 0:
         raise ValueError("n must not be negative")
-    end_s = int(end.timestamp())
-    base = spark.range(n)
-    bytes_range = _weighted(seed, "bytes", profile["bytes"])
-    lo = F.split(bytes_range, "-").getItem(0).cast("bigint")
-    hi = F.split(bytes_range, "-").getItem(1).cast("bigint")
-    drawn = base.select(
-        "id",
-        *[_weighted(seed, f, profile[f]).alias(f) for f in ["ip", "method", "uri", "protocol", "status",
-                                                            "referrer", "user_agent"]],
-        lo.alias("_lo"), hi.alias("_hi"),
-        F.timestamp_seconds(F.lit(end_s) - 1 - _draw(seed, "ts", DAY_SECONDS)).alias("ts"),
-    )
+    # one row a field
+    sizes = {r["field"]: r for r in choices.where(F.col("field").isin(FIELDS)).select("field", "total", "slots").distinct().collect()}
+    missing = [f for f in FIELDS if f not in sizes]
+    if missing:
+        raise ValueError(f"the profile has no positive weight for {missing}")
+    drawn = spark.range(n)
+    for field in FIELDS:
+        total, slots = sizes[field]["total"], sizes[field]["slots"]
+        own = choices.where(F.col("field") == field).select("slot", "first", "end", F.col("choice").alias(field))
+        draw = drawn.withColumn("_draw", _draw(seed, field, total)).withColumn("slot", _slot(F.col("_draw"), slots, total))
+        found = draw.join(own, "slot").where((F.col("_draw") >= F.col("first")) & (F.col("_draw") < F.col("end")))
+        drawn = found.drop("slot", "_draw", "first", "end")
+    bounds = F.split("bytes", "-")
+    low, high = bounds[0].cast("bigint"), bounds[1].cast("bigint")
     return drawn.select(
-        "id", "ip", F.lit("-").alias("user"), "ts", "method", "uri", "protocol",
-        F.col("status").cast("int").alias("status"),
-        (F.col("_lo") + _draw(seed, "resp_bytes", F.col("_hi") - F.col("_lo") + 1)).alias("resp_bytes"),
-        "referrer", "user_agent",
+        "id", "ip", F.lit("-").alias("user"),
+        F.timestamp_seconds(F.lit(int(end.timestamp())) - 1 - _draw(seed, "ts", DAY_SECONDS)).alias("ts"),
+        "method", "uri", "protocol", F.col("status").cast("int").alias("status"),
+        (low + _draw(seed, "resp_bytes", high - low + 1)).alias("resp_bytes"), "referrer", "user_agent",
     )
 
 
@@ -107,7 +105,7 @@ def format_log_line() -> Column:
 def generate_requests(spark: SparkSession, tables_dir: str, profile: str = "storefront", n: int = 1_000_000,
                       seed: int = 42, end: dt.datetime = DEFAULT_END) -> DataFrame:
     """A reproducible synthetic request table drawn from a stored traffic profile."""
-    choices = load_profile(read_table(spark, tables_dir, "traffic_profiles"), profile)
+    choices = weighted_choices(read_table(spark, tables_dir, "traffic_profiles"), profile)
     return generate_from_profile(spark, choices, n, seed, end)
 
 
@@ -123,4 +121,4 @@ def generate_access_log(spark: SparkSession, tables_dir: str, profile: str = "st
     lines = local.select(format_log_line().alias("line"))
     out = path or new_version(job_dir(spark, "generate_access_log", tables_dir))
     write_text(lines, out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return scan_log_lines(spark, out).withColumnRenamed("value", "line")

@@ -183,7 +183,9 @@ def test_generated_requests_follow_profile(spark, sf_small):
     df = synth.generate_requests(spark, sf_small, n=n, seed=3)
     pdf = df.toPandas()
     assert len(pdf) == n and pdf["id"].nunique() == n and not pdf.isna().any().any()
-    profile = synth.load_profile(spark.read.parquet(f"{sf_small}/traffic_profiles.parquet"), "storefront")
+    profile = {}
+    for row in spark.read.parquet(f"{sf_small}/traffic_profiles.parquet").where("profile = 'storefront'").collect():
+        profile.setdefault(row["field"], []).append((row["choice"], row["weight"]))
     for field, col in [("ip", "ip"), ("method", "method"), ("status", "status"), ("user_agent", "user_agent")]:
         total = sum(w for _, w in profile[field])
         share = pdf[col].astype(str).value_counts(normalize=True)
@@ -201,6 +203,16 @@ def test_generated_requests_follow_profile(spark, sf_small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_profiles_may_have_many_choices(spark):
+    # an invented profile: one frequent address and 20,000 rare ones
+    rows = [("p", "ip", f"10.0.{i // 250}.{i % 250}", 1) for i in range(20_000)] + [("p", "ip", "192.0.2.1", 20_000)]
+    rows += [("p", field, "5-5" if field == "bytes" else "200", 1) for field in synth.FIELDS if field != "ip"]
+    choices = synth.weighted_choices(spark.createDataFrame(rows, "profile STRING, field STRING, choice STRING, weight INT"), "p")
+    made = synth.generate_from_profile(spark, choices, 40_000, seed=1)
+    total, frequent, kinds = made.agg(F.count("id"), F.count(F.when(F.col("ip") == "192.0.2.1", 1)), F.count_distinct("ip")).first()
+    assert total == 40_000 and abs(frequent - 20_000) < 600 and kinds > 10_000
+
+
 def test_generated_log_parses_and_export_round_trips(spark, sf_small, tmp_path):
     log = synth.generate_access_log(spark, sf_small, n=5000, seed=1, path=str(tmp_path / "gen"))
     parsed = parse_access_log(log.select(F.lit(1).alias("file_id"), F.monotonically_increasing_id().alias("line_no"),
