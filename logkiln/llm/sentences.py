@@ -1,8 +1,9 @@
 """Removal of passages that repeat, sentence by sentence.
 
-From every sentence on, the shortest run of sentences that is long enough to be telling is
-hashed. Equal runs of all documents meet in a shuffle; all but the first mark their
-sentences, and marked sentences leave their documents.
+For every sentence, the shortest runs that begin and that end with it and are long enough to
+be telling are hashed. Together they cover each sentence of every longer run. Equal runs of
+all documents meet in a shuffle; all but the first mark their sentences, and marked
+sentences leave their documents.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, sentences: int, words:
     """For each run: its text, its first sentence, its number of sentences and its hash.
 
     A run has ``sentences`` sentences and ``words`` words at least. A sentence of twice
-    that many words is a run by itself.
+    that many words is a run by itself. No run begins with a sentence without words.
     """
     hashes, counts, sizes = [], [], []
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
@@ -55,12 +56,17 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, sentences: int, words:
     counts = np.array(counts, np.int64)
     first = np.cumsum([0, *sizes])
     text = np.repeat(np.arange(len(sizes)), sizes)
-    begin = np.arange(n)
+    place = np.arange(n)
     total = np.append(0, np.cumsum(counts))
-    end = np.maximum(np.searchsorted(total, total[:-1] + words), begin + sentences)
-    end[counts >= 2 * words] = begin[counts >= 2 * words] + 1
-    fits = (end <= first[text + 1]) & (counts > 0)
-    begin, end, text = begin[fits], end[fits], text[fits]
+    end = np.maximum(np.searchsorted(total, total[:-1] + words), place + sentences)
+    onward = (end <= first[text + 1]) & (counts > 0)
+    begin = np.minimum(np.searchsorted(total, total[1:] - words, side="right") - 1, place + 1 - sentences)
+    begin = np.where(begin < 0, -1, np.maximum.accumulate(np.where(counts > 0, place, -1))[begin])
+    back = begin >= first[text]
+    alone = counts >= 2 * words
+    runs = np.concatenate([place[onward] * (n + 1) + end[onward], begin[back] * (n + 1) + place[back] + 1, place[alone] * (n + 1) + place[alone] + 1])
+    begin, end = np.divmod(np.unique(runs), n + 1)
+    text = text[begin]
     values = mix(np.array(hashes, np.uint64)) * powers(FACTOR, n)
     summed = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
     run_hash = mix((summed[end] - summed[begin]) * powers(INVERSE, n)[begin] + (end - begin).astype(np.uint64))

@@ -13,17 +13,17 @@ def brute_force(rows, sentences, words):
         edges = sentence_edges(raw)
         split[-1 if doc is None else doc, text] = [raw[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
+    number = {}
+
     def runs(parts):
         size = [len(p.split()) for p in parts]
+        names = [number.setdefault(tuple(p.lower().split()), len(number)) for p in parts]
         for i in range(len(parts)):
-            j = i + 1
-            if size[i] < 2 * words:
-                while j < len(parts) and (j - i < sentences or sum(size[i:j]) < words):
-                    j += 1
-                if j - i < sentences or sum(size[i:j]) < words:
-                    continue
-            if size[i]:
-                yield i, j, tuple(tuple(p.lower().split()) for p in parts[i:j])
+            total = 0
+            for j in range(i + 1, len(parts) + 1):
+                total += size[j - 1]
+                if size[i] and (j - i >= sentences and total >= words or j - i == 1 and total >= 2 * words):
+                    yield i, j, tuple(names[i:j])
 
     first = {}
     for (doc, _), parts in split.items():
@@ -50,6 +50,13 @@ def test_equals_brute_force(spark):
     assert sorted((r.doc is None, r.doc or 0, r.n_removed, r.text) for r in found) == sorted((d is None, d or 0, *want[-1 if d is None else d, t]) for d, t in rows)
 
 
+def test_removes_a_passage_to_its_end(spark):
+    """A long sentence and a shorter one, made up for the test, with other text after each copy."""
+    passage = " ".join(f"a{i}" for i in range(40)) + ". " + " ".join(f"b{i}" for i in range(20)) + ". "
+    docs = spark.createDataFrame([(1, passage + "One end.", "x", 1), (2, passage + "Another end.", "x", 1), (3, passage, "x", 1)], SCHEMA)
+    assert {r.doc: r.text for r in remove_repeated_passages(docs).collect()} == {1: passage + "One end.", 2: "Another end.", 3: ""}
+
+
 def test_long_runs_of_marks_take_no_longer():
     for text in (b"." * 1_000_000, b" " * 1_000_000, b"x.)" * 300_000):
         assert sentence_edges(text) == [0, len(text)]
