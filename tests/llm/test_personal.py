@@ -49,6 +49,15 @@ def test_checks_and_context_confirm_more(spark):
     assert kinds == {0: [("iban", 4, 31)], 1: [], 2: [("iban", 0, 22)], 3: [("ssn", 5, 16)], 4: [], 5: [("phone_local", 5, 19)], 6: []}
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    """Account numbers from public examples, in invented sentences."""
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S", "FR14 2004 1010 0505 0001 3M02 606"]
+    after = [" Please pay", " BIC COBADEFF", " 12 Euro", " A", ".", " now", ""]
+    texts = [f"An {number}{rest}" for number in numbers for rest in after]
+    found = found_spans(spark, texts)
+    assert [[s for s in found[i] if s[0] == "iban"] for i in range(len(texts))] == [[("iban", 3, 3 + len(number))] for number in numbers for _ in after]
+
+
 def test_masks_in_place(spark):
     """Invented addresses."""
     texts = {"é🎉 a@b.com, 1.2.3.4!": "é🎉 <email>, <ip>!", "nothing 12": "nothing 12", "": "", None: None, "7@1.2.3.4": "<email>", "a@b.com1@c.de": "<email><email>"}
