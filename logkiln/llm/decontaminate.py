@@ -2,7 +2,8 @@
 
 Numbers, names and units become placeholders, so a question that was only given new values
 still has the same template. Windows of templates are joined by hash between the benchmark
-and all texts; a match counts if the values changed consistently, each to one other value.
+and all texts; a match counts if it is word for word, or if the values changed consistently,
+each to one new value.
 """
 
 from __future__ import annotations
@@ -18,22 +19,53 @@ from pyspark.sql import functions as F
 from logkiln.llm.records import mix, portions, utf8
 from logkiln.llm.repeats import grams
 
-#: Units of measure, money and time, which change with the numbers before them.
+#: Units of measure, money and time, which change with the numbers before them; a line has the forms of one.
 UNITS = """
-mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
-mg g kg t lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons
-ml l liter liters litre litres gallon gallons cup cups
-s sec min h hr hrs second seconds minute minutes hour hours day days week weeks month months year years
-dollar dollars cent cents euro euros eur usd gbp percent degrees kmh mph
-""".split()
+mm
+cm
+m meter meters metre metres
+km
+in
+inch inches
+ft foot feet
+yd yard yards
+mi mile miles
+mg
+g gram grams
+kg kilogram kilograms
+t ton tons
+lb lbs pound pounds
+oz ounce ounces
+ml
+l liter liters litre litres
+gallon gallons
+cup cups
+s sec second seconds
+min minute minutes
+h hr hrs hour hours
+day days
+week weeks
+month months
+year years
+dollar dollars usd
+cent cents
+euro euros eur
+gbp
+percent
+degrees
+kmh
+mph
+"""
 MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\"
 LITERAL, NUMBER, NAME, UNIT = range(4)
+BY_NAMES, BY_WORDS = range(2)
+WINDOW = np.dtype([("text", "i8"), ("place", "i8"), ("hash", "u8"), ("by", "i1")])
 PLACEHOLDER = np.array([0, 0x6E756D, 0x6E616D65, 0x756E6974], np.uint64)
 BITS = 27  # of the filter that all tasks get: 16 MB, whatever the benchmark's size
 
 
-def described(word: bytes) -> tuple[int, int, bool]:
-    """The kind of a word, the hash of its plain form, and whether it ends a sentence."""
+def described(word: bytes) -> tuple[int, int, int, bool]:
+    """The kind of a word, the hashes of its plain form and of its unit's first form, and whether it ends a sentence."""
     from xxhash import xxh3_64_intdigest
 
     core = word.strip(MARKS)
@@ -43,16 +75,16 @@ def described(word: bytes) -> tuple[int, int, bool]:
         kind = LITERAL
     elif core[:1].isdigit() and not core.strip(b"0123456789.,:/%-"):
         kind = NUMBER
-    elif plain in UNIT_SET:
+    elif plain in UNIT_FORMS:
         kind = UNIT
     elif capitalised(core):
         kind = NAME
     else:
         kind = LITERAL
-    return kind, xxh3_64_intdigest(plain) if core else 0, ends
+    return kind, xxh3_64_intdigest(plain) if core else 0, xxh3_64_intdigest(UNIT_FORMS.get(plain, plain)), ends
 
 
-UNIT_SET = frozenset(unit.encode() for unit in UNITS)
+UNIT_FORMS = {form.encode(): line.split()[0].encode() for line in UNITS.strip().splitlines() for form in line.split()}
 
 
 def capitalised(core: bytes) -> bool:
@@ -70,35 +102,50 @@ class Template:
         codes = np.concatenate([*codes, np.empty(0, np.int32)])
         self.words = list(code)
         facts = [described(word) for word in self.words]
-        kind = np.array([k for k, _, _ in facts], np.int8)[codes] if facts else np.empty(0, np.int8)
-        value = np.array([h for _, h, _ in facts], np.uint64)[codes] if facts else np.empty(0, np.uint64)
-        ends = np.array([e for _, _, e in facts], bool)[codes] if facts else np.empty(0, bool)
-        starts = np.append(True, ends[:-1])[: len(ends)]  # a capital at the start of a sentence is no name
+        kind = np.array([k for k, _, _, _ in facts], np.int8)[codes] if facts else np.empty(0, np.int8)
+        value = np.array([h for _, h, _, _ in facts], np.uint64)[codes] if facts else np.empty(0, np.uint64)
+        form = np.array([f for _, _, f, _ in facts], np.uint64)[codes] if facts else np.empty(0, np.uint64)
+        ends = np.array([e for _, _, _, e in facts], bool)[codes] if facts else np.empty(0, bool)
+        starts = np.append(True, ends[:-1])[: len(ends)]  # a capital at the start of a sentence may be a name or not
         starts[edges[:-1][edges[:-1] < len(starts)]] = True
-        kind[(kind == NAME) & starts] = LITERAL
         wordy = value != 0  # marks that stand alone are left out
         self.edges = np.append(0, np.cumsum(wordy))[edges]
-        self.kind, self.value = kind[wordy], value[wordy]
-
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, place and hash of each window of ``width`` words that has as many plain words as values at least."""
-        symbol = np.where(self.kind == LITERAL, self.value, PLACEHOLDER[self.kind])
-        if len(symbol) < width:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-        hashes = mix(grams(symbol, width))
+        self.named, self.value, self.form = kind[wordy], value[wordy], form[wordy]
+        self.kind = np.where((self.named == NAME) & starts[wordy], LITERAL, self.named)
+
+    def windows(self, width: int) -> np.ndarray:
+        """All windows of ``width`` words that have as many plain words as values at least.
+
+        They are hashed by their template, once with the capitals at sentence starts as names
+        and once as plain words.
+        """
+        if len(self.value) < width:
+            return np.empty(0, WINDOW)
+        starts_name = np.append(0, np.cumsum(self.kind != self.named))
+        starts_name = starts_name[width:] > starts_name[:-width]
+        named, plain = (2 * (n[width:] - n[:-width]) >= width for n in (np.append(0, np.cumsum(kind == LITERAL)) for kind in (self.named, self.kind)))
+        return np.concatenate([self.template(self.named, width, named, BY_NAMES), self.template(self.kind, width, plain & starts_name, BY_WORDS)])
+
+    def template(self, kind: np.ndarray, width: int, good: np.ndarray, by: int) -> np.ndarray:
+        return self.chosen(grams(np.where(kind == LITERAL, self.value, PLACEHOLDER[kind]), width), width, good, by)
+
+    def chosen(self, hashes: np.ndarray, width: int, good: np.ndarray | bool, by: int) -> np.ndarray:
         place = np.arange(len(hashes))
         text = np.searchsorted(self.edges, place, side="right") - 1
-        plain = np.append(0, np.cumsum(self.kind == LITERAL))
-        good = (place + width <= self.edges[text + 1]) & (2 * (plain[width:] - plain[:-width]) >= width)
-        return text[good], place[good], hashes[good]
+        good = (place + width <= self.edges[text + 1]) & good
+        out = np.empty(int(good.sum()), WINDOW)
+        out["text"], out["place"], out["hash"], out["by"] = text[good], place[good], mix(hashes[good]), by
+        return out
 
-    def values(self, place: int, width: int) -> list[int]:
-        part = slice(place, place + width)
-        return self.value[part][self.kind[part] != LITERAL].view(np.int64).tolist()
+    def slots(self, window: np.void, width: int) -> tuple[list[int], list[int]]:
+        """The values in a window, as they are and with units in one form."""
+        part = slice(window["place"], window["place"] + width)
+        filled = (self.named if window["by"] == BY_NAMES else self.kind)[part] != LITERAL
+        return self.value[part][filled].view(np.int64).tolist(), self.form[part][filled].view(np.int64).tolist()
 
 
-FOUND = "hash long, id long, place int, slots array<long>"
-FOUND_SCHEMA = pa.schema([("hash", pa.int64()), ("id", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))])
+FOUND = "hash long, id long, place int, slots array<long>, forms array<long>"
+FOUND_SCHEMA = pa.schema([("hash", pa.int64()), ("id", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64())), ("forms", pa.list_(pa.int64()))])
 
 
 def template_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
@@ -107,15 +154,15 @@ def template_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
     def windows(batches):
         for batch in portions(batches):
             data, offsets = utf8(batch["text"])
-            ids = batch["id"].to_pylist()
+            ids = batch["id"].to_numpy(zero_copy_only=False)
             template = Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-            text, place, hashes = template.windows(width)
+            found = template.windows(width)
             if wanted is not None:
-                bit = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-                keep = (wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                text, place, hashes = text[keep], place[keep], hashes[keep]
-            slots = [template.values(p, width) for p in place.tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array([ids[t] for t in text.tolist()], pa.int64()), pa.array(place - template.edges[text], pa.int32()), pa.array(slots, pa.list_(pa.int64()))], schema=FOUND_SCHEMA)
+                bit = (found["hash"] >> np.uint64(64 - BITS)).astype(np.int64)
+                found = found[(wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+            slots = [template.slots(window, width) for window in found]
+            columns = [found["hash"].astype(np.int64), ids[found["text"]], found["place"] - template.edges[found["text"]], [a for a, _ in slots], [b for _, b in slots]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, FOUND_SCHEMA, strict=True)], schema=FOUND_SCHEMA)
 
     return texts.mapInArrow(windows, FOUND)
 
@@ -130,35 +177,38 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return wanted
 
 
-def one_to_one(pairs: Column) -> Column:
-    """Whether each value on either side goes with a single one on the other."""
-    left, right = (F.size(F.array_distinct(pairs.getField(side))) for side in ("theirs", "ours"))
-    return (left == F.size(pairs)) & (right == F.size(pairs))
+def consistent(pairs: Column) -> Column:
+    """Whether each value of the item has a single one in the text, whatever the forms of its units."""
+    changes = F.array_distinct(F.transform(pairs, lambda x: F.struct(x["item"], x["ours"])))
+    return F.size(F.array_distinct(changes.getField("item"))) == F.size(changes)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``(doc, item, n_windows, same_values)``: which texts hold which benchmark items.
 
-    A text holds an item if a window of ``width`` words of both has the same template and
-    the values in all their windows at that offset match one to one; ``n_windows`` counts
-    these windows and ``same_values`` tells whether all values are the item's own. Items
-    with fewer words cannot be found. Rows without an id or a text are left out, repeated
-    rows count once, and other columns are not used.
+    A text holds an item if they share a window of ``width`` words, or one with the same
+    template where each value of the item has one new value in all windows at that offset.
+    ``n_windows`` counts these windows and ``same_values`` tells whether all values are the
+    item's own. Items with fewer words cannot be found. Rows
+    without an id or a text are left out, repeated rows count once, and other columns are
+    not used.
     """
 
     def texts(table: DataFrame, ident: str, text: str) -> DataFrame:
         return table.select(F.col(f"`{ident}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).where("id is not null and text is not null")
 
-    items = template_windows(texts(benchmark, item_column, item_text_column), width)
+    questions = texts(benchmark, item_column, item_text_column)
+    items = template_windows(questions, width)
     wanted = docs.sparkSession.sparkContext.broadcast(window_filter(items))
-    ours = template_windows(texts(docs, id_column, text_column), width, wanted)
-    theirs = items.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
-    met = ours.join(theirs, "hash").select("id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), F.array_distinct(pairs).alias("pairs"))
-    # as many windows and pairs as the item has
-    aligned = met.groupBy("id", "item", "shift").agg(F.count_distinct("item_place").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    ours = template_windows(texts(docs, id_column, text_column), width, wanted).drop("slots")
+    theirs = items.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("forms").alias("item_forms"))
+    pairs = F.array_distinct(F.arrays_zip(F.col("item_slots").alias("item"), F.col("item_forms").alias("theirs"), F.col("forms").alias("ours")))
     same = F.forall("pairs", lambda x: x["theirs"] == x["ours"])
-    held = aligned.where(one_to_one(F.col("pairs"))).select("id", "item", "n_windows", same.alias("same"))
+    met = ours.join(theirs, "hash").select("id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"))
+    # as many windows and pairs as the item has
+    aligned = met.groupBy("id", "item", "shift").agg(F.collect_set("item_place").alias("places"), F.collect_set(F.when(same, F.col("item_place"))).alias("verbatim"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    counted = F.size(F.when(consistent(F.col("pairs")), F.col("places")).otherwise(F.col("verbatim"))).cast("long")
+    held = aligned.select("id", "item", counted.alias("n_windows"), same.alias("same")).where("n_windows > 0")
     return held.groupBy(F.col("id").alias("doc"), "item").agg(F.sum("n_windows").alias("n_windows"), F.bool_and("same").alias("same_values"))
 
 

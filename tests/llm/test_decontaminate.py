@@ -43,6 +43,21 @@ def test_keeps_clean_rows_and_all_columns(tables):
     assert {r.doc_id for r in kept.collect()} == {None} | {doc for doc, (_, _, want) in TEXTS.items() if not want}
 
 
+def found_in(spark, item, text):
+    """Whether ``text`` holds ``item``, and whether with the same values."""
+    docs, benchmark = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    return [r.same_values for r in find_benchmark_items(docs, benchmark).collect()]
+
+
+def test_changed_values_may_become_equal(spark):
+    """Questions made up for the test, with new values, names and units."""
+    item = "He worked for 1 hour on the first day and then for 2 hours on the next day at 12 dollars."
+    assert found_in(spark, item, "He worked for 2 hours on the first day and then for 3 hours on the next day at 3 dollars.") == [False]
+    assert found_in(spark, "Peter has 3 more. Then he gives 2 of them away to us.", "Anna has 5 more. Then he gives 5 of them away to us.") == [False]
+    long = "They sold 12 old books in the morning and then went home for lunch, where they read all of the others and sold 12 more."
+    assert found_in(spark, long, long.replace("12 more", "15 more")) == [False]
+
+
 def test_placeholders():
     template = Template([b"The 3 cats of Bob ate 2.5 kg, said Bob.", b"", b"NOW 7"])
     assert template.kind.tolist() == [0, 1, 0, 0, 2, 0, 1, 3, 0, 2, 0, 1]
