@@ -3,7 +3,7 @@
 Numbers, names and units become placeholders, so a question that was only given new values
 still has the same template. Windows of templates are joined by hash between the benchmark
 and all texts; a match counts if it is word for word, or if the values changed consistently,
-each to one new value.
+each to one new value. Windows of values mostly, and short items, are joined by their words.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ mph
 """
 MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\"
 LITERAL, NUMBER, NAME, UNIT = range(4)
-BY_NAMES, BY_WORDS = range(2)
+BY_NAMES, BY_WORDS, EXACT = range(3)
 WINDOW = np.dtype([("text", "i8"), ("place", "i8"), ("hash", "u8"), ("by", "i1")])
 PLACEHOLDER = np.array([0, 0x6E756D, 0x6E616D65, 0x756E6974], np.uint64)
 BITS = 27  # of the filter that all tasks get: 16 MB, whatever the benchmark's size
@@ -114,21 +114,28 @@ class Template:
         self.kind = np.where((self.named == NAME) & starts[wordy], LITERAL, self.named)
 
     def windows(self, width: int) -> np.ndarray:
-        """All windows of ``width`` words that have as many plain words as values at least.
+        """All windows of ``width`` words.
 
-        They are hashed by their template, once with the capitals at sentence starts as names
-        and once as plain words.
+        Those with as many plain words as values at least are hashed by their template, once
+        with the capitals at sentence starts as names and once as plain words. The others
+        are hashed by their words.
         """
         if len(self.value) < width:
             return np.empty(0, WINDOW)
         starts_name = np.append(0, np.cumsum(self.kind != self.named))
         starts_name = starts_name[width:] > starts_name[:-width]
         named, plain = (2 * (n[width:] - n[:-width]) >= width for n in (np.append(0, np.cumsum(kind == LITERAL)) for kind in (self.named, self.kind)))
-        return np.concatenate([self.template(self.named, width, named, BY_NAMES), self.template(self.kind, width, plain & starts_name, BY_WORDS)])
+        return np.concatenate([self.template(self.named, width, named, BY_NAMES), self.template(self.kind, width, plain & starts_name, BY_WORDS), self.exact(width, ~named)])
 
     def template(self, kind: np.ndarray, width: int, good: np.ndarray, by: int) -> np.ndarray:
         return self.chosen(grams(np.where(kind == LITERAL, self.value, PLACEHOLDER[kind]), width), width, good, by)
 
+    def exact(self, width: int, good: np.ndarray | bool = True) -> np.ndarray:
+        """Windows of ``width`` words hashed by these words."""
+        if len(self.value) < width:
+            return np.empty(0, WINDOW)
+        return self.chosen(grams(self.value, width) + np.uint64(width), width, good, EXACT)
+
     def chosen(self, hashes: np.ndarray, width: int, good: np.ndarray | bool, by: int) -> np.ndarray:
         place = np.arange(len(hashes))
         text = np.searchsorted(self.edges, place, side="right") - 1
@@ -137,8 +144,19 @@ class Template:
         out["text"], out["place"], out["hash"], out["by"] = text[good], place[good], mix(hashes[good]), by
         return out
 
+    def short(self, width: int) -> np.ndarray:
+        """Each text of fewer than ``width`` words as one window."""
+        sizes = np.diff(self.edges)
+        parts = [np.empty(0, WINDOW)]
+        for size in np.unique(sizes[(sizes > 0) & (sizes < width)]).tolist():
+            found = self.exact(size)
+            parts.append(found[sizes[found["text"]] == size])
+        return np.concatenate(parts)
+
     def slots(self, window: np.void, width: int) -> tuple[list[int], list[int]]:
         """The values in a window, as they are and with units in one form."""
+        if window["by"] == EXACT:
+            return [], []
         part = slice(window["place"], window["place"] + width)
         filled = (self.named if window["by"] == BY_NAMES else self.kind)[part] != LITERAL
         return self.value[part][filled].view(np.int64).tolist(), self.form[part][filled].view(np.int64).tolist()
@@ -148,18 +166,25 @@ FOUND = "hash long, id long, place int, slots array<long>, forms array<long>"
 FOUND_SCHEMA = pa.schema([("hash", pa.int64()), ("id", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64())), ("forms", pa.list_(pa.int64()))])
 
 
-def template_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
-    """The windows of ``texts(id, text)``, or those that the filter ``wanted`` lets through."""
+def template_windows(texts: DataFrame, width: int, wanted=None, sizes: list[int] | None = None) -> DataFrame:
+    """The windows of ``texts(id, text)``, or those that the filter ``wanted`` lets through.
+
+    Windows of fewer words are whole texts, or with ``sizes`` all windows of so many words.
+    """
 
     def windows(batches):
         for batch in portions(batches):
             data, offsets = utf8(batch["text"])
             ids = batch["id"].to_numpy(zero_copy_only=False)
             template = Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-            found = template.windows(width)
-            if wanted is not None:
-                bit = (found["hash"] >> np.uint64(64 - BITS)).astype(np.int64)
-                found = found[(wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+            parts = []
+            for made in (lambda: template.windows(width), *([lambda: template.short(width)] if sizes is None else [lambda n=n: template.exact(n) for n in sizes])):
+                found = made()
+                if wanted is not None:
+                    bit = (found["hash"] >> np.uint64(64 - BITS)).astype(np.int64)
+                    found = found[(wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+                parts.append(found)
+            found = np.concatenate(parts)
             slots = [template.slots(window, width) for window in found]
             columns = [found["hash"].astype(np.int64), ids[found["text"]], found["place"] - template.edges[found["text"]], [a for a, _ in slots], [b for _, b in slots]]
             yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(columns, FOUND_SCHEMA, strict=True)], schema=FOUND_SCHEMA)
@@ -167,6 +192,18 @@ def template_windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
     return texts.mapInArrow(windows, FOUND)
 
 
+def short_sizes(texts: DataFrame, width: int) -> list[int]:
+    """The numbers of words, below ``width``, that any of ``texts`` has."""
+
+    def sizes(batches):
+        for batch in portions(batches):
+            data, offsets = utf8(batch["text"])
+            found = np.unique(np.diff(Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]).edges))
+            yield pa.RecordBatch.from_arrays([pa.array(found[(found > 0) & (found < width)], pa.int32())], ["size"])
+
+    return sorted(row["size"] for row in texts.mapInArrow(sizes, "size int").distinct().collect())
+
+
 def window_filter(windows: DataFrame) -> np.ndarray:
     """One bit for each possible start of a hash, set if any window has it; its size is fixed."""
     bit = F.shiftrightunsigned("hash", 64 - BITS)
@@ -189,7 +226,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     A text holds an item if they share a window of ``width`` words, or one with the same
     template where each value of the item has one new value in all windows at that offset.
     ``n_windows`` counts these windows and ``same_values`` tells whether all values are the
-    item's own. Items with fewer words cannot be found. Rows
+    item's own. Items with fewer words are found word for word, as a whole. Rows
     without an id or a text are left out, repeated rows count once, and other columns are
     not used.
     """
@@ -200,7 +237,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     questions = texts(benchmark, item_column, item_text_column)
     items = template_windows(questions, width)
     wanted = docs.sparkSession.sparkContext.broadcast(window_filter(items))
-    ours = template_windows(texts(docs, id_column, text_column), width, wanted).drop("slots")
+    ours = template_windows(texts(docs, id_column, text_column), width, wanted, short_sizes(questions, width)).drop("slots")
     theirs = items.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("forms").alias("item_forms"))
     pairs = F.array_distinct(F.arrays_zip(F.col("item_slots").alias("item"), F.col("item_forms").alias("theirs"), F.col("forms").alias("ours")))
     same = F.forall("pairs", lambda x: x["theirs"] == x["ours"])

@@ -58,6 +58,15 @@ def test_changed_values_may_become_equal(spark):
     assert found_in(spark, long, long.replace("12 more", "15 more")) == [False]
 
 
+def test_short_items_and_items_of_values_are_found_word_for_word(spark):
+    """Questions made up for the test."""
+    assert found_in(spark, "What is the capital of France?", "Quiz: what is the capital of France? Paris.") == [True]
+    assert found_in(spark, "What is the capital of France?", "What is the capital of Spain?") == []
+    values = "12 + 7 = 19, 19 + 4 = 23, 23 + 8 = 31, 31 + 5 = 36, 36 + 1 = 37"
+    assert found_in(spark, values, f"Sums: {values}.") == [True]
+    assert found_in(spark, values, values.replace("1", "2")) == []
+
+
 def test_placeholders():
     template = Template([b"The 3 cats of Bob ate 2.5 kg, said Bob.", b"", b"NOW 7"])
     assert template.kind.tolist() == [0, 1, 0, 0, 2, 0, 1, 3, 0, 2, 0, 1]
