@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.records import mix, portions, utf8
 from logkiln.llm.repeats import grams
+from logkiln.llm.words import WIDE, WIDE_MARKS, split_words
 
 #: Units of measure, money and time, which change with the numbers before them; a line has the forms of one.
 UNITS = """
@@ -69,6 +70,8 @@ def described(word: bytes) -> tuple[int, int, int, bool]:
     from xxhash import xxh3_64_intdigest
 
     core = word.strip(MARKS)
+    if WIDE.search(core):
+        core = core.decode(errors="surrogateescape").strip(WIDE_MARKS).encode(errors="surrogateescape")
     plain = core.lower()
     ends = word.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b":")
     if not core:
@@ -97,7 +100,7 @@ class Template:
 
     def __init__(self, texts: list[bytes]):
         code = defaultdict(count().__next__)
-        codes = [np.fromiter(map(code.__getitem__, text.split()), np.int32) for text in texts]
+        codes = [np.fromiter(map(code.__getitem__, split_words(text)), np.int32) for text in texts]
         edges = np.cumsum([0, *map(len, codes)])
         codes = np.concatenate([*codes, np.empty(0, np.int32)])
         self.words = list(code)
@@ -226,9 +229,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     A text holds an item if they share a window of ``width`` words, or one with the same
     template where each value of the item has one new value in all windows at that offset.
     ``n_windows`` counts these windows and ``same_values`` tells whether all values are the
-    item's own. Items with fewer words are found word for word, as a whole. Rows
-    without an id or a text are left out, repeated rows count once, and other columns are
-    not used.
+    item's own. Items with fewer words are found word for word, as a whole. In scripts
+    written without spaces, each character counts as a word. Rows without an id or a text
+    are left out, repeated rows count once, and other columns are not used.
     """
 
     def texts(table: DataFrame, ident: str, text: str) -> DataFrame:

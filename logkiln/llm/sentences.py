@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.records import PACKED, bucket_count, by_bucket, dealt, mix, pack, unpack, utf8
 from logkiln.llm.repeats import RUN, checksums, document_bucket, documents_of, rows_of
+from logkiln.llm.words import split_words
 
 #: A sentence ends with its closing marks and the white space after them, or with its line.
-SENTENCE_END = re.compile(rb"(?<![.!?])[.!?]++[\"')\]]*+\s+|\n\s*|\xe3\x80\x82")
+SENTENCE_END = re.compile(rb"(?<![.!?])[.!?]++[\"')\]]*+\s+|\n\s*|\xe3\x80\x82\s*")
 HASHED = np.dtype([("hash", "u8"), *RUN])
 KNOWN = np.dtype(RUN)
 FACTOR = 0x9E3779B97F4A7C15
@@ -48,7 +49,7 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, sentences: int, words:
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         text = data[a:b].tobytes()
         edges = sentence_edges(text)
-        parts = [text[x:y].lower().split() for x, y in zip(edges[:-1], edges[1:], strict=True)]
+        parts = [split_words(text[x:y].lower()) for x, y in zip(edges[:-1], edges[1:], strict=True)]
         hashes.extend(map(hash_words, parts))
         counts.extend(map(len, parts))
         sizes.append(len(parts))
@@ -101,7 +102,8 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 1
     Returns ``(doc, n_sentences, n_removed, text)`` for each row of ``docs``, where
     ``n_removed`` counts sentences. Earlier means in a document with a smaller id, or
     earlier in the same one; case and the kind of white space do not matter. Passages
-    shorter than ``sentences`` sentences or ``words`` words stay.
+    shorter than ``sentences`` sentences or ``words`` words stay; in scripts written
+    without spaces, each character counts as a word.
 
     A null text counts as empty and comes back empty; a null id sorts before all others.
     Rows with the same id and text are one document and get the same result. Other

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
@@ -13,6 +14,20 @@ import numpy as np
 #: The split pattern that belongs to the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A first byte that characters of scripts written without spaces have, and few others.
+WIDE = re.compile(rb"[\xe0\xe1\xe3-\xe9\xef\xf0]")
+#: Punctuation and the space of Chinese and Japanese texts.
+WIDE_MARKS = "".join(map(chr, [*range(0x3000, 0x3005), *range(0x3008, 0x3040), *range(0xFF01, 0xFF10), *range(0xFF1A, 0xFF21), *range(0xFF3B, 0xFF41), *range(0xFF5B, 0xFF66)]))
+#: A character of the Thai, Lao, Tibetan, Burmese, Khmer, Japanese or Chinese script, with the marks after it.
+UNSPACED = re.compile(f"[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff][{re.escape(WIDE_MARKS)}]*+")
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """The words between white space; in scripts written without spaces each character is one."""
+    if WIDE.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text.decode(errors="surrogateescape")).encode(errors="surrogateescape")
+    return text.split()
+
 
 @lru_cache(maxsize=2)
 def splitter(pattern: str):

@@ -67,6 +67,11 @@ def test_short_items_and_items_of_values_are_found_word_for_word(spark):
     assert found_in(spark, values, values.replace("1", "2")) == []
 
 
+def test_characters_count_as_words_in_scripts_without_spaces(spark):
+    """A Chinese question made up for the test."""
+    assert found_in(spark, "小明有十二个苹果，他给了朋友三个，还剩几个？", "练习：小明有十二个苹果，他给了朋友三个，还剩几个？答案是九。") == [True]
+
+
 def test_placeholders():
     template = Template([b"The 3 cats of Bob ate 2.5 kg, said Bob.", b"", b"NOW 7"])
     assert template.kind.tolist() == [0, 1, 0, 0, 2, 0, 1, 3, 0, 2, 0, 1]

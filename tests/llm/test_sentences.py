@@ -57,6 +57,14 @@ def test_removes_a_passage_to_its_end(spark):
     assert {r.doc: r.text for r in remove_repeated_passages(docs).collect()} == {1: passage + "One end.", 2: "Another end.", 3: ""}
 
 
+def test_characters_count_as_words_in_scripts_without_spaces(spark):
+    """Short Chinese sentences, made up for the test; a single one of them is no passage."""
+    passage, single = "我们今天去公园散步。\n天气很好，人也不多。", "他昨天晚上在家里看了一本很长的书。\n"
+    texts = [passage + "然后回家。" + single, single + "早上好。" + passage]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)
+    assert {r.doc: r.text for r in remove_repeated_passages(docs).collect()} == {0: texts[0], 1: single + "早上好。"}
+
+
 def test_long_runs_of_marks_take_no_longer():
     for text in (b"." * 1_000_000, b" " * 1_000_000, b"x.)" * 300_000):
         assert sentence_edges(text) == [0, len(text)]
