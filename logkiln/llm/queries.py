@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from logkiln.llm.bytepairs import decode_ids, encode_texts
 from logkiln.llm.counts import count_tokens
 from logkiln.llm.decontaminate import find_benchmark_items
+from logkiln.llm.infill import fill_in_middle, restored
 from logkiln.llm.neighbours import nearest_vectors
 from logkiln.llm.packing import pack_texts
 from logkiln.llm.personal import KINDS, find_personal_data, of_kinds, written
 from logkiln.llm.repeats import remove_repeats
 from logkiln.llm.sentences import remove_repeated_passages
+from logkiln.llm.shards import shard_rows
 from logkiln.llm.simhash import near_duplicates
 from logkiln.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -116,3 +118,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     scored = score_toxicity(docs, toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of each document, with its size and checksum."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = documents(spark, tables_dir).select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shard_rows(rows, shards=8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The form in which each document is written to teach filling in, with digests of it and of the text rebuilt from it."""
+    return fill_in_middle(documents(spark, tables_dir)).select(
+        F.col("doc").alias("doc_id"),
+        "n",
+        "form",
+        F.col("prefix").alias("prefix_chars"),
+        F.col("middle").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
