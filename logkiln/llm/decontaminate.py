@@ -3,7 +3,8 @@
 Numbers, names and units become placeholders, so a question that was only given new values
 still has the same template. Windows of templates are joined by hash between the benchmark
 and all texts; a match counts if it is word for word, or if the values changed consistently,
-each to one new value. Windows of values mostly, and short items, are joined by their words.
+each to one new value. Windows of values mostly are joined by their words, and so are short
+items, which only count where they are whole lines or sentences.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ degrees
 kmh
 mph
 """
-MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\"
+LINE_END = b"\x1e"
+MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\" + LINE_END
 LITERAL, NUMBER, NAME, UNIT = range(4)
 BY_NAMES, BY_WORDS, EXACT = range(3)
 WINDOW = np.dtype([("text", "i8"), ("place", "i8"), ("hash", "u8"), ("by", "i1")])
@@ -73,7 +75,7 @@ def described(word: bytes) -> tuple[int, int, int, bool]:
     if WIDE.search(core):
         core = core.decode(errors="surrogateescape").strip(WIDE_MARKS).encode(errors="surrogateescape")
     plain = core.lower()
-    ends = word.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b":")
+    ends = word.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b":", LINE_END)
     if not core:
         kind = LITERAL
     elif core[:1].isdigit() and not core.strip(b"0123456789.,:/%-"):
@@ -100,7 +102,7 @@ class Template:
 
     def __init__(self, texts: list[bytes]):
         code = defaultdict(count().__next__)
-        codes = [np.fromiter(map(code.__getitem__, split_words(text)), np.int32) for text in texts]
+        codes = [np.fromiter(map(code.__getitem__, split_words(text.replace(b"\n", b" " + LINE_END + b" "))), np.int32) for text in texts]
         edges = np.cumsum([0, *map(len, codes)])
         codes = np.concatenate([*codes, np.empty(0, np.int32)])
         self.words = list(code)
@@ -115,6 +117,8 @@ class Template:
         self.edges = np.append(0, np.cumsum(wordy))[edges]
         self.named, self.value, self.form = kind[wordy], value[wordy], form[wordy]
         self.kind = np.where((self.named == NAME) & starts[wordy], LITERAL, self.named)
+        self.closes = np.logical_or.reduceat(ends, np.flatnonzero(wordy)) if wordy.any() else np.empty(0, bool)
+        self.closes[self.edges[1:][np.diff(self.edges) > 0] - 1] = True
 
     def windows(self, width: int) -> np.ndarray:
         """All windows of ``width`` words.
@@ -139,6 +143,12 @@ class Template:
             return np.empty(0, WINDOW)
         return self.chosen(grams(self.value, width) + np.uint64(width), width, good, EXACT)
 
+    def sentences(self, width: int) -> np.ndarray:
+        """Lines and sentences of ``width`` words, or several in a row, hashed by their words."""
+        if len(self.value) < width:
+            return np.empty(0, WINDOW)
+        return self.exact(width, np.append(True, self.closes[:-1])[: len(self.closes) - width + 1] & self.closes[width - 1 :])
+
     def chosen(self, hashes: np.ndarray, width: int, good: np.ndarray | bool, by: int) -> np.ndarray:
         place = np.arange(len(hashes))
         text = np.searchsorted(self.edges, place, side="right") - 1
@@ -172,16 +182,16 @@ FOUND_SCHEMA = pa.schema([("hash", pa.int64()), ("id", pa.int64()), ("place", pa
 def template_windows(texts: DataFrame, width: int, wanted=None, sizes: list[int] | None = None) -> DataFrame:
     """The windows of ``texts(id, text)``, or those that the filter ``wanted`` lets through.
 
-    Windows of fewer words are whole texts, or with ``sizes`` all windows of so many words.
+    Windows of fewer words are whole texts, or with ``sizes`` whole sentences of so many words.
     """
 
     def windows(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=1 << 21):  # a text takes many times its size here
             data, offsets = utf8(batch["text"])
             ids = batch["id"].to_numpy(zero_copy_only=False)
             template = Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
             parts = []
-            for made in (lambda: template.windows(width), *([lambda: template.short(width)] if sizes is None else [lambda n=n: template.exact(n) for n in sizes])):
+            for made in (lambda: template.windows(width), *([lambda: template.short(width)] if sizes is None else [lambda n=n: template.sentences(n) for n in sizes])):
                 found = made()
                 if wanted is not None:
                     bit = (found["hash"] >> np.uint64(64 - BITS)).astype(np.int64)
@@ -199,7 +209,7 @@ def short_sizes(texts: DataFrame, width: int) -> list[int]:
     """The numbers of words, below ``width``, that any of ``texts`` has."""
 
     def sizes(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=1 << 21):  # a text takes many times its size here
             data, offsets = utf8(batch["text"])
             found = np.unique(np.diff(Template([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]).edges))
             yield pa.RecordBatch.from_arrays([pa.array(found[(found > 0) & (found < width)], pa.int32())], ["size"])
@@ -229,8 +239,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     A text holds an item if they share a window of ``width`` words, or one with the same
     template where each value of the item has one new value in all windows at that offset.
     ``n_windows`` counts these windows and ``same_values`` tells whether all values are the
-    item's own. Items with fewer words are found word for word, as a whole. In scripts
-    written without spaces, each character counts as a word. Rows without an id or a text
+    item's own. Where items share a window, or its template, it counts for the first of
+    them. Items with fewer words are found word for word, as whole lines or sentences. In
+    scripts written without spaces, each character counts as a word. Rows without an id or a text
     are left out, repeated rows count once, and other columns are not used.
     """
 
@@ -241,10 +252,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     items = template_windows(questions, width)
     wanted = docs.sparkSession.sparkContext.broadcast(window_filter(items))
     ours = template_windows(texts(docs, id_column, text_column), width, wanted, short_sizes(questions, width)).drop("slots")
-    theirs = items.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("forms").alias("item_forms"))
+    # a phrase that many items open with must not pair each text with all of them
+    same_words, any_values = F.xxhash64("forms"), F.lit(0)
+    first = F.min(F.struct("id", "place", "slots", "forms")).alias("first")
+    equal_slots = F.transform("slots", lambda x: F.array_position("slots", x))
+    theirs = items.groupBy("hash", same_words.alias("by")).agg(first).unionByName(items.groupBy("hash", equal_slots).agg(first).select("hash", any_values.alias("by"), "first"))
+    theirs = theirs.select("hash", "by", F.col("first.id").alias("item"), F.col("first.place").alias("item_place"), F.col("first.slots").alias("item_slots"), F.col("first.forms").alias("item_forms"))
+    ours = ours.withColumn("by", F.explode(F.array(same_words, any_values)))
     pairs = F.array_distinct(F.arrays_zip(F.col("item_slots").alias("item"), F.col("item_forms").alias("theirs"), F.col("forms").alias("ours")))
     same = F.forall("pairs", lambda x: x["theirs"] == x["ours"])
-    met = ours.join(theirs, "hash").select("id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"))
+    met = ours.join(theirs, ["hash", "by"]).select("id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"))
     # as many windows and pairs as the item has
     aligned = met.groupBy("id", "item", "shift").agg(F.collect_set("item_place").alias("places"), F.collect_set(F.when(same, F.col("item_place"))).alias("verbatim"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     counted = F.size(F.when(consistent(F.col("pairs")), F.col("places")).otherwise(F.col("verbatim"))).cast("long")

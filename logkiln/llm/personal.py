@@ -106,12 +106,13 @@ def spans_of(text: Column, kind: Kind) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
         end = start + F.length(pair["found"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found")))).alias("spans"))
+        # a long text may have very many numbers, of which few are kept
+        longer = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
+        return F.struct(end.alias("at"), F.when(confirmed(kind.name, pair["found"]), longer).otherwise(state["spans"]).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-    placed = F.aggregate(pairs, start, place)["spans"]
-    passed = F.filter(placed, lambda x: confirmed(kind.name, x["found"]))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    passed = F.aggregate(pairs, start, place)["spans"]
 
     def scored(x: Column) -> Column:
         score = F.lit(kind.score)

@@ -2,9 +2,9 @@
 
 Voters are words and word beginnings that labelled toxic texts have far more often than
 others. A generative label model learns from the votes on all texts, labelled or not, how
-often each voter fires on toxic and on other texts, and which voters fire together within
-either class: such voters are correlated and share their weight. The model's posterior
-labels, not the raw votes, train the linear classifier that scores texts.
+often each voter fires on toxic and on other texts, and which voters fire together on toxic
+ones: such voters are correlated and share their weight. The model's posterior labels, not
+the raw votes, train the linear classifier that scores texts.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import portions, utf8
+from logkiln.llm.records import mix, portions, utf8
+from logkiln.llm.repeats import grams
 
 MARKS = b".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\"
 BEGINNINGS = range(4, 10)  # characters of a word that a pattern voter looks at
+BANDS = 12
 
 
 @dataclass
@@ -71,15 +74,38 @@ def features(text: np.ndarray, voter: np.ndarray, n_texts: int, n_voters: int) -
     return out
 
 
+def shingle_bands(text: bytes) -> list[int]:
+    """What near copies have in common: two of them agree in at least one of these numbers, other texts in none.
+
+    Each number stands for the smallest hashes of the text's five-word shingles under four
+    hash functions. Texts that share 80 % of their shingles agree in one with a probability of
+    0.998.
+    """
+    from xxhash import xxh3_64_intdigest
+
+    words = np.array([xxh3_64_intdigest(word) for word in text.lower().split()] or [0], np.uint64)
+    shingles = np.unique(grams(words, min(5, len(words))))
+    smallest = np.array([mix(shingles + seed).min() for seed in mix(np.arange(1, BANDS * 4 + 1, dtype=np.uint64))])
+    return grams(smallest, 4)[::4].view(np.int64).tolist()
+
+
 def one_of_each(labelled: DataFrame) -> DataFrame:
-    """Leave out most near copies, whose own words would otherwise look telling.
+    """``labelled(id, text, toxic)`` without near copies, whose own words would otherwise look telling.
 
-    Copies mostly agree in which of their longer words have the smallest and largest hash.
+    Of texts with the same label that agree in a band, the one with the smallest id stays.
     """
-    longer = F.filter(F.split(F.lower("text"), r"\s+"), lambda word: F.length(word) > 6)
-    hashes = F.transform(longer, lambda word: F.xxhash64(word))
-    marked = labelled.withColumn("low", F.coalesce(F.array_min(hashes), F.xxhash64("text"))).withColumn("high", F.coalesce(F.array_max(hashes), F.xxhash64("text")))
-    return marked.dropDuplicates(["low", "high", "toxic"]).select("text", "toxic")
+
+    def sketch(batches):
+        for batch in portions(batches):
+            data, offsets = utf8(batch["text"])
+            bands = [shingle_bands(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["toxic"], pa.array(bands, pa.list_(pa.int64()))], ["row", "toxic", "bands"])
+
+    rows = labelled.withColumn("row", F.struct("id", F.xxhash64("text").alias("hash"))).dropDuplicates(["row", "toxic"])
+    banded = rows.select("row", "toxic", "text").mapInArrow(sketch, "row struct<id long, hash long>, toxic int, bands array<long>").select("row", "toxic", F.posexplode("bands"))
+    first = F.min("row").over(Window.partitionBy("toxic", "pos", "col"))
+    kept = banded.select("row", "toxic", (first == F.col("row")).alias("first")).groupBy("row", "toxic").agg(F.bool_and("first").alias("first")).where("first")
+    return rows.join(kept, ["row", "toxic"], "left_semi").select("text", "toxic")
 
 
 def find_voters(labelled: DataFrame, most: int, least_texts: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -129,6 +155,25 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
+PAIRS = "pairs binary, sums binary"
+
+
+def packed_pairs(both: np.ndarray) -> pa.RecordBatch:
+    """How often each two voters fired together in either class, as one row."""
+    flat = both.reshape(2, -1)
+    pairs = np.flatnonzero(flat.any(axis=0))
+    return pa.RecordBatch.from_arrays([pa.array([pairs.astype(np.int64).tobytes()]), pa.array([flat[:, pairs].tobytes()])], ["pairs", "sums"])
+
+
+def added_pairs(batches, n: int) -> np.ndarray:
+    """The sum of such rows for ``n`` voters."""
+    flat = np.zeros((2, n * n))
+    for batch in batches:
+        for pairs, sums in zip(batch["pairs"], batch["sums"], strict=True):
+            flat[:, np.frombuffer(pairs.as_py(), np.int64)] += np.frombuffer(sums.as_py()).reshape(2, -1)
+    return flat.reshape(2, n, n)
+
+
 def fit_label_model(texts: DataFrame, voters: dict[bytes, int], start: LabelModel, rounds: int = 4) -> LabelModel:
     """Improve ``start`` by expectation maximisation over the votes on all ``texts``."""
     n = len(voters)
@@ -155,13 +200,11 @@ def fit_label_model(texts: DataFrame, voters: dict[bytes, int], start: LabelMode
                 toxic = model.posterior(fired[:, :n])
                 weight = batch["texts"].to_numpy()
                 both += [(fired * (weight * p)[:, None]).T @ fired for p in (toxic, 1 - toxic)]
-            first, second = np.nonzero(both.sum(0))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (first, second, *both[:, first, second])], ["one", "other", "toxic", "clean"])
+            yield packed_pairs(both)
 
-        both = np.zeros((2, n + 1, n + 1))
-        summed = cast.mapInArrow(lambda batches: expect(batches), "one long, other long, toxic double, clean double").groupBy("one", "other").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        for row in summed.collect():  # a number for each two voters
-            both[:, row.one, row.other] = row.toxic, row.clean
+        # one record from each task, added up in two steps
+        summed = cast.mapInArrow(lambda batches: expect(batches), PAIRS).repartition(isqrt(cast.rdd.getNumPartitions()) + 1)
+        both = added_pairs(summed.mapInArrow(lambda batches: [packed_pairs(added_pairs(batches, n + 1))], PAIRS).toArrow().to_batches(), n + 1)
         size = both[:, n, n]
         rate = (both[:, :n, n] + 0.5) / (size[:, None] + 1)
         spread = np.sqrt(rate * (1 - rate))
@@ -194,12 +237,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vot
     hash of their ids. The label model counts votes over all of ``docs``. On labelled texts
     it takes the label for one more vote, which is right with probability ``label_trust``.
     Rows with a null id, and labels other than 0 and 1, teach nothing; conflicting labels
-    of one text all count. Without both kinds of labels every score is the share of toxic ones.
+    of one text all count. At most ``voters`` patterns vote, those with the most toxic texts
+    and the greatest lift first; near copies count as one text for this. Without both kinds
+    of labels every score is the share of toxic ones.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     known = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
     chosen = known.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample)
-    labelled = one_of_each(texts.join(F.broadcast(chosen), "id").select("text", "toxic")).checkpoint()  # sample rows at most
+    known_texts = texts.join(F.broadcast(chosen), "id").checkpoint()  # sample rows at most
+    labelled = one_of_each(known_texts).checkpoint()
     telling, on_toxic, on_clean = find_voters(labelled, voters, least_texts)
     found = {pattern: k for k, pattern in enumerate(telling)}
 

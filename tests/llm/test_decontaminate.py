@@ -67,6 +67,24 @@ def test_short_items_and_items_of_values_are_found_word_for_word(spark):
     assert found_in(spark, values, values.replace("1", "2")) == []
 
 
+def test_short_items_are_no_part_of_a_sentence(spark):
+    """Answers made up for the test."""
+    assert found_in(spark, "Yes.", "He said yes to it.\nYes, he did") == []
+    assert found_in(spark, "Yes.", "Did he?\n - yes\nHe did") == [True]
+    assert found_in(spark, "Yes.", "Did he? Yes! He did") == [True]
+    assert found_in(spark, "Old river bed", "They saw the old river bed.") == []
+
+
+def test_a_shared_opening_counts_once(spark):
+    """Questions made up for the test, which all open with one phrase."""
+    opening = "Read the following passage with care and then answer the question about it:"
+    numbers = ["eins", "zwei", "drei", "vier", "elf", "acht"]
+    endings = [" ".join(f"{number}{k}x" for k in range(12)) for number in numbers]
+    benchmark = spark.createDataFrame([(k, f"{opening} {ending}") for k, ending in enumerate(endings)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{opening} nothing else"), (2, f"{opening} {endings[3]}"), (3, endings[5])], "doc_id long, text string")
+    assert {(r.doc, r.item) for r in find_benchmark_items(docs, benchmark).collect()} == {(1, 0), (2, 0), (2, 3), (3, 5)}
+
+
 def test_characters_count_as_words_in_scripts_without_spaces(spark):
     """A Chinese question made up for the test."""
     assert found_in(spark, "小明有十二个苹果，他给了朋友三个，还剩几个？", "练习：小明有十二个苹果，他给了朋友三个，还剩几个？答案是九。") == [True]

@@ -1,6 +1,9 @@
 import hashlib
+import os
+from glob import glob
 
 import corpus_pipeline
+from logkiln.session import shared_dir
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -16,6 +19,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(found) == {i for i in range(200) if i % 5} | {303, 304, None}
     assert found[303].text_sha256 == hashlib.sha256((prose(303) + " mail <email>").encode()).hexdigest()
     assert found[304].n_tokens == 0 and found[7].n_tokens == len(found[7].ids) > 80
+    folder = max(glob(f"{shared_dir(spark)}/corpus-*"), key=os.path.getmtime)
+    assert os.listdir(folder) == ["5-token-ids"]  # texts with personal data are gone
+
+
+def test_tables_without_rows_long_texts_and_clashing_columns(spark, tmp_path):
+    schema = "doc_id long, text string, doc string, score string, component long, n_chars int"
+    long = " ".join(f"w{k}" for k in range(150_000))
+    for name, rows in (("none", []), ("some", [(1, long, "x", "x", 1, 1), (2, long, "x", "x", 1, 1), (3, "short", "x", "x", 1, 1)])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()} == ({1, 3} if rows else set())
 
 
 def test_stages_keep_the_columns_of_documents(spark, sf_tiny):
