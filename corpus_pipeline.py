@@ -17,7 +17,7 @@ from logkiln.llm.personal import mask_personal_data
 from logkiln.llm.queries import TOXIC_FROM, ranks_path, toxicity_model
 from logkiln.llm.simhash import near_duplicates
 from logkiln.llm.toxicity import score_toxicity
-from logkiln.session import shared_dir
+from logkiln.session import hadoop_path, shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,11 +63,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the token ids of what is left."""
+    """Apply all stages to the table ``documents`` and return the token ids of what is left.
+
+    Null and empty texts go through all stages as empty ones, and one of them stays. Of
+    repeated rows one stays, and rows without an id stay unless they are toxic. What the
+    stages before the last one wrote, some of it with personal data, is removed in the end.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex[:12]}"
-    for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    paths = [f"{folder}/{number}-{name.replace(' ', '-')}" for number, (name, _) in enumerate(STAGES, 1)]
+    try:
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        for path in paths[:-1]:
+            written, fs = hadoop_path(spark, path)
+            fs.delete(written, True)
     return docs

@@ -10,9 +10,9 @@ from ..functions.logtime import utc_day
 from ..operators import hits as H
 from ..operators.parse import parse_access_log
 from ..operators.report import CODE_LIST, HIT_LIST, REPORT_SCHEMA, build_report, report_inputs
-from ..session import checkpointed, current_version, job_dir, new_version
+from ..session import checkpointed, current_version, hadoop_path, job_dir, new_version
 from ..sources.lines import log_files, scan_log_lines
-from ..sources.sinks import write_json
+from ..sources.sinks import replace_file, write_json
 from .common import LINE_KEY, source_lines
 
 
@@ -60,37 +60,34 @@ def analyze_lines(lines: DataFrame, top: int = 10, desc: bool = True, dates_by:
 
 
 def save_report(report: DataFrame, place: str) -> None:
-    """Save a one-row report as JSON under ``place``, where it takes the place of any earlier one.
-
-    Null fields are written too. Earlier reports stay on disk as older versions.
-    """
-    write_json(report, new_version(place))
+    """Save a one-row report as the JSON file ``place``, in the stead of any earlier one. Null fields are written too."""
+    replace_file(report, place, write_json)
 
 
 def saved_report(spark: SparkSession, place: str) -> DataFrame:
-    """The report that was last saved under ``place``."""
-    current = current_version(spark, place)
-    if current is None:
-        raise FileNotFoundError(f"no report is saved under {place}")
-    return spark.read.schema(REPORT_SCHEMA).json(current)
+    """The report that was last saved at ``place``."""
+    path, fs = hadoop_path(spark, place)
+    if not fs.exists(path):
+        raise FileNotFoundError(f"no report is saved at {place}")
+    return spark.read.schema(REPORT_SCHEMA).json(place)
 
 
 def write_report_json(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Save the report of :func:`analyze_report` over the one saved before and read it back."""
-    place = place or job_dir(spark, "report", tables_dir)
+    place = place or f"{job_dir(spark, 'report', tables_dir)}/report.json"
     save_report(analyze_lines(source_lines(spark, tables_dir)), place)
     return saved_report(spark, place)
 
 
 def analyze_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10, descending, exact seconds; writes the JSON report as a new current version and returns it."""
-    return write_report_json(spark, tables_dir, job_dir(spark, "analyze_report", tables_dir))
+    """Top 10, descending, exact seconds; saves the report as JSON and returns it."""
+    return write_report_json(spark, tables_dir, f"{job_dir(spark, 'analyze_report', tables_dir)}/report.json")
 
 
 def analyze_report_hourly_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 quietest addresses, codes and local hours; writes the JSON report as a new version."""
+    """Top 10 quietest addresses, codes and local hours; saves the report as JSON and returns it."""
     report = analyze_lines(source_lines(spark, tables_dir), top=10, desc=False, dates_by="hour")
-    place = job_dir(spark, "analyze_report_hourly_asc", tables_dir)
+    place = f"{job_dir(spark, 'analyze_report_hourly_asc', tables_dir)}/report.json"
     save_report(report, place)
     return saved_report(spark, place)
 

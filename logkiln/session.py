@@ -53,7 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     chosen = tempfile.mkdtemp(prefix="logkiln-")
-    spark.conf.set("spark.checkpoint.dir", chosen)
     sc.setCheckpointDir(chosen)
     return chosen
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +117,14 @@ def test_a_saved_report_replaces_the_one_before(spark, tables, tmp_path):
         saved = report.write_report_json(spark, tables(values), place)
         found = report.saved_report(spark, place).collect()
         assert found == saved.collect() and found[0].totalRequests == (0 if values == ["x"] else len(values))
+        assert [r.totalRequests for r in spark.read.json(place).collect()] == [found[0].totalRequests]  # a plain reader
+        assert [name for name in os.listdir(tmp_path) if name.startswith("report")] == ["report"]
+
+
+def test_a_plain_local_session_needs_no_settings():
+    code = "from logkiln.session import build_session, checkpointed; s = build_session('local[1]'); print(checkpointed(s.range(3)).count())"
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, cwd=os.path.dirname(os.path.dirname(__file__)))
+    assert done.stdout.split() == ["3"], done.stderr[-2000:]
 
 
 def test_clusters_need_a_shared_folder():
