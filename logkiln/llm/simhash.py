@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.components import smallest_reachable
+from logkiln.operators.components import smallest_reachable
 from logkiln.llm.records import PACKED, bucket_count, dealt, mix, portions, unpack, utf8
 from logkiln.session import shared_dir
 

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import xxhash
 
-from logkiln.llm.components import smallest_reachable
+from logkiln.operators.components import smallest_reachable
 from logkiln.llm.simhash import links_within, near_duplicates, near_pairs
 
 SCHEMA = "doc_id long, text string, fingerprint string, node int"
