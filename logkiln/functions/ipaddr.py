@@ -68,3 +68,26 @@ def network(ip: Column) -> Column:
     first = F.regexp_extract(_ipv6_groups(ip), r"^((?::[0-9a-f]+){3}):", 1)
     v6 = _ipv6_compressed(F.concat(first, F.lit(":0:0:0:0:0:")))
     return F.when(F.contains(ip, F.lit(":")), v6).otherwise(F.regexp_replace(ip, r"[0-9]+\z", "0"))
+
+
+def address_bits(ip: Column) -> Column:
+    """A canonical address as text: its family, ``4`` or ``6``, then its 32 or 128 bits.
+
+    The first n + 1 characters stand for the address's network of n bits, so an address
+    meets its networks in an equality join.
+    """
+    v4 = F.transform(F.split(ip, r"\."), lambda part: F.lpad(F.conv(part, 10, 2), 8, "0"))
+    v6 = F.transform(F.split(F.trim(_ipv6_groups(ip), F.lit(":")), ":"), lambda part: F.lpad(F.conv(part, 16, 2), 16, "0"))
+    return F.when(F.contains(ip, F.lit(":")), F.concat(F.lit("6"), F.array_join(v6, ""))).otherwise(F.concat(F.lit("4"), F.array_join(v4, "")))
+
+
+def network_text(bits: Column) -> Column:
+    """The network that a beginning of :func:`address_bits` stands for: its lowest address, ``/`` and its length."""
+    own = F.substring(bits, 2, 128)
+
+    def part(length: int, k: int, width: int, base: int) -> Column:
+        return F.lower(F.conv(F.substring(F.rpad(own, length, "0"), k * width + 1, width), 2, base))
+
+    v4 = F.concat_ws(".", *(part(32, k, 8, 10) for k in range(4)))
+    v6 = _ipv6_compressed(F.concat(F.lit(":"), F.concat_ws(":", *(part(128, k, 16, 16) for k in range(8))), F.lit(":")))
+    return F.concat(F.when(F.startswith(bits, F.lit("6")), v6).otherwise(v4), F.lit("/"), F.length(bits) - 1)

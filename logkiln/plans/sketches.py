@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.logtime import utc_day
+from ..session import job_dir, new_version
 from .common import LINE_KEY, parsed_lines, requests, valid_rows
 
 
@@ -69,3 +70,27 @@ def sample_requests(spark: SparkSession, tables_dir: str, fraction: float = 0.01
     parsed = parsed_lines(spark, tables_dir).where(unit < fraction)
     valid = parsed.where(F.col("error").isNull())
     return valid.select(*LINE_KEY, *REQUEST_COLUMNS).distinct()
+
+
+def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(day, visitors)``: a summary of the addresses of each UTC day, of 16 KB at most, that can be merged with others."""
+    seen = valid_rows(spark, tables_dir, ["ip", "ts"])
+    return seen.groupBy(utc_day(F.col("ts")).alias("day")).agg(F.hll_sketch_agg("ip", 14).alias("visitors"))
+
+
+def visitors_over(summaries: DataFrame, spans: list[int]) -> DataFrame:
+    """For each day of ``summaries``, about how many addresses came in the ``spans`` of days that end with it."""
+    later = summaries.select("visitors", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(max(spans) - 1)), lambda k: F.date_add("day", k))).alias("ago", "day"))
+    within = later.join(summaries.select("day"), "day", "left_semi").groupBy("day")
+    return within.agg(*(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ago") < n, F.col("visitors")))).alias(f"ips_{n}") for n in spans))
+
+
+def rolling_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many addresses came in the 7 and the 28 days up to each day, from stored daily summaries.
+
+    The logs are read once, to write the summaries; any other span of days can be answered
+    from these by :func:`visitors_over`.
+    """
+    path = new_version(job_dir(spark, "daily_visitors", tables_dir))
+    daily_visitors(spark, tables_dir).write.parquet(path)
+    return visitors_over(spark.read.parquet(path), [7, 28])

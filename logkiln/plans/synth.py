@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ..functions.logtime import clf_time, instant_to_local
 from ..session import job_dir, new_version
-from ..sources.lines import read_table, scan_log_lines
+from ..sources.lines import read_table, scan_log_lines, table_path
 from ..sources.sinks import write_text
+from .common import requests
 
 FIELDS = ["ip", "method", "uri", "protocol", "status", "bytes", "referrer", "user_agent"]
 
@@ -122,3 +123,24 @@ def generate_access_log(spark: SparkSession, tables_dir: str, profile: str = "st
     out = path or new_version(job_dir(spark, "generate_access_log", tables_dir))
     write_text(lines, out)
     return scan_log_lines(spark, out).withColumnRenamed("value", "line")
+
+
+def learned_profile(reqs: DataFrame, profile: str) -> DataFrame:
+    """The profile of typed requests: each value of each field, weighted by its requests; response sizes in ranges that double."""
+    size = F.length(F.bin("resp_bytes"))
+    low, high = F.pow(2, size - 1).cast("bigint"), F.pow(2, size).cast("bigint") - 1
+    value = {field: F.col(field) for field in FIELDS if field != "bytes"}
+    value |= {"status": F.col("status").cast("string"), "bytes": F.when(F.col("resp_bytes") == 0, "0-0").otherwise(F.concat_ws("-", low, high))}
+    choices = F.array(*(F.struct(F.lit(field).alias("field"), value[field].alias("choice")) for field in FIELDS))
+    return reqs.select(F.inline(choices)).groupBy("field", "choice").agg(F.count("*").alias("weight")).select(F.lit(profile).alias("profile"), "field", "choice", "weight")
+
+
+def traffic_profile_from_logs(spark: SparkSession, tables_dir: str, profile: str = "learned", target: str | None = None) -> DataFrame:
+    """Learn a traffic profile from the logs and store it as the table ``traffic_profiles`` of the folder ``target``.
+
+    :func:`generate_requests` can then draw traffic like that of the logs from this folder.
+    """
+    reqs = requests(spark, tables_dir, ["ip", "method", "uri", "protocol", "status", "resp_bytes", "referrer", "user_agent"], unquote=True)
+    place = table_path(target or new_version(job_dir(spark, "traffic_profile", tables_dir)), "traffic_profiles")
+    learned_profile(reqs, profile).write.parquet(place)
+    return spark.read.parquet(place)

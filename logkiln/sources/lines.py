@@ -61,7 +61,7 @@ TRAFFIC_PROFILES_SCHEMA = T.StructType(
         T.StructField("profile", T.StringType()),
         T.StructField("field", T.StringType()),
         T.StructField("choice", T.StringType()),
-        T.StructField("weight", T.IntegerType()),
+        T.StructField("weight", T.LongType()),
     ]
 )
 
