@@ -168,15 +168,11 @@ def bytes_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: active addresses and addresses seen for the first time."""
-    reqs = valid_rows(spark, tables_dir, ["ip", "ts"])
-    ip_days = reqs.select("ip", utc_day(F.col("ts")).alias("day")).distinct()
-    active = ip_days.groupBy("day").agg(F.count(F.lit(1)).alias("active_ips"))
-    first = ip_days.groupBy("ip").agg(F.min("day").alias("day")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("new_ips")
-    )
-    return active.join(first, "day", "left").select(
-        "day", "active_ips", F.coalesce("new_ips", F.lit(0)).cast("bigint").alias("new_ips")
-    )
+    seen = valid_rows(spark, tables_dir, ["ip", "ts"])
+    days = seen.groupBy("ip").agg(F.collect_set(utc_day(F.col("ts"))).alias("days"))
+    active = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    return active.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_ips"), F.count(F.when(F.col("day") == F.col("first"), 1)).alias("new_ips"))
 
 
 def uri_error_hotspots(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

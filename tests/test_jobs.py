@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -229,11 +230,15 @@ def test_generated_log_parses_and_export_round_trips(spark, sf_small, tmp_path):
     assert scan_log_lines(spark, str(tmp_path / "export" / "v-*" / "text")).count() == exported.count()
 
 
-def test_classifier_held_out_accuracy(spark, sf_small):
-    pred = models.train_client_classifier(spark, sf_small)
-    assert pred.count() == traffic.hits_by_ip(spark, sf_small).count()
-    assert pred.where(~F.col("predicted").isin("human", "crawler", "scanner")).count() == 0
-    assert pred.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+def test_classifier_held_out_accuracy(spark):
+    tables = data_dir("sf0.1")
+    pred = models.train_client_classifier(spark, tables)
+    labels = clients.client_labels(spark, tables).where("label is not null")
+    held_out = pred.join(labels, "ip").where(models.held_out(F.col("ip"))).toPandas()
+    right = held_out["predicted"] == held_out["label"]
+    assert right.mean() >= 0.9 and right.groupby(held_out["label"]).mean().min() >= 0.8
+    assert held_out["confidence"].between(0, 1).all()
+    assert pred.select("ip").distinct().count() == pred.count() == traffic.hits_by_ip(spark, tables).count()
 
 
 def test_rollups_and_audits_run_consistently(spark, sf_small):

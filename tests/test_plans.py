@@ -40,6 +40,11 @@ def test_report_reads_the_line_table_once(spark, sf_small):
     assert "FileScan" not in executed_plan(report.analyze_lines(lines))
 
 
+def test_summaries_read_the_line_table_once(spark, sf_small):
+    for job in (parsing.rejection_summary, parsing.rejected_lines, parsing.dedupe_lines, traffic.new_ips_per_day):
+        assert len(re.findall("FileScan[^\n]*access_lines", executed_plan(job(spark, sf_small)))) == 1, job.__name__
+
+
 def test_parse_compiles_to_machine_code(spark, sf_small):
     # the JVM only interprets methods over 8,000 bytes
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -121,6 +121,14 @@ def test_a_saved_report_replaces_the_one_before(spark, tables, tmp_path):
         assert [name for name in os.listdir(tmp_path) if name.startswith("report")] == ["report"]
 
 
+def test_models_without_clients(spark, tables):
+    folder = tables(["no request"])
+    spark.createDataFrame([], "ip string, label string, labeled_at timestamp, source string").write.mode("overwrite").parquet(f"{folder}/client_labels.parquet")
+    assert models.client_clusters(spark, folder).collect() == []
+    with pytest.raises(ValueError, match="label to learn from"):
+        models.train_client_classifier(spark, folder)
+
+
 def test_a_plain_local_session_needs_no_settings():
     code = "from logkiln.session import build_session, checkpointed; s = build_session('local[1]'); print(checkpointed(s.range(3)).count())"
     done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, cwd=os.path.dirname(os.path.dirname(__file__)))
