@@ -184,6 +184,32 @@ def test_uri_templates(spark, tables):
     assert rows(pages.uri_templates(spark, path)) == {(t, found[t, "requests"], found[t, "paths"]) for t, _ in found}
 
 
+@pytest.mark.parametrize("least_share", [0.05, 0.01])
+def test_common_visit_paths(spark, tables, least_share):
+    path, reqs = tables
+    path_of = lambda r: r.uri.split("?")[0].split("#")[0]
+    template = plain_templates(Counter(map(path_of, reqs)))
+    ways = [[(r.ts, template[path_of(r)]) for r in visit] for _, visit in split_visits(reqs, lambda r: (r.ip, r.user_agent)) if len(visit) > 1]
+    want = set()
+
+    def longer(pattern, ends):
+        """Patterns that go on from ``pattern``; ``ends`` has the earliest time by which each visit has followed it."""
+        nexts = defaultdict(dict)
+        for k, end in ends.items():
+            for at, page in ways[k]:
+                if at > end and at < nexts[page].get(k, dt.datetime.max):
+                    nexts[page][k] = at
+        for page, later in nexts.items():
+            if len(later) / len(ways) >= least_share:
+                if pattern:
+                    want.add((*pattern, page, len(later), len(later) / len(ways)))
+                longer((*pattern, page), later)
+
+    longer((), {k: dt.datetime.min for k in range(len(ways))})
+    assert {(*r.pages, r.visits, r.share) for r in visits.common_visit_paths(spark, path, least_share).collect()} == want
+    assert want or least_share > 0.01  # few visits of the smallest table have much in common
+
+
 def test_templates_of_deep_and_odd_paths(spark):
     paths = {"": 2, "/": 30, "//": 1, "*": 3, "/*/x": 4, "/a/b/c/d/e": 1, **{f"/shop/{k}/item/{k % 3}": 1 + k % 2 for k in range(60)}, **{f"/shop/{k}": 1 for k in range(5)}, "/shop/all/item/1/more": 900}
     table = spark.createDataFrame(list(paths.items()), "path string, n long")
