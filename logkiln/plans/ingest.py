@@ -18,7 +18,8 @@ folder ``<target>/run=<id>/attempt=<uuid>/``, and then records the run id and th
 folder in a ledger. An attempt stopped before recording is never read and the run
 is simply attempted again; a recorded run is never redone. The ledger and the data
 together are the record of which lines are done, so no line is lost or written
-twice, and no earlier output is ever deleted.
+twice, and no earlier output is ever deleted. Each attempt also notes the input files
+that it read, under ``_inputs``, so that later runs leave them out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import types as T
 from ..functions.logtime import utc_day
 from ..operators.parse import REQUEST_COLUMNS, parse_access_log
 from ..session import hadoop_path, job_dir, new_version
-from ..sources.lines import access_lines, distinct_lines, log_files
+from ..sources.lines import ACCESS_LINES_SCHEMA, access_lines, distinct_lines, log_files, table_path
 from .common import LINE_KEY
 
 REQUEST_TABLE_COLUMNS = ["file_id", "line_no", "host", "log_date", *REQUEST_COLUMNS]
@@ -133,9 +134,17 @@ class IncrementalIngest:
         data = self._data(runs)
         return None if data is None else data.select(*LINE_KEY)
 
-    def run(self, run_id: str, lines: DataFrame, stop_before_commit: bool = False) -> bool:
+    def new_inputs(self, path: str) -> DataFrame:
+        """The files at ``path`` that no recorded run has read as they are now: ``(path, modificationTime, length)``."""
+        listed = self.spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+        noted = [place for place in (f"{r['path']}/_inputs" for r in self._ledger_rows()) if self._exists(place)]
+        return listed.join(self.spark.read.schema(listed.schema).parquet(*noted), listed.columns, "left_anti") if noted else listed
+
+    def run(self, run_id: str, lines: DataFrame, stop_before_commit: bool = False, inputs: DataFrame | None = None) -> bool:
         """Process the lines of ``lines`` not yet ingested as run ``run_id``; True if any were new.
 
+        ``inputs`` are the :meth:`new_inputs` that hold the lines, for later runs to leave out.
+
         ``stop_before_commit`` leaves the run's data written but unrecorded, as a job
         killed at that point would; the next call with the same id redoes it.
         """
@@ -153,6 +162,8 @@ class IncrementalIngest:
         rows = ingest_rows(new, self.files)
         path = f"{self.target}/run={run_id}/attempt={uuid.uuid4().hex[:12]}"
         write_ingest(rows, path)
+        if inputs is not None:
+            inputs.write.parquet(f"{path}/_inputs")
         has_data = self._has_data(path)
         if stop_before_commit:
             return has_data
@@ -205,12 +216,16 @@ def lines_of_run(lines: DataFrame, run_id: str) -> DataFrame:
 def ingest_incremental(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the lines that no recorded run has taken yet, whenever they arrived.
 
-    What is done is decided by line key alone, so lines that arrive late for a day, or
-    from an archive, are taken by the next run. A run stopped before it was recorded
-    left nothing behind that counts, and the next run takes its lines too.
+    Only files that are new or have changed are read. Which of their lines are done is
+    decided by line key alone, so lines that arrive late for a day, or from an archive,
+    are taken by the next run. A run stopped before it was recorded left nothing behind
+    that counts, and the next run takes its lines too.
     """
     target = target or job_dir(spark, "ingest_incremental", tables_dir)
-    lines = access_lines(spark, tables_dir)
     job = IncrementalIngest(spark, target, log_files(spark, tables_dir))
-    job.run(f"{len(job.committed_runs()) + 1:08d}-{uuid.uuid4().hex[:8]}", lines)
+    inputs = job.new_inputs(table_path(tables_dir, "access_lines"))
+    paths = [r["path"] for r in inputs.select("path").collect()]  # names of the files of one run
+    if paths:
+        lines = spark.read.schema(ACCESS_LINES_SCHEMA).parquet(*paths)
+        job.run(f"{len(job.committed_runs()) + 1:08d}-{uuid.uuid4().hex[:8]}", lines, inputs=inputs)
     return job.requests()

@@ -41,6 +41,25 @@ def test_incremental_ingest_takes_lines_that_arrive_later_the_same_day(spark, ta
     assert ingest.ingest_incremental(spark, grown).count() == 10
 
 
+def test_incremental_ingest_reads_only_new_files(spark, tables, tmp_path, monkeypatch):
+    read = []
+    run = ingest.IncrementalIngest.run
+
+    def noted(self, run_id, lines, **options):
+        read.append(lines.count())
+        return run(self, run_id, lines, **options)
+
+    monkeypatch.setattr(ingest.IncrementalIngest, "run", noted)
+    folder, target = tables([line(i) for i in range(5)]), str(tmp_path / "requests")
+    lines = spark.read.parquet(f"{folder}/access_lines.parquet")
+    for copies, want in ((0, 5), (0, 5), (1, 10), (0, 10)):
+        if copies:  # one line comes again and five are new
+            more = lines.withColumn("line_no", F.col("line_no") + 100).union(lines.limit(1))
+            more.coalesce(1).write.mode("append").parquet(f"{folder}/access_lines.parquet")
+        assert ingest.ingest_incremental(spark, folder, target).count() == want
+    assert read == [5, 6]
+
+
 def test_ingest_of_no_and_of_only_rejected_lines(spark, tables):
     for name, values in (("none", []), ("rejected", ["x", ""])):
         folder = tables(values, name)
