@@ -9,9 +9,6 @@ items, which only count where they are whole lines or sentences.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.records import mix, portions, utf8
 from logkiln.llm.repeats import grams
-from logkiln.llm.words import WIDE, WIDE_MARKS, split_words
+from logkiln.llm.words import WIDE, WIDE_MARKS, spaced
 
 #: Units of measure, money and time, which change with the numbers before them; a line has the forms of one.
 UNITS = """
@@ -66,30 +63,45 @@ WINDOW = np.dtype([("text", "i8"), ("place", "i8"), ("hash", "u8"), ("by", "i1")
 PLACEHOLDER = np.array([0, 0x6E756D, 0x6E616D65, 0x756E6974], np.uint64)
 BITS = 27  # of the filter that all tasks get: 16 MB, whatever the benchmark's size
 
+def table(members: bytes) -> np.ndarray:
+    """For each byte, whether it is one of ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+SPACES, CLOSERS, STOPS = table(b" \t\n\r\x0b\x0c"), table(b"\"')]"), table(b".!?:" + LINE_END)
+DIGITS, NUMERIC = table(b"0123456789"), table(b"0123456789.,:/%-")
+UPPER, LOWER, HIGH = table(bytes(range(65, 91))), table(bytes(range(97, 123))), table(bytes(range(128, 256)))
+WIDE_BYTES = np.array([WIDE.match(bytes([x])) is not None for x in range(256)])
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
-def described(word: bytes) -> tuple[int, int, int, bool]:
-    """The kind of a word, the hashes of its plain form and of its unit's first form, and whether it ends a sentence."""
+def hashed(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``data``, which goes on for 8 bytes after the last."""
     from xxhash import xxh3_64_intdigest
 
-    core = word.strip(MARKS)
-    if WIDE.search(core):
-        core = core.decode(errors="surrogateescape").strip(WIDE_MARKS).encode(errors="surrogateescape")
-    plain = core.lower()
-    ends = word.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b":", LINE_END)
-    if not core:
-        kind = LITERAL
-    elif core[:1].isdigit() and not core.strip(b"0123456789.,:/%-"):
-        kind = NUMBER
-    elif plain in UNIT_FORMS:
-        kind = UNIT
-    elif capitalised(core):
-        kind = NAME
-    else:
-        kind = LITERAL
-    return kind, xxh3_64_intdigest(plain) if core else 0, xxh3_64_intdigest(UNIT_FORMS.get(plain, plain)), ends
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    out = mix(size.astype(np.uint64))
+    left = np.arange(len(size))
+    for done in range(0, 64, 8):
+        rest = size[left] - done
+        out[left] = mix(out[left] ^ (eight[start[left] + done] & LOW_BYTES[np.minimum(rest, 8)]))
+        left = left[rest > 8]
+    for word in left.tolist():
+        out[word] = xxh3_64_intdigest(data[start[word] : start[word] + size[word]].tobytes())
+    return out
 
 
-UNIT_FORMS = {form.encode(): line.split()[0].encode() for line in UNITS.strip().splitlines() for form in line.split()}
+def hashed_words(words: list[bytes]) -> np.ndarray:
+    size = np.array([len(word) for word in words])
+    return hashed(np.frombuffer(b"".join(words) + bytes(8), np.uint8), np.cumsum(size) - size, size)
+
+
+def unit_hashes() -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all forms of units, in order, and that of the first form of each."""
+    forms = [(form.encode(), line.split()[0].encode()) for line in UNITS.strip().splitlines() for form in line.split()]
+    every, first = (hashed_words(list(words)) for words in zip(*forms, strict=True))
+    order = np.argsort(every)
+    return every[order], first[order]
 
 
 def capitalised(core: bytes) -> bool:
@@ -97,29 +109,82 @@ def capitalised(core: bytes) -> bool:
     return text[0].isupper() and text[1:].islower()
 
 
+def without_wide_marks(core: bytes) -> tuple[int, int]:
+    """Where a word begins and ends within ``core`` without Chinese and Japanese punctuation."""
+    text = core.decode(errors="surrogateescape")
+    begin = len(core) - len(text.lstrip(WIDE_MARKS).encode(errors="surrogateescape"))
+    return begin, max(begin, len(text.rstrip(WIDE_MARKS).encode(errors="surrogateescape")))
+
+
 class Template:
-    """The words of some texts without their marks, as hashes, with values replaced by placeholders."""
+    """The words of some texts without their marks, as hashes, with values replaced by placeholders.
+
+    All words are described at once, by counts of kinds of bytes up to each place.
+    """
 
     def __init__(self, texts: list[bytes]):
-        code = defaultdict(count().__next__)
-        codes = [np.fromiter(map(code.__getitem__, split_words(text.replace(b"\n", b" " + LINE_END + b" "))), np.int32) for text in texts]
-        edges = np.cumsum([0, *map(len, codes)])
-        codes = np.concatenate([*codes, np.empty(0, np.int32)])
-        self.words = list(code)
-        facts = [described(word) for word in self.words]
-        kind = np.array([k for k, _, _, _ in facts], np.int8)[codes] if facts else np.empty(0, np.int8)
-        value = np.array([h for _, h, _, _ in facts], np.uint64)[codes] if facts else np.empty(0, np.uint64)
-        form = np.array([f for _, _, f, _ in facts], np.uint64)[codes] if facts else np.empty(0, np.uint64)
-        ends = np.array([e for _, _, _, e in facts], bool)[codes] if facts else np.empty(0, bool)
+        texts = [spaced(text.replace(b"\n", b" " + LINE_END + b" ")) for text in texts]
+        padded = b" ".join([b"", *texts, bytes(8)])
+        data = np.frombuffer(padded, np.uint8)[:-8]
+
+        def among(members: np.ndarray) -> np.ndarray:
+            return np.frombuffer(padded.translate(members.tobytes()), bool)[:-8]
+
+        edge = np.flatnonzero(np.diff(among(SPACES)))
+        begin, end = edge[::2] + 1, edge[1::2] + 1
+        edges = np.searchsorted(begin, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+
+        def up_to(members: np.ndarray) -> np.ndarray:
+            return np.append(np.int32(0), np.cumsum(among(members), dtype=np.int32))
+
+        def last(members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The places of these bytes, and which of them are the first in each word and the first after it."""
+            count = up_to(members)
+            return np.append(np.flatnonzero(among(members)), 0), count[begin], count[end]
+
+        place, first, after = last(~SPACES & ~CLOSERS)
+        ends = (after > first) & STOPS[data[place[after - 1]]]
+        place, first, after = last(~SPACES & ~table(MARKS))
+        start, stop = place[first], np.where(after > first, place[after - 1] + 1, place[first])
+
+        def holds(members: np.ndarray) -> np.ndarray:
+            """How many of these bytes each word has."""
+            count = up_to(members)
+            return count[stop] - count[start]
+
+        def each(chosen: np.ndarray, function) -> np.ndarray:
+            """What ``function`` says of the chosen words, asked once for equal ones."""
+            words = [padded[a:b] for a, b in zip(start[chosen].tolist(), stop[chosen].tolist(), strict=True)]
+            known = {word: function(word) for word in set(words)}
+            return np.array([known[word] for word in words])
+
+        wide = np.flatnonzero(holds(WIDE_BYTES)) if any(map(WIDE.search, texts)) else []
+        if len(wide):
+            cut = each(wide, without_wide_marks)
+            start[wide], stop[wide] = start[wide] + cut[:, 0], start[wide] + cut[:, 1]
+        wordy = stop > start  # marks that stand alone are left out
         starts = np.append(True, ends[:-1])[: len(ends)]  # a capital at the start of a sentence may be a name or not
         starts[edges[:-1][edges[:-1] < len(starts)]] = True
-        wordy = value != 0  # marks that stand alone are left out
         self.edges = np.append(0, np.cumsum(wordy))[edges]
-        self.named, self.value, self.form = kind[wordy], value[wordy], form[wordy]
-        self.kind = np.where((self.named == NAME) & starts[wordy], LITERAL, self.named)
         self.closes = np.logical_or.reduceat(ends, np.flatnonzero(wordy)) if wordy.any() else np.empty(0, bool)
         self.closes[self.edges[1:][np.diff(self.edges) > 0] - 1] = True
 
+        start, stop = start[wordy], stop[wordy]
+        size, initial = stop - start, data[start]
+        self.value = hashed(np.frombuffer(padded.lower(), np.uint8), start, size)
+        units, first_forms = unit_hashes()
+        unit = np.minimum(np.searchsorted(units, self.value), len(units) - 1)
+        is_unit = units[unit] == self.value
+        self.form = np.where(is_unit, first_forms[unit], self.value)
+        capitals, high = holds(UPPER), holds(HIGH)
+        name = UPPER[initial] & (capitals == 1) & (holds(LOWER) > 0)
+        other = np.flatnonzero((high > 0) & (capitals == UPPER[initial]) & (UPPER | HIGH)[initial])
+        if len(other):
+            name[other] = each(other, capitalised)
+        number = DIGITS[initial] & (holds(NUMERIC) == size)
+        self.named = np.select([number, is_unit, name], [NUMBER, UNIT, NAME], LITERAL).astype(np.int8)
+        self.kind = np.where((self.named == NAME) & starts[wordy], LITERAL, self.named)
+
     def windows(self, width: int) -> np.ndarray:
         """All windows of ``width`` words.
 

@@ -22,11 +22,16 @@ WIDE_MARKS = "".join(map(chr, [*range(0x3000, 0x3005), *range(0x3008, 0x3040), *
 UNSPACED = re.compile(f"[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff][{re.escape(WIDE_MARKS)}]*+")
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """The words between white space; in scripts written without spaces each character is one."""
+def spaced(text: bytes) -> bytes:
+    """The text with spaces between characters of scripts written without them."""
     if WIDE.search(text):
         text = UNSPACED.sub(r" \g<0> ", text.decode(errors="surrogateescape")).encode(errors="surrogateescape")
-    return text.split()
+    return text
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """The words between white space; in scripts written without spaces each character is one."""
+    return spaced(text).split()
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from logkiln.llm.decontaminate import Template, find_benchmark_items, remove_contaminated
+from logkiln.llm.decontaminate import UNITS, Template, find_benchmark_items, remove_contaminated
 
 SCHEMA = "doc_id long, text string, item long, hash string"
 # Questions made up for the test.
@@ -96,6 +98,39 @@ def test_placeholders():
     assert template.edges.tolist() == [0, 10, 10, 12]
 
 
+def plain_words(text):
+    """The kind, plain form and end of a sentence of each word of ``text``, one word after the other."""
+    out = []
+    for word in text.replace("\n", " \x1e ").split(" "):
+        core = word.strip(".,;:!?()[]{}\"'`*|#$%&<>~_=+-/\\\x1e")
+        lowered = "".join(c.lower() if c.isascii() else c for c in core)
+        ends = word.rstrip("\"')]")[-1:] in tuple(".!?:\x1e")
+        if core:
+            number = core[0] in "0123456789" and not core.strip("0123456789.,:/%-")
+            kind = 1 if number else 3 if lowered in UNITS.split() else 2 if core[0].isupper() and core[1:].islower() else 0
+            out.append([kind, lowered, ends])
+        elif out:
+            out[-1][2] |= ends
+    if out:
+        out[-1][2] = True
+    return out
+
+
+def test_words_equal_a_plain_version():
+    """Random words made up for the test, some of them longer than any real one."""
+    deal = random.Random(5)
+    pieces = ["a", "B", "É", "é", "1", "2", ".", ",", "-", "\n", " ", " ", " ", "km", "Hours", '"', ")", "?", "Ж", "ж", "€", "%", "x" * 70, "X" + "y" * 8]
+    texts = ["".join(deal.choices(pieces, k=deal.randrange(40))) for _ in range(3000)]
+    template = Template([text.encode() for text in texts])
+    wanted = [plain_words(text) for text in texts]
+    words = [word for text in wanted for word in text]
+    assert (template.edges[1:] - template.edges[:-1]).tolist() == [len(text) for text in wanted]
+    assert template.named.tolist() == [kind for kind, _, _ in words]
+    assert template.closes.tolist() == [ends for _, _, ends in words]
+    pairs = set(zip(template.value.tolist(), (form for _, form, _ in words), strict=True))
+    assert len(pairs) == len({value for value, _ in pairs}) == len({form for _, form in pairs})
+
+
 def test_empty_tables(spark, tables):
     docs, benchmark = tables
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
