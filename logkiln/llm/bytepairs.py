@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import bucket_count, portions
+from logkiln.llm.records import BUCKET_BYTES, bucket_count, portions, text_size
 from logkiln.llm.words import SPLIT_PATTERN, coded_words, encoder, read_ranks
 from logkiln.session import shared_dir
 
@@ -109,16 +109,19 @@ def join_ids(encoded: pa.Table, texts: pa.Table) -> pa.Table:
     return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``(doc, ids)``: the token ids of every text, for a byte-level vocabulary in a .tiktoken rank file.
 
     Each match of ``pattern`` is encoded by itself; strings that look like special tokens
     are ordinary text. Returns a row for each row of ``docs``, repeated rows included; a
     null or empty text has no ids. Other columns of ``docs`` are not used.
+
+    Tasks hold the words of about ``bucket_bytes`` of text at a time, however large the
+    table is; the result does not depend on it.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, text_size(docs, text_column), bucket_bytes)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))  # as large as the vocabulary
     columns = F.col(f"`{id_column}`").cast("long").alias("doc"), F.col(f"`{text_column}`").cast("string").alias("text")
     split = docs.select(*columns).mapInArrow(lambda batches: split_texts(batches, pattern), "portion long, docs array<long>, sizes array<int>, codes binary, lengths binary, words binary").checkpoint()

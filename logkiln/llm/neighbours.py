@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
+LANE_ROWS = 1 << 16
 
 
 def usable(vectors: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
@@ -65,7 +66,7 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
             yield int(query_ids[begin + row]), list(zip(distance[best].tolist(), ids[chosen[best]].tolist(), strict=True))
 
 
-def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding", lane_rows: int = LANE_ROWS) -> DataFrame:
     """The ``k`` nearest rows of ``table`` to each row of ``queries``, by Euclidean distance.
 
     Returns ``(query_id, rank, vec_id, score)``: rank 1 is the nearest, equal distances go
@@ -76,9 +77,12 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, id_column
     Rows without an id, and vectors that are null, zero, or hold null or non-finite values
     take no part, nor do vectors of other lengths than the query's. A row that occurs
     several times counts once. Other columns are not used.
+
+    Each task compares about ``lane_rows`` queries with as many candidates or fewer, so it
+    stays as small when there are more of either; the result does not depend on it.
     """
-    spark = table.sparkSession
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    down = -(-queries.count() // lane_rows) or 1
+    across = max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // lane_rows))
 
     def blocks(batches):
         for batch in batches:
@@ -97,7 +101,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, id_column
             yield size, np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size)
 
     def tiles(left, right):
-        """One lane: every block of queries against the candidates dealt to this lane."""
+        """One lane: its blocks of queries against its blocks of candidates."""
         found: dict[int, list] = {}
         for size, ids, vectors in opened(right):
             for own, query_ids, queries_ in opened(left):
@@ -115,10 +119,16 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, id_column
         pairs = [p for near in found.values() for p in near]
         return pa.table({"query_id": pa.array(np.repeat(np.array(list(found), np.int64), sizes)), "vec_id": pa.array([i for _, i in pairs], pa.int64()), "score": pa.array([d for d, _ in pairs], pa.float64())})
 
-    lane = F.pmod(F.xxhash64("first", "ids"), F.lit(lanes)).cast("int")
-    candidates = packed(table).withColumn("lane", lane)
-    asked = packed(queries).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    # lanes form a grid: queries are dealt to its rows and candidates to its columns
+    def dealt(count: int):
+        return F.pmod(F.xxhash64("first", "ids"), F.lit(count))
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    candidates = packed(table).withColumn("row", every(down)).withColumn("lane", F.col("row") * across + dealt(across)).drop("row")
+    asked = packed(queries).withColumn("column", every(across)).withColumn("lane", dealt(down) * across + F.col("column")).drop("column")
     near = asked.groupBy("lane").cogroup(candidates.groupBy("lane")).applyInArrow(lambda left, right: tiles(left, right), "query_id long, vec_id long, score double")
-    # a query's rows: k from each lane at most
+    # a query's rows: k from each lane of its row at most
     best = near.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "near")).select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", "near.score")

@@ -10,15 +10,25 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKED = "bucket int, packed binary"
 PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("packed", pa.binary())])
 
 
-def bucket_count(spark: SparkSession, per_partition: int = 2) -> int:
-    """Buckets to deal records into: a few for each shuffle partition, so that they stay small."""
-    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Bytes of text whose records share a bucket; a task holds one bucket at a time, and some times its size.
+BUCKET_BYTES = 1 << 25
+
+
+def bucket_count(spark: SparkSession, size: int = 0, most: int = BUCKET_BYTES) -> int:
+    """Buckets to deal ``size`` bytes into: of ``most`` bytes on average, and two for each shuffle partition at least."""
+    return max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // most))
+
+
+def text_size(docs: DataFrame, column: str) -> int:
+    """The bytes of all texts together; only this column is read."""
+    return docs.agg(F.sum(F.octet_length(F.col(f"`{column}`").cast("string")))).first()[0] or 0
 
 
 def pack(records: np.ndarray) -> bytes:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import PACKED, PACKED_SCHEMA, bucket_count, by_bucket, dealt, mix, pack, unpack, utf8
+from logkiln.llm.records import BUCKET_BYTES, PACKED, PACKED_SCHEMA, bucket_count, by_bucket, dealt, mix, pack, text_size, unpack, utf8
 from logkiln.llm.suffixes import prefix_groups, sort_suffixes
 
 GRAM = 40
@@ -300,7 +300,7 @@ def apply_runs(runs: pa.Table, texts: pa.Table, length: int) -> pa.Table:
     return pa.table({"doc": texts["id"], "n_bytes": pa.array(np.diff(offsets)), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every document without the bytes covered by strings of ``length`` bytes that also start earlier.
 
     Returns a row for each row of ``docs``: ``(doc, n_bytes, spans, kept)``, where
@@ -311,10 +311,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     id and text are one document and get the same result; different texts under one id
     are compared by the place where a string starts, and equal places do not count as
     earlier. ``length`` must be at least 80.
+
+    Tasks hold the records of about ``bucket_bytes`` of text at a time, however large the
+    table is; the result does not depend on it.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    buckets = bucket_count(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession, text_size(docs, text_column), bucket_bytes)
     ident = F.col(f"`{id_column}`").cast("long")
     texts = docs.select(ident.alias("id"), F.coalesce(ident, F.lit(-(2**63))).alias("doc"), F.col(f"`{text_column}`").cast("string").alias("text"))
     picked = texts.select("doc", "text").mapInArrow(lambda batches: pick_windows(batches, length, buckets), f"{PACKED}, repeated binary")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.records import PACKED, bucket_count, by_bucket, dealt, mix, pack, unpack, utf8
+from logkiln.llm.records import BUCKET_BYTES, PACKED, bucket_count, by_bucket, dealt, mix, pack, text_size, unpack, utf8
 from logkiln.llm.repeats import RUN, checksums, document_bucket, documents_of, rows_of
 from logkiln.llm.words import split_words
 
@@ -96,7 +96,7 @@ def known(runs: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 12, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 12, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every document without the sentences of passages that occur earlier.
 
     Returns ``(doc, n_sentences, n_removed, text)`` for each row of ``docs``, where
@@ -108,8 +108,11 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 1
     A null text counts as empty and comes back empty; a null id sorts before all others.
     Rows with the same id and text are one document and get the same result. Other
     columns of ``docs`` are not used.
+
+    Tasks hold the records of about ``bucket_bytes`` of text at a time, however large the
+    table is; the result does not depend on it.
     """
-    buckets = bucket_count(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession, text_size(docs, text_column), bucket_bytes)
     ident = F.col(f"`{id_column}`").cast("long")
     texts = docs.select(ident.alias("id"), F.coalesce(ident, F.lit(-(2**63))).alias("doc"), F.col(f"`{text_column}`").cast("string").alias("text"))
 

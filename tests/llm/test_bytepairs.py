@@ -15,8 +15,8 @@ def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-@pytest.mark.parametrize("at_once", [1 << 25, 300])
-def test_equals_encoding_whole_texts_and_back(spark, ranks_path, monkeypatch, at_once):
+@pytest.mark.parametrize("at_once,bucket_bytes", [(1 << 25, 1 << 25), (300, 4000)])
+def test_equals_encoding_whole_texts_and_back(spark, ranks_path, monkeypatch, at_once, bucket_bytes):
     """Random characters of many scripts, marks and spaces, made up for the test."""
     rng = random.Random(2)
     monkeypatch.setattr(bytepairs, "BYTES_AT_ONCE", at_once)
@@ -24,7 +24,7 @@ def test_equals_encoding_whole_texts_and_back(spark, ranks_path, monkeypatch, at
     texts = ["".join(rng.choice([*pieces, chr(rng.randrange(32, 0x2FFF))]) for _ in range(rng.randrange(60))) for _ in range(100)]
     texts += [None, "", "a" * 30_000, " " * 5000 + "x", texts[0], texts[0]]
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(None, "no id", "x", 1)]
-    found = decode_ids(encode_texts(spark.createDataFrame(rows, SCHEMA), ranks_path), ranks_path).collect()
+    found = decode_ids(encode_texts(spark.createDataFrame(rows, SCHEMA), ranks_path, bucket_bytes=bucket_bytes), ranks_path).collect()
     encode = encoder(read_ranks(ranks_path)).encode_ordinary
     assert {r.doc: (r.ids, bytes(r.decoded)) for r in found} == {i: (encode(t or ""), (t or "").encode()) for i, t, *_ in rows}
     assert len(found) == len(rows)

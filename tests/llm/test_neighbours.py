@@ -15,9 +15,9 @@ def brute_force(rows, asked, k):
     return out
 
 
-def check(spark, rows, k=10):
+def check(spark, rows, k=10, **options):
     table = spark.createDataFrame([(i, v, 1, "x", 2) for i, v in rows], SCHEMA).repartition(3)
-    found = {tuple(r) for r in nearest_vectors(table, table.where("vec_id % 10 = 0"), k).collect()}
+    found = {tuple(r) for r in nearest_vectors(table, table.where("vec_id % 10 = 0"), k, **options).collect()}
     assert found == brute_force(rows, [i for i, _ in rows if i is not None and i % 10 == 0], k)
 
 
@@ -30,6 +30,7 @@ def test_equals_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(base)]
     rows += [(400, None), (410, []), (420, [0.0] * 24), (430, [1.0] * 23 + [float("nan")]), (440, [float("inf")] * 24), (450, [None] + [1.0] * 23), (460, [1.0, 2.0]), (470, [1.5, 2.0]), (480, [1e30] * 24), (490, [1e-30] * 24), (None, [1.0] * 24), rows[5], rows[10]]
     check(spark, rows)
+    check(spark, rows, lane_rows=9)
 
 
 def test_fewer_candidates_than_asked(spark):

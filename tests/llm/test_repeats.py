@@ -43,13 +43,13 @@ def made_up_texts():
     return rows
 
 
-@pytest.mark.parametrize("crowded,searched", [(2000, 1 << 20), (3, 4000)])
-def test_equals_brute_force(spark, monkeypatch, crowded, searched):
+@pytest.mark.parametrize("crowded,searched,bucket_bytes", [(2000, 1 << 20, 1 << 25), (3, 4000, 2000)])
+def test_equals_brute_force(spark, monkeypatch, crowded, searched, bucket_bytes):
     rows = made_up_texts()
     monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(repeats, "SEARCHED", searched)
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA).repartition(5)
-    found = remove_repeats(docs).collect()
+    found = remove_repeats(docs, bucket_bytes=bucket_bytes).collect()
     assert len(found) == len(rows)
     want = brute_force(rows, 100)
     left = {(i, bytes(x for k, x in enumerate(b) if k not in gone)): gone for (i, b), gone in want.items()}

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from logkiln.llm.sentences import remove_repeated_passages, sentence_edges
 
 SCHEMA = "doc_id long, text string, bucket string, doc int"
@@ -36,7 +38,8 @@ def brute_force(rows, sentences, words):
     return out
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [1 << 25, 3000])
+def test_equals_brute_force(spark, bucket_bytes):
     """Random sentences with shared passages and odd rows, made up for the test."""
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(2, 5)))
@@ -45,7 +48,7 @@ def test_equals_brute_force(spark):
     rows = [(i, "".join(rng.choice([line(), line(), rng.choice(shared)]) for _ in range(rng.randint(1, 9)))) for i in range(150)]
     rows += [(500, None), (501, ""), (502, "\n\n . "), (503, shared[2].upper().replace(" ", "\t")), rows[4], rows[4], (6, rows[9][1]), (None, shared[3]), (504, "x y z. " * 400)]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(6)
-    found = remove_repeated_passages(docs, sentences=2, words=12).collect()
+    found = remove_repeated_passages(docs, sentences=2, words=12, bucket_bytes=bucket_bytes).collect()
     want = brute_force(rows, 2, 12)
     assert sorted((r.doc is None, r.doc or 0, r.n_removed, r.text) for r in found) == sorted((d is None, d or 0, *want[-1 if d is None else d, t]) for d, t in rows)
 
