@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from logkiln.plans import parsing, report, traffic
+from logkiln.plans import parsing, report, rollups, traffic
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -45,6 +45,10 @@ def test_summaries_read_the_line_table_once(spark, sf_small):
         assert len(re.findall("FileScan[^\n]*access_lines", executed_plan(job(spark, sf_small)))) == 1, job.__name__
 
 
+def test_merging_reads_the_rollups_once(spark, sf_small):
+    assert executed_plan(rollups.merge_rollups(spark, sf_small)).count("FileScan") == 1
+
+
 def test_parse_compiles_to_machine_code(spark, sf_small):
     # the JVM only interprets methods over 8,000 bytes
     spark.conf.set("spark.sql.adaptive.enabled", "false")
