@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from logkiln.plans import parsing, report, rollups, traffic
+from logkiln.plans.common import parsed_lines
+from logkiln.sources.lines import ACCESS_LINES_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -60,3 +64,20 @@ def test_parse_compiles_to_machine_code(spark, sf_small):
             assert sizes and max(sizes) < 8000, (job.__name__, sizes)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.fixture
+def one_line(spark, tmp_path):
+    """A folder whose line table holds one line, made up for the test, twice."""
+    line = '10.0.0.1 - - [03/Mar/2025:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "An agent"'
+    spark.createDataFrame([(1, 1, line, None)] * 2, ACCESS_LINES_SCHEMA).write.parquet(f"{tmp_path}/access_lines.parquet")
+    return str(tmp_path)
+
+
+def test_whole_agent_is_read_in_one_pass(spark, one_line):
+    plan = parsed_lines(spark, one_line, unquote=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("{11}") == 1  # the pattern that skips the tokens before the agent
+
+
+WHOLE_LINES = [
+    parsing.parse_acces
