@@ -80,4 +80,14 @@ def test_whole_agent_is_read_in_one_pass(spark, one_line):
 
 
 WHOLE_LINES = [
-    parsing.parse_acces
+    parsing.parse_access_log,
+]
+
+
+@pytest.mark.parametrize("job", WHOLE_LINES, ids=lambda job: job.__name__)
+def test_whole_lines_are_dealt_before_they_are_grouped(spark, one_line, job):
+    # else a task holds all the lines of its part of the input
+    rows = job(spark, one_line)
+    assert rows.count() == 1
+    before, _, read = executed_plan(rows).rpartition("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in read
