@@ -82,6 +82,7 @@ def test_whole_agent_is_read_in_one_pass(spark, one_line):
 WHOLE_LINES = [
     parsing.parse_access_log,
     parsing.parse_access_log_unquoted,
+    parsing.valid_requests,
 ]
 
 
