@@ -83,6 +83,7 @@ WHOLE_LINES = [
     parsing.parse_access_log,
     parsing.parse_access_log_unquoted,
     parsing.valid_requests,
+    parsing.dedupe_lines,
 ]
 
 
