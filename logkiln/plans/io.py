@@ -10,7 +10,7 @@ from ..functions.tokens import url_path
 from ..session import job_dir, new_version
 from ..sources.lines import access_lines
 from ..sources.sinks import write_text
-from .common import LINE_KEY, requests
+from .common import LINE_KEY, requests, whole_requests
 from .synth import format_log_line
 
 
@@ -45,7 +45,7 @@ def _write_lines(reqs: DataFrame, place: str) -> DataFrame:
 
 def export_log_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Valid requests of the unquoted parse as log lines, written as text under ``path`` or the job folder."""
-    reqs = requests(spark, tables_dir, EXPORTED, unquote=True)
+    reqs = whole_requests(spark, tables_dir, EXPORTED, unquote=True)
     return _write_lines(reqs, path or job_dir(spark, "export_log_lines", tables_dir))
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from logkiln.plans import parsing, report, rollups, traffic
+from logkiln.plans import io, parsing, report, rollups, traffic
 from logkiln.plans.common import parsed_lines
 from logkiln.sources.lines import ACCESS_LINES_SCHEMA
 
@@ -84,12 +84,14 @@ WHOLE_LINES = [
     parsing.parse_access_log_unquoted,
     parsing.valid_requests,
     parsing.dedupe_lines,
+    io.export_log_lines,
 ]
 
 
 @pytest.mark.parametrize("job", WHOLE_LINES, ids=lambda job: job.__name__)
-def test_whole_lines_are_dealt_before_they_are_grouped(spark, one_line, job):
+def test_whole_lines_are_dealt_before_they_are_grouped(spark, one_line, monkeypatch, job):
     # else a task holds all the lines of its part of the input
+    monkeypatch.setattr(io, "_write_lines", lambda reqs, place: reqs)
     rows = job(spark, one_line)
     assert rows.count() == 1
     before, _, read = executed_plan(rows).rpartition("Exchange")
