@@ -10,7 +10,7 @@ from ..functions.tokens import url_path
 from ..session import job_dir, new_version
 from ..sources.lines import access_lines
 from ..sources.sinks import write_text
-from .common import LINE_KEY, requests, whole_requests
+from .common import LINE_KEY, whole_requests
 from .synth import format_log_line
 
 
@@ -55,7 +55,7 @@ def anonymize_access_logs(spark: SparkSession, tables_dir: str, path: str | None
     Addresses are cut to their network, user names and query strings go, and so do
     rejected lines, which may hold personal data anywhere.
     """
-    reqs = requests(spark, tables_dir, EXPORTED, unquote=True)
+    reqs = whole_requests(spark, tables_dir, EXPORTED, unquote=True)
     uri = url_path("uri")
     masked = reqs.withColumns({"ip": network(F.col("ip")), "user": F.lit("-"), "referrer": url_path("referrer"),
                                "uri": F.when(uri == "", "/").otherwise(uri)})

@@ -85,6 +85,7 @@ WHOLE_LINES = [
     parsing.valid_requests,
     parsing.dedupe_lines,
     io.export_log_lines,
+    io.anonymize_access_logs,
 ]
 
 
