@@ -210,6 +210,23 @@ def test_common_visit_paths(spark, tables, least_share):
     assert want or least_share > 0.01  # few visits of the smallest table have much in common
 
 
+def test_long_visits_are_cut_where_they_follow_every_order(spark):
+    sequence = [["a"], ["x"], ["b", "a"], ["b"], ["a"]] * 1000
+    cut = spark.createDataFrame([(sequence,), ([["x"]],)], "sequence ARRAY<ARRAY<STRING>>").select(visits.in_rounds(F.col("sequence"), ["a", "b"], 3))
+    assert [row[0] for row in cut.collect()] == [[["a"], ["b", "a"], ["b"], ["a"], ["a"], ["b", "a"]], []]
+
+
+def test_paths_of_any_length_are_found(spark, tmp_path):
+    # made-up requests: three clients go through ten pages in the same order
+    line = '10.0.0.{} - - [03/Mar/2025:10:00:{:02d} +0000] "GET /page{} HTTP/1.1" 200 5 "-" "An agent"'
+    rows = [(client, page, line.format(client, page, page), None) for client in range(3) for page in range(10)]
+    spark.createDataFrame(rows, "file_id BIGINT, line_no BIGINT, value STRING, ingest_ts TIMESTAMP").write.parquet(f"{tmp_path}/access_lines.parquet")
+    found = visits.common_visit_paths(spark, str(tmp_path)).collect()
+    expected = {chosen for n in range(2, 11) for chosen in combinations([f"/page{page}" for page in range(10)], n)}
+    assert len(found) == len(expected) and {tuple(row["pages"]) for row in found} == expected
+    assert {(row["visits"], row["share"]) for row in found} == {(3, 1.0)}
+
+
 def test_templates_of_deep_and_odd_paths(spark):
     paths = {"": 2, "/": 30, "//": 1, "*": 3, "/*/x": 4, "/a/b/c/d/e": 1, **{f"/shop/{k}/item/{k % 3}": 1 + k % 2 for k in range(60)}, **{f"/shop/{k}": 1 for k in range(5)}, "/shop/all/item/1/more": 900}
     table = spark.createDataFrame(list(paths.items()), "path string, n long")
