@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..plans.clients import in_buckets, visits_of_buckets
+from ..operators.parse import parse_access_log, valid_requests
+from ..plans.clients import bucket_of, visits_of_buckets
 from ..plans.common import LINE_KEY
 from ..session import checkpointed, job_dir
 from ..sources.lines import table_path
 from .jobs import batch_folder, before_batch
-from .lines import drain, line_stream, parsed_line_stream, use_rocksdb
+from .lines import distinct_line_stream, drain, line_stream, parsed_line_stream, use_rocksdb
 
 CLIENT = ["ip", "user_agent"]
 BUCKETS = "ip STRING, user_agent STRING, bucket BIGINT, uri STRING, first BIGINT, last BIGINT, n BIGINT"
@@ -31,26 +32,32 @@ def _written(spark: SparkSession, path: str, schema: str, batch_id: int = 2**62)
 
 # Visits ---------------------------------------------------------------------------------------
 
+def visited_pages(lines: DataFrame) -> DataFrame:
+    """Valid requests of a line stream, each once. Copies are equal, so they go after the parse, when less is left to shuffle."""
+    return distinct_line_stream(valid_requests(parse_access_log(lines, unquote=True)).select(*LINE_KEY, *CLIENT, "ts", "uri"))
+
+
 def run_client_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, gap_s: int = 1800,
                         max_files_per_trigger: int | None = None) -> None:
     """Keep the visits of all clients current.
 
-    ``<target>/buckets`` has the requests summed by client, minute and URI. A late line can
+    ``<target>/buckets`` has the requests with their client, minute and URI. A late line can
     join two visits, so each batch works out the visits of the clients in it anew, from
-    those sums, and writes them to ``<target>/visits``.
+    those rows, and writes them to ``<target>/visits``.
     """
     use_rocksdb(spark)
-    parsed = parsed_line_stream(line_stream(spark, source, max_files_per_trigger), unquote=True)
-    valid = parsed.where(F.col("error").isNull()).select(*CLIENT, "ts", "uri")
+    valid = visited_pages(line_stream(spark, source, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         own = batch_folder(f"{target}/buckets", batch_id)
-        in_buckets(batch, CLIENT, ["uri"], gap_s).write.parquet(own)
+        second = F.unix_seconds("ts")
+        # few requests share client, minute and URI, so a shuffle to sum them up would not pay
+        batch.select(*CLIENT, bucket_of(second, gap_s).alias("bucket"), "uri", second.alias("first"), second.alias("last"), F.lit(1).cast("bigint").alias("n")).write.parquet(own)
         new = session.read.schema(BUCKETS).parquet(own)
         earlier = _written(session, f"{target}/buckets", BUCKETS, batch_id)
-        known = new.unionByName(earlier.join(new.select(*CLIENT).distinct(), CLIENT, "left_semi"))
-        visits = visits_of_buckets(checkpointed(known), CLIENT, gap_s)  # read twice
+        known = new.unionByName(checkpointed(earlier.join(new.select(*CLIENT).distinct(), CLIENT, "left_semi")))  # read twice
+        visits = visits_of_buckets(known, CLIENT, gap_s)
         visits.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(batch_folder(f"{target}/visits", batch_id))
 
     drain(valid.writeStream.outputMode("append").foreachBatch(write), checkpoint)

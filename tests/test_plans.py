@@ -9,6 +9,7 @@ import pytest
 from logkiln.plans import io, parsing, report, rollups, traffic
 from logkiln.plans.common import parsed_lines
 from logkiln.sources.lines import ACCESS_LINES_SCHEMA
+from logkiln.streaming import visitors
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -97,3 +98,15 @@ def test_whole_lines_are_dealt_before_they_are_grouped(spark, one_line, monkeypa
     assert rows.count() == 1
     before, _, read = executed_plan(rows).rpartition("Exchange")
     assert "Aggregate" in before and "Aggregate" not in read
+
+
+STREAMS = [
+    visitors.visited_pages,
+]
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_streams_shuffle_only_what_they_keep_of_a_line(spark, one_line, stream):
+    rows = stream(spark.read.parquet(f"{one_line}/access_lines.parquet"))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert rows.count() == 1 and plan.index("Deduplicate") < plan.index("Generate")
