@@ -16,7 +16,7 @@ from ..plans.common import LINE_KEY
 from ..session import checkpointed, job_dir
 from ..sources.lines import table_path
 from .jobs import batch_folder, before_batch
-from .lines import distinct_line_stream, drain, line_stream, parsed_line_stream, use_rocksdb
+from .lines import distinct_line_stream, drain, line_stream, use_rocksdb
 
 CLIENT = ["ip", "user_agent"]
 BUCKETS = "ip STRING, user_agent STRING, bucket BIGINT, uri STRING, first BIGINT, last BIGINT, n BIGINT"
@@ -103,6 +103,13 @@ def next_success(outcomes: DataFrame, within_s: int) -> DataFrame:
     return both.where("status is not null").select(*ERROR, in_time.alias("recovered_at"))
 
 
+def errors_and_successes(lines: DataFrame) -> DataFrame:
+    """Requests of a line stream that failed at the server or succeeded, each once; copies go after the parse."""
+    status = F.col("status")
+    ended = valid_requests(parse_access_log(lines)).where(status.between(200, 399) | status.between(500, 599))
+    return distinct_line_stream(ended.select(*LINE_KEY, *REQUEST, "ts", "status"))
+
+
 def run_error_retries(spark: SparkSession, source: str, target: str, checkpoint: str, within_s: int = 1800,
                       max_files_per_trigger: int | None = None) -> None:
     """Match server errors with the client's successful retries, whichever of them arrives first.
@@ -112,9 +119,7 @@ def run_error_retries(spark: SparkSession, source: str, target: str, checkpoint:
     ``<target>/errors``. Further lines can only make the first retry earlier.
     """
     use_rocksdb(spark)
-    parsed = parsed_line_stream(line_stream(spark, source, max_files_per_trigger))
-    status = F.col("status")
-    ended = parsed.where(F.col("error").isNull() & (status.between(200, 399) | status.between(500, 599)))
+    ended = errors_and_successes(line_stream(spark, source, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -127,7 +132,7 @@ def run_error_retries(spark: SparkSession, source: str, target: str, checkpoint:
         known = new.unionByName(near.join(new.select(*REQUEST).distinct(), REQUEST, "left_semi"))
         next_success(known, within_s).write.parquet(batch_folder(f"{target}/errors", batch_id))
 
-    drain(ended.select(*LINE_KEY, *REQUEST, "ts", "status").writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    drain(ended.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def retried_errors(spark: SparkSession, target: str) -> DataFrame:

@@ -102,6 +102,7 @@ def test_whole_lines_are_dealt_before_they_are_grouped(spark, one_line, monkeypa
 
 STREAMS = [
     visitors.visited_pages,
+    visitors.errors_and_successes,
 ]
 
 
