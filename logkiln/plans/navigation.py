@@ -41,44 +41,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, check_e
              max_iter: int = 500) -> DataFrame:
     """Stationary PageRank of a weighted graph ``(src, dst, weight)``: ``(node, rank)``.
 
-    Power iteration as DataFrame joins: each round sends every node's rank along its
-    out-edges in proportion to weight, spreads the rank of nodes without out-edges
-    evenly, and adds the teleport term. Ranks sum to 1. Every ``check_every`` rounds
-    the ranks are written to the shared folder (cutting the lineage) and the largest
-    relative change is measured; iteration stops once it is below ``tol``, far inside
-    the 1e-4 relative accuracy the fixed point is needed to.
+    The rank of nodes without out-edges is spread evenly, as is the teleport term, so both
+    only scale all ranks alike. The rounds therefore leave them out: each node gets 1 plus
+    ``damping`` times what its in-edges bring, and a round reads the ranks before it once.
+    Every ``check_every`` rounds the ranks are written to the shared folder (cutting the
+    lineage) and scaled to the size that they keep once they are right. Iteration stops when
+    the largest and smallest growth of a rank since the last check are within ``tol``, far
+    inside the 1e-4 relative accuracy the fixed point is needed to. Ranks sum to 1.
     """
-    spark = edges.sparkSession
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = checkpointed(nodes)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = checkpointed(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    n_nodes = nodes.agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    ranks = nodes.crossJoin(n_nodes).select("node", (F.lit(1.0) / F.col("_n")).alias("rank"))
-    nodes_info = checkpointed(
-        nodes.join(has_out, "node", "left").crossJoin(n_nodes)
-        .select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), "_n"))
-    previous = ranks
+        edges.join(out_w, "src").select("src", "dst", (damping * F.col("weight") / F.col("_out")).alias("p")))
+    ends = edges.select(F.inline(F.array(F.struct(F.col("src").alias("node"), F.lit(True).alias("sends")),
+                                         F.struct(F.col("dst").alias("node"), F.lit(False).alias("sends")))))
+    nodes = checkpointed(ends.groupBy("node").agg(F.lit(1.0).alias("rank"), F.max("sends").alias("sends")))
+    ranks = previous = nodes
     for i in range(1, max_iter + 1):
-        contrib = links.join(ranks, links["src"] == ranks["node"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_c"))
-        dangling = ranks.join(nodes_info.where(~F.col("_has_out")).select("node"), "node").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        ranks = (
-            nodes_info.join(contrib, nodes_info["node"] == contrib["dst"], "left").crossJoin(dangling)
-            .select("node", ((1 - damping) / F.col("_n")
-                             + damping * (F.coalesce("_c", F.lit(0.0)) + F.col("_d") / F.col("_n"))).alias("rank"))
-        )
+        brought = links.join(ranks, links["src"] == ranks["node"]).select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("rank"), F.lit(False).alias("sends"))
+        ranks = nodes.union(brought).groupBy("node").agg(F.sum("rank").alias("rank"), F.max("sends").alias("sends"))
         if i % check_every == 0 or i == max_iter:
             ranks = checkpointed(ranks)
-            change = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d")).first()["d"]
+            growth = F.col("rank") / F.col("_old")
+            seen = ranks.join(previous.select("node", F.col("rank").alias("_old")), "node").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("rank").alias("all"), F.sum(F.when(F.col("sends"), F.col("rank")).otherwise(0.0)).alias("sent"),
+                (F.max(growth) / F.min(growth) - 1).alias("change")).first()
+            if not seen["n"] or seen["change"] < tol:
+                return ranks.select("node", (F.col("rank") / F.lit(seen["all"])).alias("rank"))
             previous = ranks
-            if change is None or change < tol:
-                return ranks
-    raise RuntimeError(f"ranks still changed by {change:g} after {max_iter} rounds")
+            ranks = ranks.withColumn("rank", F.col("rank") * (seen["n"] / (seen["all"] - damping * seen["sent"])))
+    raise RuntimeError(f"ranks still changed by {seen['change']:g} after {max_iter} rounds")
 
 
 def page_rank(spark: SparkSession, tables_dir: str, site: str = SITE) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from logkiln.plans import io, parsing, report, rollups, traffic
+from logkiln.plans import caching, io, models, navigation, parsing, report, rollups, synth, traffic, visits
 from logkiln.plans.common import parsed_lines
 from logkiln.sources.lines import ACCESS_LINES_SCHEMA
 from logkiln.streaming import visitors
@@ -111,3 +111,22 @@ def test_streams_shuffle_only_what_they_keep_of_a_line(spark, one_line, stream):
     rows = stream(spark.read.parquet(f"{one_line}/access_lines.parquet"))
     plan = rows._jdf.queryExecution().analyzed().toString()
     assert rows.count() == 1 and plan.index("Deduplicate") < plan.index("Generate")
+
+
+def kept_plans(monkeypatch, module) -> list[str]:
+    """The plans of what ``module`` keeps in the shared folder from now on."""
+    plans, keep = [], module.checkpointed
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(module, "checkpointed", kept)
+    return plans
+
+
+def test_each_round_of_ranks_reads_the_ranks_before_it_once(spark, monkeypatch):
+    plans = kept_plans(monkeypatch, navigation)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0)], "src STRING, dst STRING, weight DOUBLE")
+    navigation.pagerank(edges, check_every=5)
+    assert max(plan.count("LogicalRDD") for plan in plans) <= 2 * 5 + 1  # the links and the nodes in each round
