@@ -130,3 +130,10 @@ def test_each_round_of_ranks_reads_the_ranks_before_it_once(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0)], "src STRING, dst STRING, weight DOUBLE")
     navigation.pagerank(edges, check_every=5)
     assert max(plan.count("LogicalRDD") for plan in plans) <= 2 * 5 + 1  # the links and the nodes in each round
+
+
+def test_words_are_found_in_any_case(spark):
+    texts = spark.createDataFrame([("GoogleBot/2.1",), ("a CURL",), ("\u0130ndex",), ("",), ("Mozilla",)], "t STRING")
+    plan = texts.select(models.has_any(texts.t, models.BOT_AGENT).alias("b"))
+    assert [row.b for row in plan.collect()] == [True, True, False, False, False]
+    assert "RLIKE" not in plan._jdf.queryExecution().optimizedPlan().toString()
