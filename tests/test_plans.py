@@ -137,3 +137,9 @@ def test_words_are_found_in_any_case(spark):
     plan = texts.select(models.has_any(texts.t, models.BOT_AGENT).alias("b"))
     assert [row.b for row in plan.collect()] == [True, True, False, False, False]
     assert "RLIKE" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_features_need_no_patterns(spark, one_line):
+    reqs = parsing.parse_access_log_unquoted(spark, one_line)
+    plan = models.client_features(reqs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan[:plan.index("Generate ")]
