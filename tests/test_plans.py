@@ -143,3 +143,11 @@ def test_features_need_no_patterns(spark, one_line):
     reqs = parsing.parse_access_log_unquoted(spark, one_line)
     plan = models.client_features(reqs)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" not in plan[:plan.index("Generate ")]
+
+
+def test_peaks_need_no_line_keys(spark, one_line, monkeypatch):
+    # copies of a line cannot change when a visit begins or ends
+    spark.createDataFrame([(1, "a")], "file_id LONG, host STRING").write.parquet(f"{one_line}/log_files.parquet")
+    plans = kept_plans(monkeypatch, visits)
+    assert visits.peak_concurrent_visits(spark, one_line).count() == 1
+    assert plans and not any(re.search("Aggregate [^\n]*line_no", plan) for plan in plans)
