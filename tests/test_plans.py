@@ -151,3 +151,9 @@ def test_peaks_need_no_line_keys(spark, one_line, monkeypatch):
     plans = kept_plans(monkeypatch, visits)
     assert visits.peak_concurrent_visits(spark, one_line).count() == 1
     assert plans and not any(re.search("Aggregate [^\n]*line_no", plan) for plan in plans)
+
+
+def test_funnel_reads_the_line_table_once_without_line_keys(spark, one_line, monkeypatch):
+    plans = kept_plans(monkeypatch, visits)
+    plans.append(visits.visit_funnel(spark, one_line)._jdf.queryExecution().optimizedPlan().toString())
+    assert len(plans) == 1 and not re.search("Aggregate [^\n]*line_no", plans[0])
