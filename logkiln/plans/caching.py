@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import LINE_KEY, requests
+from .common import LINE_KEY, valid_rows
 
 REPLAYED = "uri string, requests long, fetches long, saved_bytes long"
 
@@ -49,5 +49,6 @@ def cache_savings(reqs: DataFrame, lifetime_s: int = 3600) -> DataFrame:
 
 def edge_cache_savings(spark: SparkSession, tables_dir: str, lifetime_s: int = 3600) -> DataFrame:
     """For each URI, how many successful GET requests a shared cache would have answered, and their bytes."""
-    reqs = requests(spark, tables_dir, ["uri", "ts", "resp_bytes", "method", "status"], unquote=True)
-    return cache_savings(reqs.where((F.col("method") == "GET") & (F.col("status") == 200)), lifetime_s)
+    reqs = valid_rows(spark, tables_dir, [*LINE_KEY, "uri", "ts", "resp_bytes", "method", "status"], unquote=True)
+    fetched = reqs.where((F.col("method") == "GET") & (F.col("status") == 200)).select(*LINE_KEY, "uri", "ts", "resp_bytes")
+    return cache_savings(fetched.distinct(), lifetime_s)

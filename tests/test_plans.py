@@ -157,3 +157,8 @@ def test_funnel_reads_the_line_table_once_without_line_keys(spark, one_line, mon
     plans = kept_plans(monkeypatch, visits)
     plans.append(visits.visit_funnel(spark, one_line)._jdf.queryExecution().optimizedPlan().toString())
     assert len(plans) == 1 and not re.search("Aggregate [^\n]*line_no", plans[0])
+
+
+def test_cache_replay_drops_copies_without_method_and_status(spark, one_line):
+    plan = caching.edge_cache_savings(spark, one_line)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search("Aggregate [^\n]*line_no", plan) and not re.search("Aggregate [^\n]*(method|status)", plan)
