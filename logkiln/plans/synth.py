@@ -131,8 +131,14 @@ def learned_profile(reqs: DataFrame, profile: str) -> DataFrame:
     low, high = F.pow(2, size - 1).cast("bigint"), F.pow(2, size).cast("bigint") - 1
     value = {field: F.col(field) for field in FIELDS if field != "bytes"}
     value |= {"status": F.col("status").cast("string"), "bytes": F.when(F.col("resp_bytes") == 0, "0-0").otherwise(F.concat_ws("-", low, high))}
-    choices = F.array(*(F.struct(F.lit(field).alias("field"), value[field].alias("choice")) for field in FIELDS))
-    return reqs.select(F.inline(choices)).groupBy("field", "choice").agg(F.count("*").alias("weight")).select(F.lit(profile).alias("profile"), "field", "choice", "weight")
+    # fields of few values are counted together with the agent first, so each request makes half as many rows
+    few = ["method", "protocol", "status", "bytes"]
+    alone = [F.struct(F.lit(field).alias("field"), value[field].alias("choice"), *(F.lit(None).cast("string").alias(f) for f in few)) for field in ("ip", "uri", "referrer")]
+    together = F.struct(F.lit("user_agent").alias("field"), F.col("user_agent").alias("choice"), *(value[f].alias(f) for f in few))
+    counted = reqs.select(F.inline(F.array(*alone, together))).groupBy("field", "choice", *few).agg(F.count("*").alias("weight"))
+    parts = [F.struct("field", "choice"), *(F.struct(F.lit(f).alias("field"), F.col(f).alias("choice")) for f in few)]
+    choices = counted.select("weight", F.inline(F.array(*parts))).where(F.col("choice").isNotNull())
+    return choices.groupBy("field", "choice").agg(F.sum("weight").alias("weight")).select(F.lit(profile).alias("profile"), "field", "choice", "weight")
 
 
 def traffic_profile_from_logs(spark: SparkSession, tables_dir: str, profile: str = "learned", target: str | None = None) -> DataFrame:

@@ -162,3 +162,9 @@ def test_funnel_reads_the_line_table_once_without_line_keys(spark, one_line, mon
 def test_cache_replay_drops_copies_without_method_and_status(spark, one_line):
     plan = caching.edge_cache_savings(spark, one_line)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search("Aggregate [^\n]*line_no", plan) and not re.search("Aggregate [^\n]*(method|status)", plan)
+
+
+def test_profile_makes_half_as_many_rows(spark, one_line):
+    reqs = parsing.parse_access_log_unquoted(spark, one_line)
+    first = synth.learned_profile(reqs, "p")._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[2]
+    assert first.count("struct(field, ") == 4
